@@ -154,11 +154,21 @@ def qname(p: float) -> str:
     return "q_" + format(p, "g").replace(".", "_")
 
 
-def average_ranks(long_df: DataFrame, keys: Sequence[str], ranges: int = RANGES) -> DataFrame:
+def average_ranks(
+    long_df: DataFrame, keys: Sequence[str], ranges: int = RANGES, distinct_limit: int = DISTINCT_LIMIT
+) -> DataFrame:
     """``(keys..., value, rank)``: 1-based ascending rank per distinct value, ties
-    sharing the mean of the ranks they span."""
+    sharing the mean of the ranks they span.
+
+    When every group has few distinct values, one running count per group over its
+    value-frequency table suffices; otherwise the counts run per value range."""
     keys = list(keys)
     freq = _frequencies(long_df, keys)
+    widest = freq.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+    if widest is None or widest <= distinct_limit:
+        w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+        cum = freq.withColumn("_end", F.sum("_cnt").over(w)).withColumn("_start", F.col("_end") - F.col("_cnt"))
+        return cum.select(*keys, "value", ((F.col("_start") + 1 + F.col("_end")) / 2.0).alias("rank"))
     tagged, per_range = _ranged(freq, long_df, keys, ranges)
     cum = _cumulate(tagged, per_range, keys)
     return cum.select(*keys, "value", ((F.col("_start") + 1 + F.col("_end")) / 2.0).alias("rank"))
