@@ -164,14 +164,23 @@ def dedupe_by_key(
 
 def approx_distinct_values(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column, the HyperLogLog estimate of distinct non-null values (relative
-    standard deviation ``rsd``) and the exact row count, in one pass."""
-    aggs = [F.approx_count_distinct(qcol(c), rsd).alias(f"d{i}") for i, c in enumerate(df.columns)]
-    totals = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
-    rows = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("double").alias("approx_distinct"))
-        for i, c in enumerate(df.columns)
-    ]
-    return totals.select(F.inline(F.array(*rows)), F.col("_rows").alias("exact_rows"))
+    standard deviation ``rsd``) and the exact row count, in one pass.
+
+    The columns are stacked into ``(column, value as text)`` pairs so that each
+    column keeps one sketch, merged map-side, rather than one wide buffer holding
+    every column's sketch."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), qcol(c).cast("string").alias("v")) for c in df.columns])
+    rows = df.agg(F.count(F.lit(1))).first()[0]
+    sketches = df.select(F.inline(pairs)).groupBy("column_name").agg(
+        F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct")
+    )
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "column_name string, _ord int")
+    return (
+        names.join(sketches, "column_name", "left")
+        .select("column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"), "_ord")
+        .orderBy("_ord")
+        .select("column_name", "approx_distinct", F.lit(rows).cast("long").alias("exact_rows"))
+    )
 
 
 def approx_quantile_summary(df: DataFrame, cols: Sequence[str] | None = None, accuracy: int = 10_000) -> DataFrame:
