@@ -201,3 +201,216 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def tail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last ten changes by change id."""
     return ordering.tail(read_table(spark, data_dir, "file_changes"), 10, ["change_id"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# whose result SQL can state.
+
+
+def _num(c: str) -> str:
+    """A column as a double with NaN as NULL."""
+    return f"(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END)"
+
+
+def _iqr_part(c: str) -> str:
+    filled = f"coalesce({_num(c)}, (SELECT avg({_num(c)}) FROM passengers))"
+    return f"""SELECT '{c}' AS column_name, iqr, uf AS upper_fence, lf AS lower_fence,
+  CAST(count(*) FILTER (WHERE x > uf) AS BIGINT) AS upper_count,
+  CAST(count(*) FILTER (WHERE x < lf) AS BIGINT) AS lower_count
+FROM (SELECT {filled} AS x FROM passengers) f,
+  (SELECT iqr, round_even(q3 + 1.5 * iqr, 0) AS uf, round_even(q1 - 1.5 * iqr, 0) AS lf
+   FROM (SELECT round_even(q3 - q1, 0) AS iqr, q1, q3
+         FROM (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3
+               FROM (SELECT {filled} AS x FROM passengers)))) fe
+GROUP BY iqr, uf, lf"""
+
+
+OUTLIER_REPORT_IQR_SQL = (
+    "SELECT column_name, iqr, upper_fence, lower_fence, upper_count, lower_count, "
+    "upper_count + lower_count AS total, "
+    "round_even(100.0 * (upper_count + lower_count) / (SELECT count(*) FROM passengers), 2) AS outlier_pct FROM ("
+    + " UNION ALL ".join(_iqr_part(c) for c in PASSENGER_NUMERIC)
+    + ")"
+)
+
+
+def _z_part(c: str) -> str:
+    return f"""SELECT '{c}' AS column_name, m AS mean, s AS std,
+  CAST(CASE WHEN s > 0 THEN count(*) FILTER (WHERE (x - m) / s > 3) ELSE 0 END AS BIGINT) AS upper_count,
+  CAST(CASE WHEN s > 0 THEN count(*) FILTER (WHERE (x - m) / s < -3) ELSE 0 END AS BIGINT) AS lower_count
+FROM (SELECT {_num(c)} AS x FROM passengers) t,
+  (SELECT avg({_num(c)}) AS m, stddev_pop({_num(c)}) AS s FROM passengers) st
+GROUP BY m, s"""
+
+
+OUTLIER_REPORT_ZSCORE_SQL = (
+    "SELECT column_name, mean, std, upper_count, lower_count, upper_count + lower_count AS total, "
+    "round_even(100.0 * (upper_count + lower_count) / (SELECT count(*) FROM passengers), 2) AS outlier_pct FROM ("
+    + " UNION ALL ".join(_z_part(c) for c in PASSENGER_NUMERIC)
+    + ")"
+)
+
+OUTLIER_VALUES_IQR_SQL = f"""
+WITH v AS (SELECT {_num('fare')} AS fare FROM passengers),
+q AS (SELECT quantile_cont(fare, 0.25) AS q1, quantile_cont(fare, 0.75) AS q3 FROM v)
+SELECT fare, CAST(count(*) AS BIGINT) AS count FROM v, q
+WHERE fare < q1 - 1.5 * (q3 - q1) OR fare > q3 + 1.5 * (q3 - q1)
+GROUP BY fare"""
+
+OUTLIER_VALUES_ZSCORE_SQL = f"""
+WITH v AS (SELECT {_num('age')} AS age FROM passengers),
+s AS (SELECT avg(age) AS m, stddev_pop(age) AS sd FROM v)
+SELECT age, CAST(count(*) AS BIGINT) AS count FROM v, s
+WHERE sd > 0 AND abs((age - m) / sd) > 3
+GROUP BY age"""
+
+TOP_OUTLIER_COLUMNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, column_name) AS INTEGER) AS position, column_name, total
+FROM ({OUTLIER_REPORT_IQR_SQL}) ORDER BY total DESC, column_name LIMIT 3"""
+
+
+def _pearson(a: str, b: str) -> str:
+    if a == b:
+        return f"CASE WHEN var_samp({_num(a)}) > 0 THEN 1.0 END"
+    x, y = _num(a), _num(b)
+    return f"regr_sxy({y}, {x}) / NULLIF(sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})), 0)"
+
+
+CORR_PEARSON_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST({_pearson(a, b)} AS DOUBLE) AS value FROM passengers"
+    for a in PASSENGER_NUMERIC
+    for b in PASSENGER_NUMERIC
+)
+
+COVARIANCE_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST("
+    + (f"var_samp({_num(a)})" if a == b else f"covar_samp({_num(a)}, {_num(b)})")
+    + " AS DOUBLE) AS value FROM passengers"
+    for a in PASSENGER_NUMERIC
+    for b in PASSENGER_NUMERIC
+)
+
+HIGH_CORRELATION_SQL = (
+    "WITH m AS (" + CORR_PEARSON_SQL + "), o AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{c}', {i})" for i, c in enumerate(PASSENGER_NUMERIC))
+    + ") t(name, ord)) SELECT DISTINCT m.col_b AS column_name FROM m JOIN o a ON a.name = m.col_a "
+    "JOIN o b ON b.name = m.col_b WHERE a.ord < b.ord AND abs(m.value) > 0.3"
+)
+
+SELECT_NUMERIC_COLUMNS_SQL = "SELECT passenger_id, survived, pclass, age, sib_sp, parch, fare FROM passengers"
+
+VALUE_COUNTS_SQL = """
+SELECT embarked, CAST(count(*) AS BIGINT) AS count, count(*) / sum(count(*)) OVER () AS share
+FROM passengers WHERE embarked IS NOT NULL GROUP BY embarked"""
+
+ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(6 AS INTEGER) AS column_count FROM project_reports"
+
+DISTINCT_VALUES_SQL = "SELECT DISTINCT module_name FROM project_reports WHERE module_name IS NOT NULL"
+
+HISTOGRAM_SQL = f"""
+WITH v AS (SELECT {_num('fare')} AS x FROM passengers),
+r AS (SELECT min(x) AS a, max(x) AS b, (max(x) - min(x)) / 20 AS w FROM v),
+c AS (SELECT CASE WHEN w = 0 THEN 1 ELSE least(CAST(floor((x - a) / w) AS INTEGER) + 1, 20) END AS bin,
+             count(*) AS n
+      FROM v, r WHERE x IS NOT NULL GROUP BY 1)
+SELECT g.bin, a + (g.bin - 1) * w AS lo, a + g.bin * w AS hi, CAST(coalesce(n, 0) AS BIGINT) AS count
+FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 21)) g CROSS JOIN r LEFT JOIN c ON c.bin = g.bin"""
+
+DENSITY_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT survived, {_num('age')} AS x, {_num('fare')} AS y FROM passengers),
+k AS (SELECT * FROM v WHERE x IS NOT NULL AND y IS NOT NULL),
+r AS (SELECT min(x) AS a, (max(x) - min(x)) / 30 AS w FROM k),
+b AS (SELECT survived, CASE WHEN w = 0 THEN 1 ELSE least(CAST(floor((x - a) / w) AS INTEGER) + 1, 30) END AS bin, y, a, w
+      FROM k, r)
+SELECT survived, bin, a + (bin - 1) * w AS lo, a + bin * w AS hi, sum(y) / NULLIF(w, 0) AS value
+FROM b GROUP BY survived, bin, a, w"""
+
+BOX_STATS_SQL = f"""
+WITH v AS (SELECT pclass, {_num('fare')} AS x FROM passengers),
+q AS (SELECT pclass, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+      FROM v WHERE x IS NOT NULL GROUP BY pclass)
+SELECT q.pclass, q1, median, q3,
+  min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+  max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+  CAST(count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS BIGINT) AS outliers
+FROM v JOIN q ON v.pclass IS NOT DISTINCT FROM q.pclass WHERE x IS NOT NULL
+GROUP BY q.pclass, q1, median, q3"""
+
+KDE_CURVE_SQL = f"""
+WITH v AS (SELECT {_num('age')} AS x FROM passengers),
+k AS (SELECT x FROM v WHERE x IS NOT NULL),
+s AS (SELECT count(*) AS n, min(x) AS a, max(x) AS b, stddev_samp(x) AS sd FROM k),
+g AS (SELECT CAST(range AS INTEGER) AS point, a + range * (b - a) / 99 AS gx FROM range(0, 100), s)
+SELECT point, gx AS x,
+  sum(exp(-pow((gx - k.x) / (sd * pow(n, -0.2)), 2) / 2)) / (n * sd * pow(n, -0.2) * sqrt(2 * pi())) AS density
+FROM g, k, s GROUP BY point, gx, n, sd"""
+
+SCATTER_GRID_SQL = f"""
+WITH v AS (SELECT survived, {_num('age')} AS x, {_num('fare')} AS y FROM passengers),
+k AS (SELECT * FROM v WHERE x IS NOT NULL AND y IS NOT NULL),
+r AS (SELECT min(x) AS ax, (max(x) - min(x)) / 50 AS wx, min(y) AS ay, (max(y) - min(y)) / 50 AS wy FROM k)
+SELECT survived,
+  CASE WHEN wx = 0 THEN 1 ELSE least(CAST(floor((x - ax) / wx) AS INTEGER) + 1, 50) END AS x_bin,
+  CASE WHEN wy = 0 THEN 1 ELSE least(CAST(floor((y - ay) / wy) AS INTEGER) + 1, 50) END AS y_bin,
+  CAST(count(*) AS BIGINT) AS count
+FROM k, r GROUP BY 1, 2, 3"""
+
+LINE_SERIES_SQL = f"""
+WITH v AS (SELECT epoch_us(boarding_time) AS x, {_num('fare')} AS y FROM passengers),
+k AS (SELECT * FROM v WHERE x IS NOT NULL AND y IS NOT NULL),
+r AS (SELECT min(x) AS a, max(x) - min(x) AS span FROM k),
+b AS (SELECT CASE WHEN span = 0 THEN 1 ELSE least(CAST((x - a) * 500 // span AS INTEGER) + 1, 500) END AS bucket, x, y
+      FROM k, r)
+SELECT bucket, first(y ORDER BY x, y) AS first_y, last(y ORDER BY x, y) AS last_y, min(y) AS min_y, max(y) AS max_y
+FROM b GROUP BY bucket"""
+
+_FILE_ORDERED = """(SELECT row_number() OVER (ORDER BY uploaded_at, file_id) AS row_position,
+  CAST(file_id AS DOUBLE) AS file_id, CAST(project_id AS DOUBLE) AS project_id,
+  CAST(file_number AS DOUBLE) AS file_number, CAST(size_bytes AS DOUBLE) AS size_bytes FROM dataset_files)"""
+
+
+def _rolling_sql(fn: str) -> str:
+    cols = ", ".join(
+        f"CASE WHEN count({c}) OVER w = 3 THEN {fn}({c}) OVER w END AS {c}" for c in FILE_NUMERIC
+    )
+    return (
+        f"SELECT row_position, {cols} FROM {_FILE_ORDERED} "
+        "WINDOW w AS (ORDER BY row_position ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"
+    )
+
+
+ROLLING_MEAN_SQL = _rolling_sql("avg")
+ROLLING_STD_SQL = _rolling_sql("stddev_samp")
+EXPANDING_SUM_SQL = (
+    "SELECT row_position, "
+    + ", ".join(f"sum({c}) OVER w AS {c}" for c in FILE_NUMERIC)
+    + f" FROM {_FILE_ORDERED} WINDOW w AS (ORDER BY row_position ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+)
+PCT_CHANGE_SQL = (
+    "WITH f AS (SELECT row_position, "
+    + ", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in FILE_NUMERIC)
+    + f" FROM {_FILE_ORDERED} WINDOW w AS (ORDER BY row_position ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) "
+    "SELECT row_position, "
+    + ", ".join(f"{c} / NULLIF(lag({c}) OVER (ORDER BY row_position), 0) - 1 AS {c}" for c in FILE_NUMERIC)
+    + " FROM f"
+)
+RANK_AVERAGE_SQL = (
+    "SELECT file_id AS file_key, "
+    + ", ".join(
+        f"CASE WHEN {c} IS NULL THEN NULL ELSE CAST(rank() OVER (ORDER BY {c}) AS DOUBLE) "
+        f"+ (count(*) OVER (PARTITION BY {c}) - 1) / 2.0 END AS {c}"
+        for c in FILE_NUMERIC
+    )
+    + " FROM dataset_files"
+)
+
+SORT_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY user_id NULLS LAST, project_id) AS position, * FROM projects"""
+
+HEAD_ROWS_SQL = """
+SELECT * FROM (SELECT row_number() OVER (ORDER BY change_id) AS position, * FROM file_changes) WHERE position <= 10"""
+
+TAIL_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY change_id) AS position, change_id, change_type, file_id, change_date
+FROM (SELECT * FROM file_changes ORDER BY change_id DESC LIMIT 10)"""
