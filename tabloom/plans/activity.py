@@ -63,3 +63,54 @@ def cdc_split(spark: SparkSession, data_dir: str) -> DataFrame:
     changes.withColumn("route", F.col("change_type")).write.partitionBy("route").parquet(path)
     back = spark.read.schema(CHANGE_SCHEMA + ", route string").parquet(path)
     return back.select("route", "change_id", "change_type", "file_id", "change_date")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names).
+
+PROJECT_ACTION_HISTORY_SQL = f"""
+SELECT a.project_action_id AS action_id, a.current_datetime AS action_time, r.input, r.module_name
+FROM project_reports r JOIN project_actions a ON r.project_id = a.project_id
+WHERE r.project_id = {HISTORY_PROJECT}"""
+
+MODULE_ACTIVITY_REPORT_SQL = f"""
+WITH pairs AS (
+  SELECT r.module_name FROM project_reports r JOIN project_actions a ON r.project_id = a.project_id
+  WHERE r.project_id = {REPORT_PROJECT})
+SELECT module_name, CAST(count(*) AS BIGINT) AS total_actions, count(*) / sum(count(*)) OVER () AS share
+FROM pairs GROUP BY module_name"""
+
+PROJECT_ACTIVITY_SUMMARY_SQL = """
+SELECT p.project_id,
+  CAST(coalesce(r.n_reports, 0) AS BIGINT) AS n_reports, CAST(coalesce(r.n_eda, 0) AS BIGINT) AS n_eda,
+  CAST(coalesce(r.n_dp, 0) AS BIGINT) AS n_dp, CAST(coalesce(r.n_fe, 0) AS BIGINT) AS n_fe,
+  r.first_action, r.last_action,
+  CAST(coalesce(a.n_milestones, 0) AS BIGINT) AS n_milestones, a.max_milestone
+FROM projects p
+LEFT JOIN (SELECT project_id, count(*) AS n_reports, count(*) FILTER (WHERE module_id = 2) AS n_eda,
+                  count(*) FILTER (WHERE module_id = 3) AS n_dp, count(*) FILTER (WHERE module_id = 4) AS n_fe,
+                  min(current_datetime) AS first_action, max(current_datetime) AS last_action
+           FROM project_reports GROUP BY project_id) r ON r.project_id = p.project_id
+LEFT JOIN (SELECT project_id, count(*) AS n_milestones, max(project_action_id) AS max_milestone
+           FROM project_actions GROUP BY project_id) a ON a.project_id = p.project_id"""
+
+FILE_REGISTRY_UPSERT_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT change_id, upper(regexp_replace(change_type, '^\s+|\s+$', '', 'g')) AS t, file_id, change_date
+  FROM file_changes WHERE change_type IS NOT NULL),
+l AS (
+  SELECT file_id, t, change_date, count(DISTINCT change_id) OVER (PARTITION BY file_id) AS n,
+         row_number() OVER (PARTITION BY file_id ORDER BY change_date DESC, change_id DESC) AS rn
+  FROM c)
+SELECT f.file_id, f.project_id, f.file_name, l.t AS last_change_type, l.change_date AS last_change_date,
+  CAST(coalesce(l.n, 0) AS BIGINT) AS change_count
+FROM dataset_files f LEFT JOIN (SELECT * FROM l WHERE rn = 1) l ON l.file_id = f.file_id
+WHERE l.t IS NULL OR l.t <> 'DELETE'"""
+
+CDC_SPLIT_SQL = "SELECT change_type AS route, change_id, change_type, file_id, change_date FROM file_changes"
+
+MODULE_ACTIVITY_STREAM_SQL = """
+SELECT date_trunc('hour', current_datetime) AS window_start, module_id, CAST(count(*) AS BIGINT) AS actions
+FROM project_reports GROUP BY 1, 2"""
+
+DEDUPE_ACTION_LOG_STREAM_SQL = "SELECT DISTINCT * FROM project_reports"

@@ -186,3 +186,90 @@ def preprocess_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "preprocess_dataset")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names).
+
+
+def _num(c: str) -> str:
+    return f"(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END)"
+
+
+_P_REST = "survived, pclass, name, sex"
+DROP_COLUMNS_SQL = "SELECT project_id, user_id, project_type, project_name, file_name, target_column, upload_date FROM projects"
+RENAME_COLUMN_SQL = (
+    "SELECT file_id, project_id, file_number, file_name, file_format AS format, size_bytes, uploaded_at FROM dataset_files"
+)
+COPY_COLUMN_SQL = "SELECT *, CAST(size_bytes AS DOUBLE) AS size_number FROM dataset_files"
+CAST_COLUMN_SQL = f"""
+SELECT passenger_id, {_P_REST}, CAST(trunc({_num('age')}) AS BIGINT) AS age,
+  sib_sp, parch, ticket, fare, cabin, embarked, notes, boarding_time FROM passengers"""
+CONVERT_COLUMN_SQL = f"""
+SELECT passenger_id, {_P_REST}, age, sib_sp, parch,
+  CASE WHEN regexp_full_match(ticket, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(ticket) AS BIGINT) END AS ticket,
+  fare, cabin, embarked, notes, boarding_time FROM passengers"""
+CONDITIONAL_SPLIT_SQL = f"""
+SELECT CASE WHEN {_num('fare')} >= 50 THEN 'matched' ELSE 'rest' END AS side, passenger_id, fare FROM passengers"""
+FILTER_RANGE_SQL = f"SELECT passenger_id, age FROM passengers WHERE {_num('age')} BETWEEN 0 AND 100"
+DROP_NULL_ROWS_SQL = """
+SELECT * FROM projects WHERE project_id IS NOT NULL AND user_id IS NOT NULL AND project_type IS NOT NULL
+  AND project_name IS NOT NULL AND description IS NOT NULL AND file_name IS NOT NULL AND target_column IS NOT NULL
+  AND upload_date IS NOT NULL AND last_modified IS NOT NULL"""
+_PASSENGER_COLUMNS = [
+    "passenger_id", "survived", "pclass", "name", "sex", "age", "sib_sp", "parch", "ticket", "fare", "cabin",
+    "embarked", "notes", "boarding_time",
+]
+
+
+def _missing_pred(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in ("age", "fare") else f"{c} IS NULL"
+
+
+DROP_SPARSE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, 100.0 * count(*) FILTER (WHERE {_missing_pred(c)}) / count(*) AS missing_pct, "
+    f"100.0 * count(*) FILTER (WHERE {_missing_pred(c)}) / count(*) > 90 AS dropped FROM passengers"
+    for c in _PASSENGER_COLUMNS
+)
+DROP_HIGH_CARDINALITY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct, count(DISTINCT {c}) > 5 AS dropped "
+    "FROM passengers"
+    for c in ("name", "sex", "ticket", "cabin", "embarked", "notes")
+)
+REMOVE_OUTLIERS_SQL = f"""
+WITH q AS (SELECT quantile_cont({_num('fare')}, 0.25) AS q1, quantile_cont({_num('fare')}, 0.75) AS q3 FROM passengers)
+SELECT passenger_id, fare FROM passengers, q
+WHERE {_num('fare')} IS NULL OR NOT ({_num('fare')} < q1 - 1.5 * (q3 - q1) OR {_num('fare')} > q3 + 1.5 * (q3 - q1))"""
+IMPUTE_MEAN_SQL = f"SELECT passenger_id, coalesce({_num('age')}, (SELECT avg({_num('age')}) FROM passengers)) AS age FROM passengers"
+IMPUTE_MEDIAN_SQL = (
+    f"SELECT passenger_id, coalesce({_num('fare')}, (SELECT quantile_cont({_num('fare')}, 0.5) FROM passengers)) "
+    "AS fare FROM passengers"
+)
+IMPUTE_CONSTANT_SQL = "SELECT passenger_id, coalesce(cabin, 'Unknown') AS cabin FROM passengers"
+IMPUTE_MODE_SQL = """
+SELECT passenger_id, coalesce(embarked, (SELECT embarked FROM passengers WHERE embarked IS NOT NULL
+  GROUP BY embarked ORDER BY count(*) DESC, embarked LIMIT 1)) AS embarked FROM passengers"""
+_ALL_P = ", ".join(_PASSENGER_COLUMNS)
+DUPLICATE_ROWS_SQL = f"""
+SELECT {_ALL_P} FROM (SELECT *, row_number() OVER (PARTITION BY {_ALL_P}) AS rn FROM passengers) WHERE rn > 1"""
+DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM project_reports"
+DEDUPE_BY_KEY_SQL = """
+SELECT change_id, change_type, file_id, change_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY change_date, change_id) AS rn FROM file_changes)
+WHERE rn = 1"""
+CHANGE_CASE_SQL = "SELECT project_id, lower(project_name) AS project_name FROM projects"
+CLEAN_SYMBOLS_SQL = "SELECT passenger_id, trim(regexp_replace(name, '[^A-Za-z0-9_]+', ' ', 'g')) AS name FROM passengers"
+CLEANSE_TEXT_SQL = r"""
+SELECT project_id, regexp_replace(
+  regexp_replace(regexp_replace(regexp_replace(upper(replace(description, 'ß', 'ss')), '\d+', '', 'g'),
+    '[^\p{L}\p{M}\p{Nd}_\s]', '', 'g'), '^\s+|\s+$', '', 'g'),
+  '\s+', '_', 'g') AS description FROM projects"""
+FIND_REPLACE_SQL = r"SELECT passenger_id, regexp_replace(cabin, '([A-G])([0-9]+)', '\1-\2', 'g') AS cabin FROM passengers"
+DERIVE_COLUMN_SQL = f"SELECT passenger_id, fare, {_num('fare')} / 2 AS new_column FROM passengers"
+DATE_PARTS_SQL = """
+SELECT project_id,
+  CAST(year(upload_date) AS INTEGER) AS upload_date_0, CAST(day(upload_date) AS INTEGER) AS upload_date_1,
+  CAST(month(upload_date) AS INTEGER) AS upload_date_2, CAST(year(last_modified) AS INTEGER) AS last_modified_3,
+  CAST(day(last_modified) AS INTEGER) AS last_modified_4, CAST(month(last_modified) AS INTEGER) AS last_modified_5
+FROM projects"""
+EXPORT_COLUMNS_SQL = "SELECT passenger_id, name, fare FROM passengers"

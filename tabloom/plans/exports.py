@@ -94,3 +94,13 @@ def dataflow_components_run(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         df.unpersist()
     return spark.createDataFrame(manifest, "component string, output_path string, rows long")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names): exports read back
+# equal their source, with NaN read back as NULL.
+
+EXPORT_DATASET_FILES_SQL = """
+SELECT passenger_id, survived, pclass, name, sex, age, sib_sp, parch, ticket,
+  CASE WHEN isnan(fare) THEN NULL ELSE fare END AS fare, cabin, embarked, notes, boarding_time FROM passengers"""
+EXPORT_OBJECT_STORE_SQL = "SELECT * FROM projects"

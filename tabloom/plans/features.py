@@ -137,3 +137,65 @@ def feature_engineering_session(spark: SparkSession, data_dir: str) -> DataFrame
     milestones.write.parquet(f"{path}/milestones")
     features.save_params(params, f"{path}/pca")
     return balanced
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names).
+
+
+def _num(c: str) -> str:
+    return f"(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END)"
+
+
+ENCODE_ORDINAL_SQL = """
+SELECT p.passenger_id, CAST(d.code AS DOUBLE) AS embarked
+FROM passengers p LEFT JOIN (
+  SELECT embarked, dense_rank() OVER (ORDER BY embarked) - 1 AS code
+  FROM (SELECT DISTINCT embarked FROM passengers WHERE embarked IS NOT NULL)) d ON p.embarked = d.embarked"""
+_MODULES = ("DP", "EDA", "FE", "INIT")
+ENCODE_DUMMIES_SQL = (
+    "SELECT "
+    + ", ".join(f"CAST(coalesce(module_name = '{m}', false) AS INTEGER) AS module_name_{m}" for m in _MODULES)
+    + ", module_id, description FROM modules"
+)
+ENCODE_ONE_HOT_SQL = (
+    "SELECT project_id, module_id, "
+    + ", ".join(
+        f"CASE WHEN module_name = '{m}' AND '{m}' IN (SELECT module_name FROM modules) THEN 1.0 ELSE 0.0 END "
+        f"AS module_name_{m}"
+        for m in _MODULES
+    )
+    + " FROM project_reports"
+)
+_SCALED_FEATURES = ["passenger_id", "pclass", "age", "sib_sp", "parch", "fare"]
+
+
+def _scaled_sql(expr) -> str:
+    cols = []
+    for c in SCALED:
+        cols.append("survived" if c == "survived" else f"{expr(c)} AS {c}")
+    return "SELECT " + ", ".join(cols) + " FROM passengers"
+
+
+SCALE_MINMAX_SQL = _scaled_sql(
+    lambda c: f"({_num(c)} - (SELECT min({_num(c)}) FROM passengers)) / coalesce(NULLIF((SELECT max({_num(c)}) - "
+    f"min({_num(c)}) FROM passengers), 0), 1)"
+)
+SCALE_STANDARD_SQL = _scaled_sql(
+    lambda c: f"({_num(c)} - (SELECT avg({_num(c)}) FROM passengers)) / coalesce(NULLIF((SELECT stddev_pop({_num(c)}) "
+    "FROM passengers), 0), 1)"
+)
+SCALE_ROBUST_SQL = _scaled_sql(
+    lambda c: f"({_num(c)} - (SELECT quantile_cont({_num(c)}, 0.5) FROM passengers)) / coalesce(NULLIF((SELECT "
+    f"quantile_cont({_num(c)}, 0.75) - quantile_cont({_num(c)}, 0.25) FROM passengers), 0), 1)"
+)
+FIT_AND_APPLY_TRANSFORMS_SQL = f"""
+SELECT p.passenger_id,
+  ({_num('age')} - s.ma) / coalesce(NULLIF(s.sa, 0), 1) AS age_scaled,
+  ({_num('fare')} - s.mf) / coalesce(NULLIF(s.sf, 0), 1) AS fare_scaled,
+  CAST(d.code AS DOUBLE) AS embarked_code
+FROM passengers p
+CROSS JOIN (SELECT avg({_num('age')}) AS ma, stddev_pop({_num('age')}) AS sa,
+                   avg({_num('fare')}) AS mf, stddev_pop({_num('fare')}) AS sf FROM passengers) s
+LEFT JOIN (SELECT embarked, dense_rank() OVER (ORDER BY embarked) - 1 AS code
+           FROM (SELECT DISTINCT embarked FROM passengers WHERE embarked IS NOT NULL)) d ON p.embarked = d.embarked"""
