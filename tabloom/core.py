@@ -114,9 +114,8 @@ def work_dir(spark: SparkSession, label: str) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="tabloom-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tabloom-"))
+        base = spark.sparkContext.getCheckpointDir()
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
@@ -218,9 +217,12 @@ def with_position(
     return out.drop("_pos_bucket", "_pos_offset").select(*[qcol(c) for c in df.columns], name)
 
 
-def default_session(app: str = "tabloom", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def default_session(
+    app: str = "tabloom", cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session with the settings this library assumes: adaptive execution on,
-    UTC session time, Arrow transfer for pandas UDFs and no web UI."""
+    UTC session time, Arrow transfer for pandas UDFs and no web UI. ``checkpoint_dir``
+    names the folder for lineage cuts and outputs (``spark.checkpoint.dir``)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -233,6 +235,8 @@ def default_session(app: str = "tabloom", cores: str = "*", shuffle_partitions:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("TABLOOM_DRIVER_MEMORY", "8g"))
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -20,9 +20,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = default_session("tabloom-tests", cores="4", shuffle_partitions=8)
-    session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tabloom-test-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="tabloom-test-")
+    session = default_session("tabloom-tests", cores="4", shuffle_partitions=8, checkpoint_dir=folder)
     yield session
 
 
