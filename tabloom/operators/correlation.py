@@ -23,41 +23,44 @@ def _pairs(cols: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
 
 
-def _matrix_rows(agg_row_df: DataFrame, cols: Sequence[str], upper: dict, diag: dict) -> DataFrame:
-    """Turn per-pair aggregate columns of a one-row table into all ordered pairs."""
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if i == j:
-                val = diag[i]
-            else:
-                val = upper[(min(i, j), max(i, j))]
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), val.cast("double").alias("value")))
-    return agg_row_df.select(F.inline(F.array(*rows)))
-
-
 def _pearson_expr(x, y):
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
     return F.try_divide(F.regr_sxy(ys, xs), F.sqrt(F.regr_sxx(ys, xs) * F.regr_syy(ys, xs)))
 
 
+def _pair_stats(df: DataFrame, cols: Sequence[str], off_diagonal, diagonal) -> tuple[DataFrame, DataFrame]:
+    """Aggregates over the rows where both values of a pair are present, for every
+    unordered pair ``i:j`` (``off_diagonal(x, y)``) and every column (``diagonal(x)``).
+
+    The table is stacked into ``(pair, x, y)`` rows, so each pair has one small
+    aggregate combined map-side, whatever the number of columns. Returns
+    ``(pair, value)`` and ``(idx, value)``."""
+    vals = [present(df, c).cast("double") for c in cols]
+    structs = [
+        F.struct(F.lit(f"{i}:{j}").alias("pair"), vals[i].alias("x"), vals[j].alias("y"))
+        for i in range(len(cols))
+        for j in range(i, len(cols))
+    ]
+    long_df = df.select(F.inline(F.array(*structs))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long_df.groupBy("pair").agg(
+        off_diagonal(F.col("x"), F.col("y")).alias("_off"), diagonal(F.col("x")).alias("_diag")
+    )
+    i = F.split("pair", ":")[0]
+    j = F.split("pair", ":")[1]
+    off = stats.where(i != j).select("pair", F.col("_off").alias("value"))
+    diag = stats.where(i == j).select(i.cast("int").alias("idx"), F.col("_diag").alias("value"))
+    return off, diag
+
+
 def corr_pearson(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns over the rows where
     both are present; NULL for fewer than two rows or a constant column; the
     diagonal is 1 where defined."""
     cols = list(cols) if cols is not None else numeric_columns(df)
     require_columns(df, cols)
-    vals = [present(df, c).cast("double") for c in cols]
-    aggs = []
-    for i, j in _pairs(cols):
-        aggs.append(_pearson_expr(vals[i], vals[j]).alias(f"p{i}_{j}"))
-    for i in range(len(cols)):
-        aggs.append(F.var_samp(vals[i]).alias(f"v{i}"))
-    one = df.agg(*aggs)
-    upper = {(i, j): F.col(f"p{i}_{j}") for i, j in _pairs(cols)}
-    diag = {i: F.when(F.col(f"v{i}") > 0, F.lit(1.0)) for i in range(len(cols))}
-    return _matrix_rows(one, cols, upper, diag)
+    off, diag = _pair_stats(df, cols, _pearson_expr, lambda x: F.when(F.var_samp(x) > 0, F.lit(1.0)))
+    return _long_to_matrix(df.sparkSession, cols, off, diag)
 
 
 def covariance(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -65,13 +68,8 @@ def covariance(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     both are present; NULL for fewer than two rows."""
     cols = list(cols) if cols is not None else numeric_columns(df)
     require_columns(df, cols)
-    vals = [present(df, c).cast("double") for c in cols]
-    aggs = [F.covar_samp(vals[i], vals[j]).alias(f"c{i}_{j}") for i, j in _pairs(cols)]
-    aggs += [F.var_samp(vals[i]).alias(f"v{i}") for i in range(len(cols))]
-    one = df.agg(*aggs)
-    upper = {(i, j): F.col(f"c{i}_{j}") for i, j in _pairs(cols)}
-    diag = {i: F.col(f"v{i}") for i in range(len(cols))}
-    return _matrix_rows(one, cols, upper, diag)
+    off, diag = _pair_stats(df, cols, F.covar_samp, F.var_samp)
+    return _long_to_matrix(df.sparkSession, cols, off, diag)
 
 
 def high_correlation(df: DataFrame, threshold: float, cols: Sequence[str] | None = None) -> DataFrame:
@@ -98,16 +96,15 @@ def _pair_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def _long_to_matrix(spark, cols: Sequence[str], per_pair: DataFrame, diag: DataFrame) -> DataFrame:
     """``per_pair`` has ``(pair 'i:j', value)``; ``diag`` has ``(idx, value)``."""
-    names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "idx int, name string")
+    grid = spark.createDataFrame(
+        [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)], "i int, j int, col_a string, col_b string"
+    )
     p = per_pair.select(
         F.split("pair", ":")[0].cast("int").alias("i"), F.split("pair", ":")[1].cast("int").alias("j"), "value"
     )
     both = p.unionByName(p.select(F.col("j").alias("i"), F.col("i").alias("j"), "value")).unionByName(
         diag.select(F.col("idx").alias("i"), F.col("idx").alias("j"), "value")
     )
-    na = names.select(F.col("idx").alias("i"), F.col("name").alias("col_a"))
-    nb = names.select(F.col("idx").alias("j"), F.col("name").alias("col_b"))
-    grid = na.join(nb, how="cross")
     return grid.join(both, ["i", "j"], "left").select("col_a", "col_b", F.col("value").cast("double").alias("value"))
 
 

@@ -10,7 +10,7 @@ pairs of rows.
    coordinates, with the candidates of its own and the adjacent cells (3^d cells).
    A candidate outside that block is farther than one cell width, so a query whose
    k-th distance found is at most one width has its exact answer. The others go to
-   the next round with cells twice as wide; once a cell spans the whole data, every
+   the next round with cells four times as wide; once a cell spans the whole data, every
    query is answered.
 
 Ties in distance are broken by the smaller key, then by the remaining values."""
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from tabloom.core import cut_lineage, present, qcol, require_columns, seeded_hash, with_position
 
 SALTS = 64
+# Cell widths grow by this factor between search rounds.
+GROWTH = 4.0
 # Most feature dimensions for the grid search (3^d neighbouring cells per query).
 MAX_GRID_DIMS = 6
 
@@ -74,13 +76,23 @@ def nearest(
     cands = cut_lineage(cands, spark, "knn_candidates")
     qv = [_qvec(i) for i in range(d)]
     fv = [_vec(i) for i in range(d)]
-    ext = cands.agg(*[F.min(c) for c in fv], *[F.max(c) for c in fv]).first()
+    # Spans bound the search; interquartile ranges give the density of the bulk, so the
+    # first cells hold about 2k candidates even when a long tail stretches the span.
+    probes = [F.min(c) for c in fv] + [F.max(c) for c in fv] + [F.percentile_approx(c, [0.25, 0.75], 1000) for c in fv]
+    ext = cands.agg(*probes, F.count(F.lit(1))).first()
     qext = queries.agg(*[F.min(c) for c in qv], *[F.max(c) for c in qv]).first()
-    lows = [min(x for x in (ext[i], qext[i]) if x is not None) if ext[i] is not None else 0.0 for i in range(d)]
-    highs = [max(x for x in (ext[d + i], qext[d + i]) if x is not None) if ext[d + i] is not None else 0.0 for i in range(d)]
-    span = max([h - lo for h, lo in zip(highs, lows)] + [0.0]) or 1.0
-    n = cands.count()
-    cell = span / max(1.0, (n / (2.0 * k)) ** (1.0 / max(d, 1)))
+    n = ext[3 * d]
+    span = 0.0
+    volume = 1.0
+    for i in range(d):
+        lo = min(x for x in (ext[i], qext[i], 0.0 if ext[i] is None else ext[i]) if x is not None)
+        hi = max(x for x in (ext[d + i], qext[d + i], 0.0 if ext[d + i] is None else ext[d + i]) if x is not None)
+        span = max(span, hi - lo)
+        q = ext[2 * d + i] or [0.0, 0.0]
+        spread = (q[1] - q[0]) if q[1] is not None and q[0] is not None else 0.0
+        volume *= spread if spread > 0 else max((hi - lo) / 100.0, 1e-9)
+    span = span or 1.0
+    cell = min(span, (2.0 * k * volume / max(n, 1)) ** (1.0 / max(d, 1))) if n else span
     offsets = list(itertools.product((-1, 0, 1), repeat=d))
     off_arr = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
     remaining = queries.select(*by, *qv).distinct()
@@ -110,7 +122,7 @@ def nearest(
         remaining = cut_lineage(remaining.join(done, by + qv, "left_anti"), spark, "knn_left")
         if remaining.isEmpty():
             break
-        cell *= 2
+        cell *= GROWTH
     out = answers[0]
     for a in answers[1:]:
         out = out.unionByName(a)
