@@ -8,6 +8,7 @@ discordant pairs exactly without visiting all pairs: see :func:`corr_kendall`.""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -29,28 +30,54 @@ def _pearson_expr(x, y):
     return F.try_divide(F.regr_sxy(ys, xs), F.sqrt(F.regr_sxx(ys, xs) * F.regr_syy(ys, xs)))
 
 
-def _pair_stats(df: DataFrame, cols: Sequence[str], off_diagonal, diagonal) -> tuple[DataFrame, DataFrame]:
-    """Aggregates over the rows where both values of a pair are present, for every
-    unordered pair ``i:j`` (``off_diagonal(x, y)``) and every column (``diagonal(x)``).
+def pair_moments(df: DataFrame, cols: Sequence[str]) -> dict[tuple[int, int], tuple[int, float, float, float]]:
+    """``{(i, j): (n, sxx, syy, sxy)}`` for every pair ``i <= j`` of ``cols`` over the
+    rows where both values are present: the count and the centred sums of squares
+    and products.
 
-    The table is stacked into ``(pair, x, y)`` rows, so each pair has one small
-    aggregate combined map-side, whatever the number of columns. Returns
-    ``(pair, value)`` and ``(idx, value)``."""
+    Two passes of plain sums (means first, then centred sums with the means as
+    literals) keep the sums numerically stable and compile into one generated loop
+    per pass; the results are parameter-sized."""
     vals = [present(df, c).cast("double") for c in cols]
-    structs = [
-        F.struct(F.lit(f"{i}:{j}").alias("pair"), vals[i].alias("x"), vals[j].alias("y"))
-        for i in range(len(cols))
-        for j in range(i, len(cols))
-    ]
-    long_df = df.select(F.inline(F.array(*structs))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long_df.groupBy("pair").agg(
-        off_diagonal(F.col("x"), F.col("y")).alias("_off"), diagonal(F.col("x")).alias("_diag")
-    )
-    i = F.split("pair", ":")[0]
-    j = F.split("pair", ":")[1]
-    off = stats.where(i != j).select("pair", F.col("_off").alias("value"))
-    diag = stats.where(i == j).select(i.cast("int").alias("idx"), F.col("_diag").alias("value"))
-    return off, diag
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    first = []
+    for i, j in pairs:
+        both = vals[i].isNotNull() & vals[j].isNotNull()
+        first += [
+            F.count_if(both).alias(f"n{i}_{j}"),
+            F.sum(F.when(both, vals[i])).alias(f"x{i}_{j}"),
+            F.sum(F.when(both, vals[j])).alias(f"y{i}_{j}"),
+        ]
+    r1 = df.agg(*first).first()
+    means = {}
+    for i, j in pairs:
+        n = r1[f"n{i}_{j}"]
+        means[(i, j)] = (n, (r1[f"x{i}_{j}"] or 0.0) / n if n else 0.0, (r1[f"y{i}_{j}"] or 0.0) / n if n else 0.0)
+    second = []
+    for i, j in pairs:
+        _, mx, my = means[(i, j)]
+        both = vals[i].isNotNull() & vals[j].isNotNull()
+        dx = F.when(both, vals[i] - F.lit(mx))
+        dy = F.when(both, vals[j] - F.lit(my))
+        second += [
+            F.sum(dx * dx).alias(f"a{i}_{j}"),
+            F.sum(dy * dy).alias(f"b{i}_{j}"),
+            F.sum(dx * dy).alias(f"c{i}_{j}"),
+        ]
+    r2 = df.agg(*second).first()
+    return {
+        (i, j): (means[(i, j)][0], r2[f"a{i}_{j}"] or 0.0, r2[f"b{i}_{j}"] or 0.0, r2[f"c{i}_{j}"] or 0.0)
+        for i, j in pairs
+    }
+
+
+def _matrix(df: DataFrame, cols: Sequence[str], value) -> DataFrame:
+    """All ordered pairs ``(col_a, col_b, value)`` from ``value(i, j)`` with i <= j."""
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            rows.append((a, b, value(min(i, j), max(i, j))))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, value double")
 
 
 def corr_pearson(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -59,8 +86,15 @@ def corr_pearson(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     diagonal is 1 where defined."""
     cols = list(cols) if cols is not None else numeric_columns(df)
     require_columns(df, cols)
-    off, diag = _pair_stats(df, cols, _pearson_expr, lambda x: F.when(F.var_samp(x) > 0, F.lit(1.0)))
-    return _long_to_matrix(df.sparkSession, cols, off, diag)
+    m = pair_moments(df, cols)
+
+    def value(i, j):
+        n, sxx, syy, sxy = m[(i, j)]
+        if n < 2 or sxx <= 0 or syy <= 0:
+            return None
+        return 1.0 if i == j else sxy / math.sqrt(sxx * syy)
+
+    return _matrix(df, cols, value)
 
 
 def covariance(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -68,8 +102,15 @@ def covariance(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     both are present; NULL for fewer than two rows."""
     cols = list(cols) if cols is not None else numeric_columns(df)
     require_columns(df, cols)
-    off, diag = _pair_stats(df, cols, F.covar_samp, F.var_samp)
-    return _long_to_matrix(df.sparkSession, cols, off, diag)
+    m = pair_moments(df, cols)
+
+    def value(i, j):
+        n, sxx, _, sxy = m[(i, j)]
+        if n < 2:
+            return None
+        return sxx / (n - 1) if i == j else sxy / (n - 1)
+
+    return _matrix(df, cols, value)
 
 
 def high_correlation(df: DataFrame, threshold: float, cols: Sequence[str] | None = None) -> DataFrame:
