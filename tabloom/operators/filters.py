@@ -50,7 +50,18 @@ def filter_range(df: DataFrame, col: str, lo, hi) -> tuple[DataFrame, Observatio
     obs = Observation("filter_range")
     outside = F.count_if(v.isNotNull() & ((v < F.lit(lo)) | (v > F.lit(hi))))
     observed = df.observe(obs, outside.alias("outside"))
-    return observed.where(v.between(F.lit(lo), F.lit(hi))), obs
+    # NaN sorts above every number, so a finite upper bound already excludes it and
+    # the plain range on the stored column can be pushed into the scan.
+    raw = qcol(col).between(F.lit(lo), F.lit(hi))
+    keep = raw if _finite(hi) else raw & v.isNotNull()
+    return observed.where(keep), obs
+
+
+def _finite(x) -> bool:
+    try:
+        return abs(float(x)) != float("inf") and float(x) == float(x)
+    except (TypeError, ValueError):
+        return True
 
 
 def drop_null_rows(df: DataFrame) -> DataFrame:
