@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.core import numeric_columns, present, require_columns
+from tabloom.core import cut_lineage, numeric_columns, present, require_columns
 from tabloom.operators.quantiles import average_ranks
 
 
@@ -155,13 +155,14 @@ def corr_spearman(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     cols = list(cols) if cols is not None else numeric_columns(df)
     require_columns(df, cols)
     spark = df.sparkSession
-    long_df = _pair_long(df, cols)
-    rx = average_ranks(long_df.select("pair", F.col("x").alias("value")), ["pair"]).select(
-        "pair", F.col("value").alias("x"), F.col("rank").alias("rx")
-    )
-    ry = average_ranks(long_df.select("pair", F.col("y").alias("value")), ["pair"]).select(
-        "pair", F.col("value").alias("y"), F.col("rank").alias("ry")
+    # The stacked pairs feed the ranking and both joins: written once, then scanned.
+    long_df = cut_lineage(_pair_long(df, cols), spark, "spearman_pairs")
+    sides = long_df.select("pair", F.lit("x").alias("side"), F.col("x").alias("value")).unionByName(
+        long_df.select("pair", F.lit("y").alias("side"), F.col("y").alias("value"))
     )
+    ranks = average_ranks(sides, ["pair", "side"])
+    rx = ranks.where(F.col("side") == "x").select("pair", F.col("value").alias("x"), F.col("rank").alias("rx"))
+    ry = ranks.where(F.col("side") == "y").select("pair", F.col("value").alias("y"), F.col("rank").alias("ry"))
     ranked = long_df.join(rx, ["pair", "x"]).join(ry, ["pair", "y"])
     per_pair = ranked.groupBy("pair").agg(_pearson_expr(F.col("rx"), F.col("ry")).alias("value"))
     vals = [present(df, c).cast("double") for c in cols]
