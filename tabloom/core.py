@@ -142,10 +142,6 @@ def cut_lineage(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
 # Dense positions (row numbers) without a single-task window
 
 
-def _order_key(df: DataFrame, c: Column | str) -> Column:
-    return qcol(c) if isinstance(c, str) else c
-
-
 def _sortable_number(df: DataFrame, name: str) -> Column | None:
     """A double that orders like the column, or None when there is none."""
     dtype = field_type(df, name)

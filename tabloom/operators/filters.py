@@ -128,7 +128,3 @@ def drop_high_cardinality(
     rep = high_cardinality_report(df, max_distinct, spare)
     dropped = [r["column_name"] for r in rep.where("dropped").collect()]
     return df.drop(*dropped), rep
-
-
-def keep_columns_in_order(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*[qcol(c) for c in cols])

@@ -19,10 +19,6 @@ from tabloom.operators.quantiles import quantile_table, qname
 FIVE = (0.25, 0.5, 0.75)
 
 
-def _names_table(df: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
-    return df.sparkSession.createDataFrame(rows, schema)
-
-
 def summary(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column over non-missing values: min, q1, median, q3, max and the
     number of distinct values, sorted by column name."""
