@@ -414,3 +414,59 @@ SELECT * FROM (SELECT row_number() OVER (ORDER BY change_id) AS position, * FROM
 TAIL_ROWS_SQL = """
 SELECT row_number() OVER (ORDER BY change_id) AS position, change_id, change_type, file_id, change_date
 FROM (SELECT * FROM file_changes ORDER BY change_id DESC LIMIT 10)"""
+
+_PASSENGER_TYPES = [
+    ("passenger_id", "bigint"), ("survived", "int"), ("pclass", "int"), ("name", "string"), ("sex", "string"),
+    ("age", "double"), ("sib_sp", "int"), ("parch", "int"), ("ticket", "string"), ("fare", "double"),
+    ("cabin", "string"), ("embarked", "string"), ("notes", "string"), ("boarding_time", "timestamp_ntz"),
+]
+
+
+def _value(c: str, t: str) -> str:
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)" if t == "double" else c
+
+
+def _profile_part(pos: int, c: str, t: str) -> str:
+    v = _value(c, t)
+    if t in ("bigint", "int", "double"):
+        stats = [f"min({v})", f"quantile_cont({v}, 0.25)", f"quantile_cont({v}, 0.5)", f"quantile_cont({v}, 0.75)", f"max({v})"]
+    else:
+        stats = ["NULL"] * 5
+    named = ", ".join(f"CAST({e} AS DOUBLE) AS {a}" for e, a in zip(stats, ("min", "q1", "median", "q3", "max")))
+    return (
+        f"SELECT {pos} AS ord, '{c}' AS column_name, '{t}' AS data_type, "
+        f"CAST(count(*) FILTER (WHERE {v} IS NULL) AS BIGINT) AS null_count, "
+        f"CAST(count(DISTINCT {v}) AS BIGINT) AS distinct_count, {named}, CAST(count(*) AS BIGINT) AS row_count "
+        "FROM passengers"
+    )
+
+
+DATASET_PROFILE_SQL = (
+    "SELECT column_name, data_type, null_count, distinct_count, min, q1, median, q3, max, row_count FROM ("
+    + " UNION ALL ".join(_profile_part(i, c, t) for i, (c, t) in enumerate(_PASSENGER_TYPES))
+    + ")"
+)
+
+
+def _missing_part(pos: int, c: str, t: str) -> str:
+    v = _value(c, t)
+    numeric = t in ("bigint", "int", "double")
+    text = f"strftime({v}, '%Y-%m-%d %H:%M:%S.%f')" if t == "timestamp_ntz" else f"CAST({v} AS VARCHAR)"
+    mean = f"round_even(avg({v}), 2)" if numeric else "NULL::DOUBLE"
+    median = f"round_even(quantile_cont({v}, 0.5), 2)" if numeric else "NULL::DOUBLE"
+    mode = (
+        f"(SELECT {text} FROM passengers WHERE {v} IS NOT NULL GROUP BY {v} ORDER BY count(*) DESC, {v} LIMIT 1)"
+    )
+    return (
+        f"SELECT {pos} AS ord, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {v} IS NULL) AS BIGINT) AS "
+        f"missing_count, 100.0 * count(*) FILTER (WHERE {v} IS NULL) / count(*) AS missing_pct, {mean} AS mean, "
+        f"{median} AS median, {mode} AS mode, '{t}' AS data_type FROM passengers"
+    )
+
+
+MISSING_REPORT_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY missing_count DESC, ord) AS INTEGER) AS position, column_name, "
+    "missing_count, missing_pct, mean, median, mode, data_type FROM ("
+    + " UNION ALL ".join(_missing_part(i, c, t) for i, (c, t) in enumerate(_PASSENGER_TYPES))
+    + ") WHERE missing_count > 0"
+)
