@@ -142,6 +142,22 @@ def cut_lineage(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
 # Dense positions (row numbers) without a single-task window
 
 
+def wall_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``TIMESTAMP_NTZ`` wall-clock value,
+    whatever the session time zone (casting to ``TIMESTAMP`` would shift values by
+    the zone and reorder them around daylight-saving changes)."""
+    seconds = F.date_format(c, "ss.SSSSSS").cast("decimal(8,6)")
+    instant = F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), seconds, F.lit("UTC"))
+    return F.unix_micros(instant)
+
+
+def ntz_from_micros(c: Column) -> Column:
+    """The ``TIMESTAMP_NTZ`` wall-clock value that is ``c`` microseconds after
+    1970-01-01 00:00, whatever the session time zone."""
+    seconds = (c.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def _sortable_number(df: DataFrame, name: str) -> Column | None:
     """A double that orders like the column, or None when there is none."""
     dtype = field_type(df, name)
@@ -149,7 +165,7 @@ def _sortable_number(df: DataFrame, name: str) -> Column | None:
     if is_numeric(dtype):
         return c.cast("double")
     if isinstance(dtype, T.TimestampNTZType):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
+        return wall_micros(c).cast("double")
     if isinstance(dtype, T.TimestampType):
         return F.unix_micros(c).cast("double")
     if isinstance(dtype, T.DateType):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloom.core import field_type, present, qcol, require_columns
+from tabloom.core import field_type, present, qcol, require_columns, wall_micros
 from tabloom.operators.quantiles import exact_quantiles
 
 
@@ -169,7 +169,7 @@ def line_series(df: DataFrame, x: str, y: str, buckets: int = 500) -> DataFrame:
     require_columns(df, [x, y])
     dtype = field_type(df, x)
     if isinstance(dtype, T.TimestampNTZType):
-        xn = F.unix_micros(qcol(x).cast("timestamp"))
+        xn = wall_micros(qcol(x))
     elif isinstance(dtype, T.TimestampType):
         xn = F.unix_micros(qcol(x))
     else:

@@ -62,8 +62,10 @@ def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for c in cols:
         dtype = field_type(df, c)
         fill = F.lit(found.get(c))
-        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-            fill = F.to_timestamp(fill, "yyyy-MM-dd HH:mm:ss.SSSSSS").cast(dtype)
+        if isinstance(dtype, T.TimestampNTZType):
+            fill = F.to_timestamp_ntz(fill, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        elif isinstance(dtype, T.TimestampType):
+            fill = F.to_timestamp(fill, "yyyy-MM-dd HH:mm:ss.SSSSSS")
         else:
             fill = fill.cast(dtype)
         out[c] = F.coalesce(present(df, c), fill)

@@ -8,8 +8,9 @@ pairs of rows.
 2. Queries are the distinct feature vectors that need neighbours.
 3. Space is cut into a grid of cubic cells. Each query vector is joined, by cell
    coordinates, with the candidates of its own and the adjacent cells (3^d cells).
-   A candidate outside that block is farther than one cell width, so a query whose
-   k-th distance found is at most one width has its exact answer. The others go to
+   A candidate outside that block is farther than one cell width plus the query's
+   distance to the nearest face of its own cell, so a query whose k-th distance
+   found is within that reach has its exact answer. The others go to
    the next round with cells four times as wide; once a cell spans the whole data, every
    query is answered.
 
@@ -116,8 +117,18 @@ def nearest(
         if final:
             answers.append(top)
             break
+        # Anything outside the query's block of cells is farther than one cell width
+        # plus the query's distance to the nearest face of its own cell.
+        margin = F.least(
+            *[
+                F.least(F.col(q) - F.floor(F.col(q) / cell) * cell, (F.floor(F.col(q) / cell) + 1) * cell - F.col(q))
+                for q in qv
+            ],
+            F.lit(cell),
+        ) if d else F.lit(0.0)
+        reach = F.lit(cell) + margin
         stats = top.groupBy(*by, *qv).agg(F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_kd2"))
-        done = stats.where((F.col("_n") >= k) & (F.col("_kd2") <= cell * cell)).select(*by, *qv)
+        done = stats.where((F.col("_n") >= k) & (F.col("_kd2") <= reach * reach)).select(*by, *qv)
         answers.append(top.join(done, by + qv, "left_semi"))
         remaining = cut_lineage(remaining.join(done, by + qv, "left_anti"), spark, "knn_left")
         if remaining.isEmpty():

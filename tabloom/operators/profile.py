@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloom.core import is_missing, is_numeric, numeric_columns, present, qcol, type_name
+from tabloom.core import is_missing, is_numeric, numeric_columns, present, qcol, type_name, wall_micros
 from tabloom.operators.filters import distinct_counts
 from tabloom.operators.quantiles import quantile_table, qname
 
@@ -80,7 +80,7 @@ def _as_number(df: DataFrame, c: str):
     if is_numeric(dtype) or isinstance(dtype, T.BooleanType):
         return v.cast("double")
     if isinstance(dtype, T.TimestampNTZType):
-        return F.unix_micros(v.cast("timestamp")).cast("double")
+        return wall_micros(v).cast("double")
     if isinstance(dtype, T.TimestampType):
         return F.unix_micros(v).cast("double")
     if isinstance(dtype, T.DateType):

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabloom.core import wall_micros
 from tabloom.operators.activity import normal_change_type
 from tabloom.sources.files import TIMESTAMP_TEXT, TIMESTAMP_JSON
 
@@ -48,9 +49,7 @@ def event_time(c: str) -> F.Column:
     """A ``TIMESTAMP`` for a wall-clock ``TIMESTAMP_NTZ`` column (read as UTC, so the
     session time zone plays no part): watermarks need an instant, and hour windows of
     it start on whole hours of the wall clock."""
-    col = F.col(c)
-    seconds = F.date_format(col, "ss.SSSSSS").cast("decimal(8,6)")
-    return F.make_timestamp(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col), seconds, F.lit("UTC"))
+    return F.timestamp_micros(wall_micros(F.col(c)))
 
 
 def _event_of(df: DataFrame, c: str) -> F.Column:
