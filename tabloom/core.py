@@ -173,6 +173,25 @@ def _sortable_number(df: DataFrame, name: str) -> Column | None:
     return None
 
 
+def _range_id(proj: Column, bounds: list[float], ascending: bool) -> Column:
+    """A range number that orders like ``proj``: values between two boundaries share
+    an even id, a value equal to a boundary gets the odd id of its own. A value held
+    by many rows is always a boundary, so it lands alone in its range."""
+    arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
+    below = F.size(F.filter(arr, lambda b: b < proj))
+    upto = F.size(F.filter(arr, lambda b: b <= proj))
+    rid = below * 2 + F.when(upto > below, F.lit(1)).otherwise(F.lit(0))
+    top = 2 * len(bounds) + 1
+    rid = rid if ascending else F.lit(top) - rid
+    return F.when(proj.isNull(), F.lit(top + 1)).otherwise(rid)
+
+
+def _bounds(df: DataFrame, proj: Column, ranges: int) -> list[float]:
+    probs = [i / ranges for i in range(1, ranges)]
+    got = df.select(F.percentile_approx(proj, probs, 10 * ranges + 10_000).alias("b")).first()["b"]
+    return sorted(set(float(b) for b in (got or [])))
+
+
 def with_position(
     df: DataFrame,
     order_by: Sequence[str],
@@ -186,9 +205,10 @@ def with_position(
     A plain ``row_number()`` over an unpartitioned window runs on one task. Here the
     first order column is cut into value ranges whose boundaries are fixed once, as
     literals, from approximate quantiles; rows are numbered inside each range and
-    shifted by the counts of the earlier ranges, a table of at most a few thousand
-    rows. Equal first keys share a range, so the numbering is exact. With ``by`` the
-    numbering restarts in every group."""
+    shifted by the counts of the earlier ranges, a table of a few thousand rows. A
+    value held by more rows than a range should hold gets a range of its own, which
+    is cut again by the second order column. With ``by`` the numbering restarts in
+    every group."""
     if isinstance(ascending, bool):
         ascending = [ascending] * len(order_by)
     by = list(by)
@@ -198,35 +218,46 @@ def with_position(
         keys.append(k.asc_nulls_last() if asc else k.desc_nulls_last())
 
     n = df.count()
-    buckets = max(1, min(4096, math.ceil(n / max(1, rows_per_bucket))))
-    first = order_by[0]
-    proj = _sortable_number(df, first)
-    if buckets > 1 and proj is not None:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = df.select(F.percentile_approx(proj, probs, 10 * buckets + 10_000).alias("b")).first()["b"]
-        bounds = sorted(set(float(b) for b in (bounds or [])))
-        arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
-        below = F.size(F.filter(arr, lambda b: b < proj))
-        bucket = below if ascending[0] else F.lit(len(bounds)) - below
-        bucket = F.when(proj.isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("_pos_bucket", bucket.cast("int"))
-    counts = tagged.groupBy(*[qcol(b) for b in by], "_pos_bucket").agg(F.count(F.lit(1)).alias("_pos_cnt"))
+    ranges = max(1, min(4096, math.ceil(n / max(1, rows_per_bucket))))
+    first = _sortable_number(df, order_by[0])
+    tagged = df.withColumn("_pos_bucket", F.lit(0)).withColumn("_pos_sub", F.lit(0))
+    if ranges > 1 and first is not None:
+        bounds = _bounds(df, first, ranges)
+        tagged = df.withColumn("_pos_bucket", _range_id(first, bounds, ascending[0]).cast("int")).withColumn(
+            "_pos_sub", F.lit(0)
+        )
+        second = _sortable_number(df, order_by[1]) if len(order_by) > 1 else None
+        if second is not None:
+            sizes = tagged.groupBy("_pos_bucket").agg(F.count(F.lit(1)).alias("_n"))
+            # Ranges holding a single first-key value yet too many rows (odd ids).
+            hot = [
+                r["_pos_bucket"]
+                for r in sizes.where((F.col("_n") > rows_per_bucket) & (F.col("_pos_bucket") % 2 == 1)).collect()
+            ]
+            sub = F.lit(0)
+            for h in hot:
+                part = tagged.where(F.col("_pos_bucket") == h)
+                sub_bounds = _bounds(part, second, max(2, math.ceil(part.count() / rows_per_bucket)))
+                sub = F.when(F.col("_pos_bucket") == h, _range_id(second, sub_bounds, ascending[1])).otherwise(sub)
+            tagged = tagged.withColumn("_pos_sub", sub.cast("int"))
+    part_keys = [qcol(b) for b in by] + [F.col("_pos_bucket"), F.col("_pos_sub")]
+    counts = tagged.groupBy(*part_keys).agg(F.count(F.lit(1)).alias("_pos_cnt"))
     offsets = counts.withColumn(
         "_pos_offset",
         F.coalesce(
             F.sum("_pos_cnt").over(
-                Window.partitionBy(*[qcol(b) for b in by]).orderBy("_pos_bucket").rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(*[qcol(b) for b in by])
+                .orderBy("_pos_bucket", "_pos_sub")
+                .rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ),
     ).drop("_pos_cnt")
     # The offsets table has one row per (group, range): small and bounded by the range count per group.
-    joined = tagged.join(F.broadcast(offsets) if not by else offsets, by + ["_pos_bucket"], "inner")
-    w = Window.partitionBy(*[qcol(b) for b in by], "_pos_bucket").orderBy(*keys)
+    joined = tagged.join(F.broadcast(offsets) if not by else offsets, by + ["_pos_bucket", "_pos_sub"], "inner")
+    w = Window.partitionBy(*part_keys).orderBy(*keys)
     out = joined.withColumn(name, (F.row_number().over(w) + F.col("_pos_offset")).cast("long"))
-    return out.drop("_pos_bucket", "_pos_offset").select(*[qcol(c) for c in df.columns], name)
+    return out.select(*[qcol(c) for c in df.columns], name)
 
 
 def default_session(

@@ -57,6 +57,16 @@ def test_positions_across_ranges(data):
     assert merged == pdf["id"].tolist()
 
 
+def test_positions_split_a_hot_first_key(data):
+    # 300 of 900 rows share x = 7.0; with 40 rows per range it is cut by id too.
+    out = with_position(data, ["x", "id"], rows_per_bucket=40).toPandas()
+    pdf = data.toPandas().sort_values(["x", "id"], na_position="last").reset_index(drop=True)
+    assert out.sort_values("position")["id"].tolist() == pdf["id"].tolist()
+    desc = with_position(data, ["x", "id"], ascending=False, rows_per_bucket=40).toPandas()
+    pdf = data.toPandas().sort_values(["x", "id"], ascending=False, na_position="last").reset_index(drop=True)
+    assert desc.sort_values("position")["id"].tolist() == pdf["id"].tolist()
+
+
 def test_positions_descending_by_group(data):
     out = with_position(data, ["id"], ascending=False, by=["g"], rows_per_bucket=40).toPandas()
     for g, part in out.groupby("g"):
