@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 
 def apply_function(df: DataFrame, fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a table-to-table function (``DataFrame.transform``)."""
-    out = df.transform(fn)
+    """Apply a table-to-table function, as ``DataFrame.transform`` does, rejecting a
+    function that returns anything but a DataFrame."""
+    out = fn(df)
     if not isinstance(out, DataFrame):
         raise TypeError("the function must return a DataFrame")
     return out
