@@ -102,7 +102,10 @@ def pivot(df: DataFrame, index: str | Sequence[str], header: str, value: str, fu
     grid = base.groupBy(*[qcol(i) for i in index]).pivot(header, headers).agg(agg)
     names = [str(h) for h in headers]
     if func != "sum" and names:
-        grid = grid.where(F.coalesce(*[qcol(n).isNotNull() for n in names]) | F.lit(False))
+        any_value = F.lit(False)
+        for n in names:
+            any_value = any_value | qcol(n).isNotNull()
+        grid = grid.where(any_value)
         nonnull = grid.agg(*[F.count(qcol(n)).alias(n) for n in names]).first()
         keep = [n for n in names if nonnull[n]]
         grid = grid.select(*[qcol(i) for i in index], *[qcol(n) for n in keep])

@@ -97,13 +97,17 @@ def read_tsv(spark: SparkSession, path, schema, **options) -> DataFrame:
     return read_delimited(spark, path, schema, sep="\t", **options)
 
 
-def read_json_records(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | str) -> DataFrame:
-    """JSON Lines (one object per line) or arrays of records, typed by ``schema``;
-    absent keys and ``null`` give NULL."""
+def read_json_records(
+    spark: SparkSession, path: str | Sequence[str], schema: T.StructType | str, array: bool = False
+) -> DataFrame:
+    """JSON Lines (one object per line), or with ``array`` files each holding one JSON
+    array of records (parsed whole, one task per file), typed by ``schema``; absent
+    keys and ``null`` give NULL."""
     schema = _schema(schema)
     raw = (
         spark.read.schema(_string_schema(schema))
         .option("mode", "FAILFAST")
+        .option("multiLine", array)
         .json(path)
     )
     return typed(raw, schema, na_tokens=())
@@ -130,11 +134,15 @@ def read_json_columns(spark: SparkSession, path: str | Sequence[str], schema: T.
 
 
 def read_json(spark: SparkSession, path, schema, orient: str = "records") -> DataFrame:
+    """``records``: JSON Lines; ``array``: files holding an array of records;
+    ``columns``: column-oriented documents."""
     if orient == "records":
         return read_json_records(spark, path, schema)
+    if orient == "array":
+        return read_json_records(spark, path, schema, array=True)
     if orient == "columns":
         return read_json_columns(spark, path, schema)
-    raise ValueError("orient must be 'records' or 'columns'")
+    raise ValueError("orient must be 'records', 'array' or 'columns'")
 
 
 def read_xml(spark: SparkSession, path, schema: T.StructType | str, row_tag: str = "row") -> DataFrame:

@@ -85,3 +85,26 @@ def test_format_by_extension():
 
 def test_object_name():
     assert files.object_name("projects", "CSV", 1700000000123) == "projects_1700000000123.csv"
+
+
+def test_json_array_of_records(spark):
+    d = tempfile.mkdtemp()
+    # A made-up upload: one pretty-printed array of records.
+    with open(f"{d}/a.json", "w") as fh:
+        fh.write('[\n  {"id": 1, "s": "x", "f": 1.5},\n  {"id": 2, "t": "2024-01-01T00:00:00.000001"}\n]\n')
+    got = _sorted(files.read_json(spark, d, SCHEMA, orient="array"))
+    assert got == [(1, "x", 1.5, None), (2, None, None, dt.datetime(2024, 1, 1, 0, 0, 0, 1))]
+
+
+def test_pivot_mean_drops_empty_rows_and_columns(spark):
+    from tabloom.operators.aggregates import pivot
+
+    df = spark.createDataFrame(
+        [(1, "a", 1.0), (1, "a", 3.0), (2, "a", None), (2, "b", None), (None, "a", 5.0)],
+        "i int, h string, v double",
+    )
+    out = pivot(df, "i", "h", "v", "mean")
+    assert out.columns == ["i", "a"]
+    assert [tuple(r) for r in out.collect()] == [(1, 2.0)]
+    total = pivot(df, "i", "h", "v", "sum")
+    assert sorted(tuple(r) for r in total.collect()) == [(1, 4.0, None), (2, 0.0, 0.0)]
