@@ -173,17 +173,21 @@ def _sortable_number(df: DataFrame, name: str) -> Column | None:
     return None
 
 
-def _range_id(proj: Column, bounds: list[float], ascending: bool) -> Column:
-    """A range number that orders like ``proj``: values between two boundaries share
-    an even id, a value equal to a boundary gets the odd id of its own. A value held
-    by many rows is always a boundary, so it lands alone in its range."""
-    arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
+def _range_id(proj: Column, arr: Column, ascending: bool) -> Column:
+    """A range number that orders like ``proj`` given sorted boundaries ``arr``:
+    values between two boundaries share an even id, a value equal to a boundary gets
+    the odd id of its own. A value held by many rows is always a boundary, so it
+    lands alone in its range."""
     below = F.size(F.filter(arr, lambda b: b < proj))
     upto = F.size(F.filter(arr, lambda b: b <= proj))
     rid = below * 2 + F.when(upto > below, F.lit(1)).otherwise(F.lit(0))
-    top = 2 * len(bounds) + 1
-    rid = rid if ascending else F.lit(top) - rid
-    return F.when(proj.isNull(), F.lit(top + 1)).otherwise(rid)
+    top = F.size(arr) * 2 + 1
+    rid = rid if ascending else top - rid
+    return F.when(proj.isNull(), top + 1).otherwise(rid)
+
+
+def _literal_array(values: list[float]) -> Column:
+    return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<double>")
 
 
 def _bounds(df: DataFrame, proj: Column, ranges: int) -> list[float]:
@@ -192,6 +196,9 @@ def _bounds(df: DataFrame, proj: Column, ranges: int) -> list[float]:
     return sorted(set(float(b) for b in (got or [])))
 
 
+MAX_RANGES = 4096
+
+
 def with_position(
     df: DataFrame,
     order_by: Sequence[str],
@@ -202,13 +209,15 @@ def with_position(
 ) -> DataFrame:
     """Add a dense 1-based position in the order ``order_by`` (NULLs last).
 
-    A plain ``row_number()`` over an unpartitioned window runs on one task. Here the
-    first order column is cut into value ranges whose boundaries are fixed once, as
-    literals, from approximate quantiles; rows are numbered inside each range and
-    shifted by the counts of the earlier ranges, a table of a few thousand rows. A
-    value held by more rows than a range should hold gets a range of its own, which
-    is cut again by the second order column. With ``by`` the numbering restarts in
-    every group."""
+    A plain ``row_number()`` over an unpartitioned window runs on one task. Here rows
+    are cut into ranges of about ``rows_per_bucket`` rows whose boundaries are fixed
+    as data, not sampled afresh: first by approximate quantiles of the first order
+    column (at most 4,096 ranges, given as literals), then every range that is still
+    too large by quantiles computed within it, from a table of one row per range. A
+    first-key value held by more rows than a range should hold gets a range of its
+    own, which is cut by the second order column instead. Rows are numbered inside
+    each range and shifted by the counts of the earlier ranges. With ``by`` the
+    numbering restarts in every group."""
     if isinstance(ascending, bool):
         ascending = [ascending] * len(order_by)
     by = list(by)
@@ -218,28 +227,35 @@ def with_position(
         keys.append(k.asc_nulls_last() if asc else k.desc_nulls_last())
 
     n = df.count()
-    ranges = max(1, min(4096, math.ceil(n / max(1, rows_per_bucket))))
+    ranges = max(1, math.ceil(n / max(1, rows_per_bucket)))
     first = _sortable_number(df, order_by[0])
     tagged = df.withColumn("_pos_bucket", F.lit(0)).withColumn("_pos_sub", F.lit(0))
     if ranges > 1 and first is not None:
-        bounds = _bounds(df, first, ranges)
-        tagged = df.withColumn("_pos_bucket", _range_id(first, bounds, ascending[0]).cast("int")).withColumn(
-            "_pos_sub", F.lit(0)
-        )
-        second = _sortable_number(df, order_by[1]) if len(order_by) > 1 else None
-        if second is not None:
-            sizes = tagged.groupBy("_pos_bucket").agg(F.count(F.lit(1)).alias("_n"))
-            # Ranges holding a single first-key value yet too many rows (odd ids).
-            hot = [
-                r["_pos_bucket"]
-                for r in sizes.where((F.col("_n") > rows_per_bucket) & (F.col("_pos_bucket") % 2 == 1)).collect()
-            ]
-            sub = F.lit(0)
-            for h in hot:
-                part = tagged.where(F.col("_pos_bucket") == h)
-                sub_bounds = _bounds(part, second, max(2, math.ceil(part.count() / rows_per_bucket)))
-                sub = F.when(F.col("_pos_bucket") == h, _range_id(second, sub_bounds, ascending[1])).otherwise(sub)
-            tagged = tagged.withColumn("_pos_sub", sub.cast("int"))
+        coarse = _literal_array(_bounds(df, first, min(ranges, MAX_RANGES)))
+        tagged = df.withColumn("_pos_bucket", _range_id(first, coarse, ascending[0]).cast("int"))
+        sizes = tagged.groupBy("_pos_bucket").agg(F.count(F.lit(1)).alias("_n"))
+        big = {r["_pos_bucket"]: r["_n"] for r in sizes.where(F.col("_n") > rows_per_bucket).collect()}
+        if big:
+            # Within a range of one first-key value the second key orders the rows;
+            # elsewhere the first key does. Each big range gets its own boundaries.
+            second = _sortable_number(df, order_by[1]) if len(order_by) > 1 else None
+            single = F.col("_pos_bucket") % 2 == 1
+            sub_key = F.when(single, second).otherwise(first) if second is not None else first
+            sub_asc = F.when(single, F.lit(ascending[1] if len(order_by) > 1 else True)).otherwise(F.lit(ascending[0]))
+            fine = max(2, math.ceil(max(big.values()) / rows_per_bucket))
+            probs = [i / fine for i in range(1, fine)]
+            sub_bounds = (
+                tagged.where(F.col("_pos_bucket").isin(list(big)))
+                .groupBy("_pos_bucket")
+                .agg(F.percentile_approx(sub_key, probs, 10 * fine + 10_000).alias("_sb"))
+            )
+            # One row per big range, each with at most `fine` boundaries.
+            tagged = tagged.join(F.broadcast(sub_bounds), "_pos_bucket", "left")
+            bounds = F.coalesce(F.array_sort(F.array_distinct("_sb")), F.array().cast("array<double>"))
+            sub = F.when(sub_asc, _range_id(sub_key, bounds, True)).otherwise(_range_id(sub_key, bounds, False))
+            tagged = tagged.withColumn("_pos_sub", F.when(F.col("_sb").isNull(), F.lit(0)).otherwise(sub).cast("int")).drop("_sb")
+        else:
+            tagged = tagged.withColumn("_pos_sub", F.lit(0))
     part_keys = [qcol(b) for b in by] + [F.col("_pos_bucket"), F.col("_pos_sub")]
     counts = tagged.groupBy(*part_keys).agg(F.count(F.lit(1)).alias("_pos_cnt"))
     offsets = counts.withColumn(
@@ -253,8 +269,8 @@ def with_position(
             F.lit(0),
         ),
     ).drop("_pos_cnt")
-    # The offsets table has one row per (group, range): small and bounded by the range count per group.
-    joined = tagged.join(F.broadcast(offsets) if not by else offsets, by + ["_pos_bucket", "_pos_sub"], "inner")
+    # One row per (group, range): a table the size of the range count, not the data.
+    joined = tagged.join(offsets, by + ["_pos_bucket", "_pos_sub"], "inner")
     w = Window.partitionBy(*part_keys).orderBy(*keys)
     out = joined.withColumn(name, (F.row_number().over(w) + F.col("_pos_offset")).cast("long"))
     return out.select(*[qcol(c) for c in df.columns], name)

@@ -57,6 +57,21 @@ def test_positions_across_ranges(data):
     assert merged == pdf["id"].tolist()
 
 
+def test_positions_with_two_levels_of_ranges(spark):
+    # More ranges than one level may hold: every coarse range is cut again.
+    import tabloom.core as core
+
+    df = spark.range(3000).select((F.col("id") * 7 % 3001).alias("k"), F.col("id"))
+    saved = core.MAX_RANGES
+    core.MAX_RANGES = 4
+    try:
+        out = with_position(df, ["k"], rows_per_bucket=50).toPandas()
+    finally:
+        core.MAX_RANGES = saved
+    assert out.sort_values("position")["k"].tolist() == sorted(out["k"].tolist())
+    assert sorted(out.position) == list(range(1, 3001))
+
+
 def test_positions_split_a_hot_first_key(data):
     # 300 of 900 rows share x = 7.0; with 40 rows per range it is cut by id too.
     out = with_position(data, ["x", "id"], rows_per_bucket=40).toPandas()
