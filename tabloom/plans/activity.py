@@ -66,7 +66,7 @@ def cdc_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected results as DuckDB SQL (tables as views under their names).
 
 PROJECT_ACTION_HISTORY_SQL = f"""
 SELECT a.project_action_id AS action_id, a.current_datetime AS action_time, r.input, r.module_name

@@ -189,7 +189,7 @@ def preprocess_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected results as DuckDB SQL (tables as views under their names).
 
 
 def _num(c: str) -> str:

@@ -204,7 +204,7 @@ def tail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# Expected results as DuckDB SQL (tables as views under their names) for the jobs above
 # whose result SQL can state.
 
 

@@ -97,7 +97,7 @@ def dataflow_components_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names): exports read back
+# Expected results as DuckDB SQL (tables as views under their names): exports read back
 # equal their source, with NaN read back as NULL.
 
 EXPORT_DATASET_FILES_SQL = """

@@ -96,7 +96,7 @@ def sample_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected results as DuckDB SQL (tables as views under their names).
 
 _FILE_SOURCE = "f.project_id, f.file_number, f.file_name, f.file_format, f.size_bytes, f.uploaded_at"
 

@@ -1,4 +1,4 @@
-"""Each job that has reference SQL beside it returns exactly what the SQL returns
+"""Each job that has expected-result SQL beside it returns exactly what the SQL returns
 (as a multiset of rows, floats within 1e-6), run over the bundled tables at
 scale 0.01."""
 
@@ -38,7 +38,7 @@ def test_every_job_with_sql_is_found():
 
 
 @pytest.mark.parametrize("name,pair", PAIRS, ids=[p[0] for p in PAIRS])
-def test_job_matches_reference_sql(spark, sf001, name, pair):
+def test_job_matches_expected_sql(spark, sf001, name, pair):
     job, sql = pair
     got = job(spark, sf001).toPandas()
     want = duck(sql, sf001)

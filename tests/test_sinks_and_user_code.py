@@ -17,6 +17,7 @@ from tabloom.sources.multicast import multicast
 from tabloom.sources.workbooks import read_workbooks
 
 SCHEMA = "id long, name string, size long"
+# Made-up file records, with a repeated row, spaces and a NULL size.
 ROWS = [(1, "a.csv", 10), (2, " b ", None), (2, " b ", None), (3, "Ünïcode", 0)]
 
 

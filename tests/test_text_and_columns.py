@@ -8,6 +8,7 @@ from tabloom.operators import columns
 
 
 def test_clean_symbols_example(spark):
+    # Made-up passenger names.
     df = spark.createDataFrame([("O'Hara, Mr. Zoë",), ("Émile",), (None,)], "name string")
     got = [r[0] for r in text.clean_symbols(df, "name").collect()]
     assert got == ["O Hara Mr Zo", "mile", None]
