@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabloom.core import read_table, work_dir
 from tabloom.operators import aggregates, columns, custom, filters, ordering, sampling
 from tabloom.sources import files
+from tabloom.sources.multicast import multicast
 
 PASSENGERS = (
     "passenger_id long, survived int, pclass int, name string, sex string, age double, sib_sp int, parch int, "
@@ -104,3 +105,24 @@ EXPORT_DATASET_FILES_SQL = """
 SELECT passenger_id, survived, pclass, name, sex, age, sib_sp, parch, ticket,
   CASE WHEN isnan(fare) THEN NULL ELSE fare END AS fare, cabin, embarked, notes, boarding_time FROM passengers"""
 EXPORT_OBJECT_STORE_SQL = "SELECT * FROM projects"
+
+
+FILES = (
+    "file_id long, project_id long, file_number int, file_name string, file_format string, "
+    "size_bytes long, uploaded_at timestamp_ntz"
+)
+
+
+def multicast_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file registry sent to two sinks, a CSV folder and a JSON Lines folder, from
+    one read of the input; each sink read back and tagged with its name."""
+    df = read_table(spark, data_dir, "dataset_files")
+    base = work_dir(spark, "multicast")
+    multicast(df, [lambda d: files.write_csv(d, f"{base}/csv"), lambda d: files.write_json(d, f"{base}/json")])
+    back = [
+        files.read_back(spark, f"{base}/{fmt}", fmt, FILES).select(F.lit(fmt).alias("sink"), "*") for fmt in ("csv", "json")
+    ]
+    return back[0].unionByName(back[1])
+
+
+MULTICAST_FILES_SQL = "SELECT 'csv' AS sink, * FROM dataset_files UNION ALL SELECT 'json' AS sink, * FROM dataset_files"
