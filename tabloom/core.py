@@ -158,8 +158,10 @@ def ntz_from_micros(c: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
-def _sortable_number(df: DataFrame, name: str) -> Column | None:
-    """A double that orders like the column, or None when there is none."""
+def _sortable_number(df: DataFrame, name: str, text_offset: int = 0) -> Column | None:
+    """A double that never decreases as the column grows, or None when there is none.
+    For text it is six UTF-8 bytes from ``text_offset`` (so distinct texts can share
+    a number); for other types it is exact below 2^53."""
     dtype = field_type(df, name)
     c = qcol(name)
     if is_numeric(dtype):
@@ -170,9 +172,29 @@ def _sortable_number(df: DataFrame, name: str) -> Column | None:
         return F.unix_micros(c).cast("double")
     if isinstance(dtype, T.DateType):
         return F.unix_date(c).cast("double")
+    if isinstance(dtype, T.StringType):
+        # The first six UTF-8 bytes as a number: it never decreases as the text grows
+        # in Spark's (byte-wise) order, and texts with equal prefixes share a range.
+        prefix = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), text_offset + 1, 6)), 12, "0")
+        return F.when(c.isNotNull(), F.conv(prefix, 16, 10).cast("double"))
     return None
 
 
+def _exact_number(df: DataFrame, name: str) -> bool:
+    """Whether the column's number (see ``_sortable_number``) tells its values apart:
+    always for floating, small integer, date and timestamp columns; for 64-bit and
+    decimal columns when every value lies within 2^53."""
+    dtype = field_type(df, name)
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleType, T.DateType)):
+        return True
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return True
+    if isinstance(dtype, (T.LongType, T.DecimalType)):
+        widest = df.agg(F.max(F.abs(qcol(name)))).first()[0]
+        return widest is None or (float(widest) < 2**53 and (not isinstance(dtype, T.DecimalType) or dtype.scale == 0))
+    return False
+
+
 def _range_id(proj: Column, arr: Column, ascending: bool) -> Column:
     """A range number that orders like ``proj`` given sorted boundaries ``arr``:
     values between two boundaries share an even id, a value equal to a boundary gets
@@ -236,12 +258,19 @@ def with_position(
         sizes = tagged.groupBy("_pos_bucket").agg(F.count(F.lit(1)).alias("_n"))
         big = {r["_pos_bucket"]: r["_n"] for r in sizes.where(F.col("_n") > rows_per_bucket).collect()}
         if big:
-            # Within a range of one first-key value the second key orders the rows;
-            # elsewhere the first key does. Each big range gets its own boundaries.
-            second = _sortable_number(df, order_by[1]) if len(order_by) > 1 else None
+            # An odd range holds one value of the first key's number. Where that number
+            # is the value itself, the second key orders the rows of the range; for
+            # text, the next bytes of the first key do. Other ranges are cut again by
+            # the first key. Each big range gets its own boundaries.
             single = F.col("_pos_bucket") % 2 == 1
-            sub_key = F.when(single, second).otherwise(first) if second is not None else first
-            sub_asc = F.when(single, F.lit(ascending[1] if len(order_by) > 1 else True)).otherwise(F.lit(ascending[0]))
+            if isinstance(field_type(df, order_by[0]), T.StringType):
+                inner, inner_asc = _sortable_number(df, order_by[0], text_offset=6), ascending[0]
+            elif len(order_by) > 1 and _exact_number(df, order_by[0]):
+                inner, inner_asc = _sortable_number(df, order_by[1]), ascending[1]
+            else:
+                inner, inner_asc = None, ascending[0]
+            sub_key = F.when(single, inner).otherwise(first) if inner is not None else first
+            sub_asc = F.when(single, F.lit(inner_asc)).otherwise(F.lit(ascending[0]))
             fine = max(2, math.ceil(max(big.values()) / rows_per_bucket))
             probs = [i / fine for i in range(1, fine)]
             sub_bounds = (

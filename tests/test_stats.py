@@ -72,6 +72,16 @@ def test_positions_with_two_levels_of_ranges(spark):
     assert sorted(out.position) == list(range(1, 3001))
 
 
+def test_positions_over_text_keys(spark):
+    # Made-up labels: accents, a shared prefix, an empty string and NULLs.
+    words = ["zeta", "alpha", "Émile", "émile", "alphabet", "alp", "", None, "ß", "a" * 20, "a" * 19 + "b", None]
+    rows = [(w, i) for i, w in enumerate(words * 20)]
+    df = spark.createDataFrame(rows, "w string, i long")
+    out = with_position(df, ["w", "i"], rows_per_bucket=15).toPandas().sort_values("position")
+    want = sorted(rows, key=lambda r: (r[0] is None, (r[0] or "").encode("utf-8"), r[1]))
+    assert list(zip(out.w.where(out.w.notna(), None), out.i)) == want
+
+
 def test_positions_split_a_hot_first_key(data):
     # 300 of 900 rows share x = 7.0; with 40 rows per range it is cut by id too.
     out = with_position(data, ["x", "id"], rows_per_bucket=40).toPandas()
