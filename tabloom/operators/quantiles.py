@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tabloom.core import present, qcol
 
 RANGES = 64
+MAX_RANGES = 4096
+DISTINCT_PER_RANGE = 1_000_000
 # Most distinct values per group for which one aggregation buffer may hold them all.
 DISTINCT_LIMIT = 200_000
 
@@ -96,7 +98,12 @@ def exact_quantiles(
             ),
             "n",
         ).select(*keys, "p", "q", "n")
-    return _ranged_quantiles(long_df, keys, probs, ranges)
+    return _ranged_quantiles(long_df, keys, probs, _range_count(ranges, widest))
+
+
+def _range_count(ranges: int, distinct: int | None) -> int:
+    """Enough value ranges that each holds about a million distinct values."""
+    return max(ranges, min(MAX_RANGES, -(-(distinct or 0) // DISTINCT_PER_RANGE)))
 
 
 def _ranged_quantiles(long_df: DataFrame, keys: list[str], probs: Sequence[float], ranges: int) -> DataFrame:
@@ -169,6 +176,6 @@ def average_ranks(
         w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
         cum = freq.withColumn("_end", F.sum("_cnt").over(w)).withColumn("_start", F.col("_end") - F.col("_cnt"))
         return cum.select(*keys, "value", ((F.col("_start") + 1 + F.col("_end")) / 2.0).alias("rank"))
-    tagged, per_range = _ranged(freq, long_df, keys, ranges)
+    tagged, per_range = _ranged(freq, long_df, keys, _range_count(ranges, widest))
     cum = _cumulate(tagged, per_range, keys)
     return cum.select(*keys, "value", ((F.col("_start") + 1 + F.col("_end")) / 2.0).alias("rank"))
