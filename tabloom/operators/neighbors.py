@@ -29,6 +29,8 @@ from tabloom.core import cut_lineage, present, qcol, require_columns, seeded_has
 SALTS = 64
 # Cell widths grow by this factor between search rounds.
 GROWTH = 4.0
+# First cell width, as a multiple of the width that holds about 2k candidates.
+FIRST_CELL = 2.5
 # Most feature dimensions for the grid search (3^d neighbouring cells per query).
 MAX_GRID_DIMS = 6
 
@@ -93,7 +95,7 @@ def nearest(
         spread = (q[1] - q[0]) if q[1] is not None and q[0] is not None else 0.0
         volume *= spread if spread > 0 else max((hi - lo) / 100.0, 1e-9)
     span = span or 1.0
-    cell = min(span, (2.0 * k * volume / max(n, 1)) ** (1.0 / max(d, 1))) if n else span
+    cell = min(span, FIRST_CELL * (2.0 * k * volume / max(n, 1)) ** (1.0 / max(d, 1))) if n else span
     offsets = list(itertools.product((-1, 0, 1), repeat=d))
     off_arr = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
     remaining = queries.select(*by, *qv).distinct()
