@@ -4,7 +4,7 @@ functions and scripts, and a run of several ETL components over one upload."""
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.core import read_table, work_dir
@@ -90,8 +90,10 @@ def dataflow_components_run(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         for name, out in outputs.items():
             path = f"{base}/{name}"
-            files.write_csv(out, path)
-            manifest.append((name, path, spark.read.option("header", True).csv(path).count()))
+            # The row count is observed while the output is written, in the same pass.
+            seen = Observation(name)
+            files.write_csv(out.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+            manifest.append((name, path, seen.get["rows"]))
     finally:
         df.unpersist()
     return spark.createDataFrame(manifest, "component string, output_path string, rows long")
