@@ -470,3 +470,28 @@ MISSING_REPORT_SQL = (
     + " UNION ALL ".join(_missing_part(i, c, t) for i, (c, t) in enumerate(_PASSENGER_TYPES))
     + ") WHERE missing_count > 0"
 )
+
+_STRING_COLUMNS = [c for c, t in _PASSENGER_TYPES if t == "string"]
+
+TEXT_COLUMNS_SQL = (
+    "WITH f AS (SELECT * FROM passengers ORDER BY passenger_id LIMIT 1) SELECT column_name FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, len(list_filter(regexp_split_to_array(coalesce({c}, ''), '\\s+'), lambda x: x <> '')) AS n FROM f"
+        for c in _STRING_COLUMNS
+    )
+    + ") WHERE n > 2"
+)
+
+DATA_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(min({_value(c, t)}) AS DOUBLE) AS min, quantile_cont({_value(c, t)}, 0.25) AS q1, "
+    f"quantile_cont({_value(c, t)}, 0.5) AS median, quantile_cont({_value(c, t)}, 0.75) AS q3, "
+    f"CAST(max({_value(c, t)}) AS DOUBLE) AS max, CAST(count(DISTINCT {_value(c, t)}) AS BIGINT) AS distinct_count FROM passengers"
+    for c, t in sorted(_PASSENGER_TYPES)
+    if t in ("bigint", "int", "double")
+)
+
+DTYPE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, CAST(count(*) FILTER (WHERE {_value(c, t)} IS NULL) AS BIGINT) "
+    "AS null_count FROM passengers"
+    for c, t in _PASSENGER_TYPES
+)

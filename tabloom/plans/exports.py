@@ -128,3 +128,10 @@ def multicast_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MULTICAST_FILES_SQL = "SELECT 'csv' AS sink, * FROM dataset_files UNION ALL SELECT 'json' AS sink, * FROM dataset_files"
+
+APPLY_FUNCTION_SQL = """
+SELECT *, sib_sp + parch + 1 AS family_size, sib_sp + parch + 1 = 1 AS alone FROM passengers"""
+
+CUSTOM_BATCH_SCRIPT_SQL = r"""
+SELECT passenger_id, NULLIF(trim(regexp_extract(name, ',\s*([^.]+)\.', 1)), '') AS title,
+  fare / (sib_sp + parch + 1) AS fare_per_person FROM passengers"""
