@@ -271,7 +271,7 @@ def with_position(
                 inner, inner_asc = None, ascending[0]
             sub_key = F.when(single, inner).otherwise(first) if inner is not None else first
             sub_asc = F.when(single, F.lit(inner_asc)).otherwise(F.lit(ascending[0]))
-            fine = max(2, math.ceil(max(big.values()) / rows_per_bucket))
+            fine = min(MAX_RANGES, max(2, math.ceil(max(big.values()) / rows_per_bucket)))
             probs = [i / fine for i in range(1, fine)]
             sub_bounds = (
                 tagged.where(F.col("_pos_bucket").isin(list(big)))
