@@ -209,10 +209,14 @@ def dataset_profile(df: DataFrame) -> DataFrame:
             )
         )
     base = base.select(F.inline(F.array(*rows)), F.col("_rows").alias("row_count"))
-    dc = distinct_counts(df, cols).withColumnRenamed("n_distinct", "distinct_count")
+    # Exact distinct counts, one row per column: kept as a small table, and their
+    # maximum over the numeric columns tells the quantiles which method fits.
+    counted = [(r["column_name"], r["n_distinct"]) for r in distinct_counts(df, cols).collect()]
+    dc = df.sparkSession.createDataFrame(counted, "column_name string, distinct_count bigint")
     out = base.join(dc, "column_name", "left")
     if numeric:
-        q = quantile_table(df, numeric, FIVE)
+        widest = max((n for c, n in counted if c in numeric), default=0)
+        q = quantile_table(df, numeric, FIVE, widest=widest)
         out = out.join(q.select("column_name", qname(0.25), qname(0.5), qname(0.75)), "column_name", "left")
     else:
         for p in FIVE:

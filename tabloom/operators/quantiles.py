@@ -78,15 +78,20 @@ def exact_quantiles(
     probs: Sequence[float],
     ranges: int = RANGES,
     distinct_limit: int = DISTINCT_LIMIT,
+    widest: int | None = None,
 ) -> DataFrame:
     """``(keys..., p, q, n)``: the linearly interpolated ``p`` quantile per group.
 
     ``long_df`` holds ``keys`` and a non-null double ``value``. A first, cheap pass
     estimates the distinct values per group. When every group has few of them, the
     built-in ``percentile`` (a value-count map per group) answers in one aggregate;
-    otherwise the value ranges described above keep every task bounded."""
+    otherwise the value ranges described above keep every task bounded. A caller
+    that already knows the most distinct values of any group passes ``widest``."""
     keys = list(keys)
-    widest = long_df.groupBy(*keys).agg(F.approx_count_distinct("value", 0.05).alias("_d")).agg(F.max("_d")).first()[0]
+    if widest is None:
+        widest = (
+            long_df.groupBy(*keys).agg(F.approx_count_distinct("value", 0.05).alias("_d")).agg(F.max("_d")).first()[0]
+        )
     if widest is not None and widest <= distinct_limit:
         qs = long_df.groupBy(*keys).agg(
             F.percentile("value", [float(p) for p in probs]).alias("_qs"), F.count(F.lit(1)).alias("n")
@@ -145,12 +150,12 @@ def _ranged_quantiles(long_df: DataFrame, keys: list[str], probs: Sequence[float
 
 
 def quantile_table(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = ()
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (), widest: int | None = None
 ) -> DataFrame:
     """Wide ``(by..., column_name, n, q_<p>...)`` quantiles of the non-missing values."""
     long_df = melt_numeric(df, cols, keep=by)
     keys = list(by) + ["column_name"]
-    q = exact_quantiles(long_df, keys, probs)
+    q = exact_quantiles(long_df, keys, probs, widest=widest)
     pivoted = q.groupBy(*keys, "n").pivot("p", [float(p) for p in probs]).agg(F.first("q"))
     for p in probs:
         pivoted = pivoted.withColumnRenamed(str(float(p)), qname(p))
