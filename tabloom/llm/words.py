@@ -11,21 +11,10 @@ from pyspark.sql import functions as F
 WHITE = " \t\n\x0b\x0c\r"
 
 
-def words(text: Column) -> Column:
-    """The words of a text in order; none for NULL."""
-    spaced = F.translate(text, WHITE[1:], " " * (len(WHITE) - 1))
-    return F.coalesce(F.array_remove(F.split(spaced, " "), ""), F.array().cast("array<string>"))
-
-
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def line_keys(lines: Column) -> Column:
-    """Each line without white space at its ends, lower-cased in A-Z."""
-    return F.transform(lines, lambda line: ascii_lower(F.btrim(line, F.lit(WHITE))))
-
-
 def window_hashes(runs: str, length: int) -> Column:
     """Hashes of runs of ``2 * length`` words, from the column that holds those of all runs
     of ``length`` words: each run is joined with the one that follows it. Give the result a
