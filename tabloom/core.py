@@ -13,7 +13,7 @@ helpers here keep the cross-cutting rules in one place:
 
 from __future__ import annotations
 
-import math
+import atexit
 import os
 import tempfile
 import uuid
@@ -116,7 +116,27 @@ def work_dir(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tabloom-"))
         base = spark.sparkContext.getCheckpointDir()
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    _MADE.append(path)
+    return path
+
+
+#: Working folders that this process has named so far.
+_MADE: list[str] = []
+
+
+@atexit.register
+def remove_work_dirs() -> None:
+    """Delete the working folders of this process. DataFrames that read them end with it,
+    so this runs by itself when Python exits with a live session; call it earlier to free
+    the space of a long session once its results are written."""
+    spark = SparkSession.getActiveSession()
+    if spark is None or spark.sparkContext._jsc is None:
+        return
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    while _MADE:
+        path = jvm.org.apache.hadoop.fs.Path(_MADE.pop())
+        path.getFileSystem(conf).delete(path, True)
 
 
 def local_path(uri: str) -> str:
@@ -158,151 +178,44 @@ def ntz_from_micros(c: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
-def _sortable_number(df: DataFrame, name: str, text_offset: int = 0) -> Column | None:
-    """A double that never decreases as the column grows, or None when there is none.
-    For text it is six UTF-8 bytes from ``text_offset`` (so distinct texts can share
-    a number); for other types it is exact below 2^53."""
-    dtype = field_type(df, name)
-    c = qcol(name)
-    if is_numeric(dtype):
-        return c.cast("double")
-    if isinstance(dtype, T.TimestampNTZType):
-        return wall_micros(c).cast("double")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, T.StringType):
-        # The first six UTF-8 bytes as a number: it never decreases as the text grows
-        # in Spark's (byte-wise) order, and texts with equal prefixes share a range.
-        prefix = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), text_offset + 1, 6)), 12, "0")
-        return F.when(c.isNotNull(), F.conv(prefix, 16, 10).cast("double"))
-    return None
-
-
-def _exact_number(df: DataFrame, name: str) -> bool:
-    """Whether the column's number (see ``_sortable_number``) tells its values apart:
-    always for floating, small integer, date and timestamp columns; for 64-bit and
-    decimal columns when every value lies within 2^53."""
-    dtype = field_type(df, name)
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleType, T.DateType)):
-        return True
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return True
-    if isinstance(dtype, (T.LongType, T.DecimalType)):
-        widest = df.agg(F.max(F.abs(qcol(name)))).first()[0]
-        return widest is None or (float(widest) < 2**53 and (not isinstance(dtype, T.DecimalType) or dtype.scale == 0))
-    return False
-
-
-def _range_id(proj: Column, arr: Column, ascending: bool) -> Column:
-    """A range number that orders like ``proj`` given sorted boundaries ``arr``:
-    values between two boundaries share an even id, a value equal to a boundary gets
-    the odd id of its own. A value held by many rows is always a boundary, so it
-    lands alone in its range."""
-    below = F.size(F.filter(arr, lambda b: b < proj))
-    upto = F.size(F.filter(arr, lambda b: b <= proj))
-    rid = below * 2 + F.when(upto > below, F.lit(1)).otherwise(F.lit(0))
-    top = F.size(arr) * 2 + 1
-    rid = rid if ascending else top - rid
-    return F.when(proj.isNull(), top + 1).otherwise(rid)
-
-
-def _literal_array(values: list[float]) -> Column:
-    return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<double>")
-
-
-def _bounds(df: DataFrame, proj: Column, ranges: int) -> list[float]:
-    probs = [i / ranges for i in range(1, ranges)]
-    got = df.select(F.percentile_approx(proj, probs, 10 * ranges + 10_000).alias("b")).first()["b"]
-    return sorted(set(float(b) for b in (got or [])))
-
-
-MAX_RANGES = 4096
-
-
 def with_position(
     df: DataFrame,
     order_by: Sequence[str],
     name: str = "position",
     ascending: bool | Sequence[bool] = True,
     by: Sequence[str] = (),
-    rows_per_bucket: int = 2_000_000,
 ) -> DataFrame:
     """Add a dense 1-based position in the order ``order_by`` (NULLs last).
 
-    A plain ``row_number()`` over an unpartitioned window runs on one task. Here rows
-    are cut into ranges of about ``rows_per_bucket`` rows whose boundaries are fixed
-    as data, not sampled afresh: first by approximate quantiles of the first order
-    column (at most 4,096 ranges, given as literals), then every range that is still
-    too large by quantiles computed within it, from a table of one row per range. A
-    first-key value held by more rows than a range should hold gets a range of its
-    own, which is cut by the second order column instead. Rows are numbered inside
-    each range and shifted by the counts of the earlier ranges. With ``by`` the
-    numbering restarts in every group."""
+    A plain ``row_number()`` over an unpartitioned window runs on one task. Here Spark
+    deals the rows into ranges of all order keys together, so a value that many rows share
+    is split by the next key, sorts each range and writes it once with its row numbers.
+    What remains is to add the row counts of the earlier ranges. With ``by`` the numbering
+    restarts in every group, NULL being a group of its own. Rows that agree in all keys
+    are numbered in any order, the same one for every later read."""
     if isinstance(ascending, bool):
         ascending = [ascending] * len(order_by)
-    by = list(by)
-    keys = []
+    groups = [f"_pos_by{i}" for i in range(len(by))]
+    keys = [F.col(g) for g in groups]
     for c, asc in zip(order_by, ascending):
-        k = qcol(c)
-        keys.append(k.asc_nulls_last() if asc else k.desc_nulls_last())
-
-    n = df.count()
-    ranges = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    first = _sortable_number(df, order_by[0])
-    tagged = df.withColumn("_pos_bucket", F.lit(0)).withColumn("_pos_sub", F.lit(0))
-    if ranges > 1 and first is not None:
-        coarse = _literal_array(_bounds(df, first, min(ranges, MAX_RANGES)))
-        tagged = df.withColumn("_pos_bucket", _range_id(first, coarse, ascending[0]).cast("int"))
-        sizes = tagged.groupBy("_pos_bucket").agg(F.count(F.lit(1)).alias("_n"))
-        big = {r["_pos_bucket"]: r["_n"] for r in sizes.where(F.col("_n") > rows_per_bucket).collect()}
-        if big:
-            # An odd range holds one value of the first key's number. Where that number
-            # is the value itself, the second key orders the rows of the range; for
-            # text, the next bytes of the first key do. Other ranges are cut again by
-            # the first key. Each big range gets its own boundaries.
-            single = F.col("_pos_bucket") % 2 == 1
-            if isinstance(field_type(df, order_by[0]), T.StringType):
-                inner, inner_asc = _sortable_number(df, order_by[0], text_offset=6), ascending[0]
-            elif len(order_by) > 1 and _exact_number(df, order_by[0]):
-                inner, inner_asc = _sortable_number(df, order_by[1]), ascending[1]
-            else:
-                inner, inner_asc = None, ascending[0]
-            sub_key = F.when(single, inner).otherwise(first) if inner is not None else first
-            sub_asc = F.when(single, F.lit(inner_asc)).otherwise(F.lit(ascending[0]))
-            fine = min(MAX_RANGES, max(2, math.ceil(max(big.values()) / rows_per_bucket)))
-            probs = [i / fine for i in range(1, fine)]
-            sub_bounds = (
-                tagged.where(F.col("_pos_bucket").isin(list(big)))
-                .groupBy("_pos_bucket")
-                .agg(F.percentile_approx(sub_key, probs, 10 * fine + 10_000).alias("_sb"))
-            )
-            # One row per big range, each with at most `fine` boundaries.
-            tagged = tagged.join(F.broadcast(sub_bounds), "_pos_bucket", "left")
-            bounds = F.coalesce(F.array_sort(F.array_distinct("_sb")), F.array().cast("array<double>"))
-            sub = F.when(sub_asc, _range_id(sub_key, bounds, True)).otherwise(_range_id(sub_key, bounds, False))
-            tagged = tagged.withColumn("_pos_sub", F.when(F.col("_sb").isNull(), F.lit(0)).otherwise(sub).cast("int")).drop("_sb")
-        else:
-            tagged = tagged.withColumn("_pos_sub", F.lit(0))
-    part_keys = [qcol(b) for b in by] + [F.col("_pos_bucket"), F.col("_pos_sub")]
-    counts = tagged.groupBy(*part_keys).agg(F.count(F.lit(1)).alias("_pos_cnt"))
-    offsets = counts.withColumn(
-        "_pos_offset",
-        F.coalesce(
-            F.sum("_pos_cnt").over(
-                Window.partitionBy(*[qcol(b) for b in by])
-                .orderBy("_pos_bucket", "_pos_sub")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_pos_cnt")
-    # One row per (group, range): a table the size of the range count, not the data.
-    joined = tagged.join(offsets, by + ["_pos_bucket", "_pos_sub"], "inner")
-    w = Window.partitionBy(*part_keys).orderBy(*keys)
-    out = joined.withColumn(name, (F.row_number().over(w) + F.col("_pos_offset")).cast("long"))
-    return out.select(*[qcol(c) for c in df.columns], name)
+        keys.append(qcol(c).asc_nulls_last() if asc else qcol(c).desc_nulls_last())
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.withColumns({g: qcol(b) for g, b in zip(groups, by)}).repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    written = cut_lineage(ranged.withColumn("_pos_id", F.monotonically_increasing_id()), spark, "positions")
+    # The id holds the range in its upper bits and the row within it in the lower 33.
+    written = written.withColumn("_pos_range", F.shiftright("_pos_id", 33))
+    counts = written.groupBy(*groups, "_pos_range").agg(F.count(F.lit(1)).alias("_pos_n"), F.min("_pos_id").alias("_pos_first"))
+    earlier = Window.partitionBy(*groups).orderBy("_pos_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *[F.col(g).alias(f"{g}_") for g in groups], F.col("_pos_range").alias("_pos_range_"),
+        (F.coalesce(F.sum("_pos_n").over(earlier), F.lit(0)) - F.col("_pos_first") + 1).alias("_pos_shift"),
+    )
+    same = F.col("_pos_range") == F.col("_pos_range_")
+    for g in groups:
+        same &= F.col(g).eqNullSafe(F.col(f"{g}_"))
+    out = written.join(offsets, same)
+    return out.select(*[qcol(c) for c in df.columns], (F.col("_pos_id") + F.col("_pos_shift")).cast("long").alias(name))
 
 
 def default_session(

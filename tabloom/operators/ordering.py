@@ -15,8 +15,10 @@ def _keys(order_by: Sequence[str], ascending: bool | Sequence[bool], flip: bool
         ascending = [ascending] * len(order_by)
     out = []
     for c, asc in zip(order_by, ascending):
-        asc = asc != flip
-        out.append(qcol(c).asc_nulls_last() if asc else qcol(c).desc_nulls_last())
+        if flip:
+            out.append(qcol(c).desc_nulls_first() if asc else qcol(c).asc_nulls_first())
+        else:
+            out.append(qcol(c).asc_nulls_last() if asc else qcol(c).desc_nulls_last())
     return out
 
 
