@@ -49,27 +49,14 @@ def test_average_ranks_both_paths(data, limit):
         assert r["rank"] == ranks[r.value]
 
 
-def test_positions_across_ranges(data):
-    out = with_position(data, ["x", "id"], rows_per_bucket=50).toPandas()
-    pdf = data.toPandas().sort_values(["x", "id"], na_position="last").reset_index(drop=True)
-    assert sorted(out.position) == list(range(1, len(pdf) + 1))
-    merged = out.sort_values("position")["id"].tolist()
-    assert merged == pdf["id"].tolist()
-
-
-def test_positions_with_two_levels_of_ranges(spark):
-    # More ranges than one level may hold: every coarse range is cut again.
-    import tabloom.core as core
-
-    df = spark.range(3000).select((F.col("id") * 7 % 3001).alias("k"), F.col("id"))
-    saved = core.MAX_RANGES
-    core.MAX_RANGES = 4
-    try:
-        out = with_position(df, ["k"], rows_per_bucket=50).toPandas()
-    finally:
-        core.MAX_RANGES = saved
-    assert out.sort_values("position")["k"].tolist() == sorted(out["k"].tolist())
-    assert sorted(out.position) == list(range(1, 3001))
+@pytest.mark.parametrize("ascending", [True, False])
+def test_positions_with_hot_and_missing_keys(spark, ascending):
+    # A third of the rows share one value and a third have none; ranges must cut both.
+    df = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")).alias("x"), "id")
+    out = with_position(df.repartition(6), ["x", "id"], ascending=ascending).toPandas().sort_values("position")
+    pdf = df.toPandas().sort_values(["x", "id"], ascending=ascending, na_position="last")
+    assert out["id"].tolist() == pdf["id"].tolist()
+    assert out.position.tolist() == list(range(1, 3001))
 
 
 def test_positions_over_text_keys(spark):
@@ -77,26 +64,24 @@ def test_positions_over_text_keys(spark):
     words = ["zeta", "alpha", "Émile", "émile", "alphabet", "alp", "", None, "ß", "a" * 20, "a" * 19 + "b", None]
     rows = [(w, i) for i, w in enumerate(words * 20)]
     df = spark.createDataFrame(rows, "w string, i long")
-    out = with_position(df, ["w", "i"], rows_per_bucket=15).toPandas().sort_values("position")
+    out = with_position(df, ["w", "i"]).toPandas().sort_values("position")
     want = sorted(rows, key=lambda r: (r[0] is None, (r[0] or "").encode("utf-8"), r[1]))
     assert list(zip(out.w.where(out.w.notna(), None), out.i)) == want
 
 
-def test_positions_split_a_hot_first_key(data):
-    # 300 of 900 rows share x = 7.0; with 40 rows per range it is cut by id too.
-    out = with_position(data, ["x", "id"], rows_per_bucket=40).toPandas()
-    pdf = data.toPandas().sort_values(["x", "id"], na_position="last").reset_index(drop=True)
-    assert out.sort_values("position")["id"].tolist() == pdf["id"].tolist()
-    desc = with_position(data, ["x", "id"], ascending=False, rows_per_bucket=40).toPandas()
-    pdf = data.toPandas().sort_values(["x", "id"], ascending=False, na_position="last").reset_index(drop=True)
-    assert desc.sort_values("position")["id"].tolist() == pdf["id"].tolist()
+def test_positions_restart_in_each_group_and_keep_missing_ones(spark):
+    df = spark.range(600).select(F.when(F.col("id") % 4 > 0, F.col("id") % 4).alias("g"), "id")
+    out = with_position(df, ["id"], ascending=False, by=["g"]).toPandas()
+    assert len(out) == 600
+    for _, part in out.groupby("g", dropna=False):
+        assert part.sort_values("id", ascending=False).position.tolist() == list(range(1, 151))
+
 
+def test_last_rows_keep_missing_keys(spark):
+    from tabloom.operators.ordering import tail
 
-def test_positions_descending_by_group(data):
-    out = with_position(data, ["id"], ascending=False, by=["g"], rows_per_bucket=40).toPandas()
-    for g, part in out.groupby("g"):
-        ordered = part.sort_values("id", ascending=False)
-        assert ordered.position.tolist() == list(range(1, len(part) + 1))
+    df = spark.createDataFrame([(1,), (2,), (3,), (None,)], "x long")
+    assert [r.x for r in tail(df, 2, ["x"]).orderBy("position").collect()] == [3, None]
 
 
 def test_inversions_brute_force():
