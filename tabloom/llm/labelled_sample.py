@@ -31,4 +31,6 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[pd.DataFrame], dict[str, n
         yield pd.DataFrame({"name": list(model), "numbers": [np.asarray(v, np.float64).tobytes() for v in model.values()]})
 
     rows = sample.repartition(1).mapInPandas(run, "name string, numbers binary").collect()
+    if not rows:  # Spark runs no task on a table that it knows to be empty
+        return fit(pd.DataFrame({"text": [], "label": []}))
     return {r["name"]: np.frombuffer(r["numbers"], np.float64) for r in rows}

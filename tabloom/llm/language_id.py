@@ -80,7 +80,7 @@ class CrossParser:
             tables.append(table.ravel())
             self.roots.append(size)
             size += table.size
-        self.moves = np.concatenate(tables).astype(np.int32)
+        self.moves = np.concatenate([np.zeros(0, np.int64), *tables]).astype(np.int32)
         self.bits = np.log2([max(2, len(t)) for t in texts])
 
     def _classes(self, codes: np.ndarray) -> np.ndarray:
