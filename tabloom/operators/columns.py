@@ -95,7 +95,9 @@ def strict_cast(df: DataFrame, col: str, spark_type: str) -> Column:
         if isinstance(target, FLOAT_TYPES):
             value = parsed.cast(spark_type)
         else:
-            value = parsed.cast(spark_type) if not isinstance(target, T.DecimalType) else F.trim(c).cast(spark_type)
+            # Whole numbers are read as such: above 2^53 a double would change them.
+            whole = c.rlike(r"^\s*[+-]?\d+\s*$") | F.lit(isinstance(target, T.DecimalType))
+            value = F.when(whole, F.trim(c).cast(spark_type)).otherwise(parsed.cast(spark_type))
         return F.when(bad, F.raise_error(F.concat(F.lit(f"cannot cast {col} value to {spark_type}: "), c))).otherwise(
             value
         )

@@ -47,6 +47,9 @@ def pair_moments(df: DataFrame, cols: Sequence[str]) -> dict[tuple[int, int], tu
             F.count_if(both).alias(f"n{i}_{j}"),
             F.sum(F.when(both, vals[i])).alias(f"x{i}_{j}"),
             F.sum(F.when(both, vals[j])).alias(f"y{i}_{j}"),
+            # Rounding can give a constant column a sum of squares above 0.
+            (F.min(F.when(both, vals[i])) < F.max(F.when(both, vals[i]))).alias(f"v{i}_{j}"),
+            (F.min(F.when(both, vals[j])) < F.max(F.when(both, vals[j]))).alias(f"w{i}_{j}"),
         ]
     r1 = df.agg(*first).first()
     means = {}
@@ -65,10 +68,12 @@ def pair_moments(df: DataFrame, cols: Sequence[str]) -> dict[tuple[int, int], tu
             F.sum(dx * dy).alias(f"c{i}_{j}"),
         ]
     r2 = df.agg(*second).first()
-    return {
-        (i, j): (means[(i, j)][0], r2[f"a{i}_{j}"] or 0.0, r2[f"b{i}_{j}"] or 0.0, r2[f"c{i}_{j}"] or 0.0)
-        for i, j in pairs
-    }
+    out = {}
+    for i, j in pairs:
+        varies, other_varies = r1[f"v{i}_{j}"], r1[f"w{i}_{j}"]
+        sxx, syy, sxy = (r2[f"{k}{i}_{j}"] or 0.0 for k in "abc")
+        out[(i, j)] = (means[(i, j)][0], sxx * bool(varies), syy * bool(other_varies), sxy * bool(varies and other_varies))
+    return out
 
 
 def _matrix(df: DataFrame, cols: Sequence[str], value) -> DataFrame:

@@ -60,9 +60,9 @@ def cdc_split(spark: SparkSession, data_dir: str) -> DataFrame:
     their own folder), written in one pass and read back with the route."""
     changes = _t(spark, data_dir, "file_changes")
     path = work_dir(spark, "cdc_split")
-    changes.withColumn("route", F.col("change_type")).write.partitionBy("route").parquet(path)
+    changes.withColumn("route", F.concat(F.lit("_"), F.col("change_type"))).write.partitionBy("route").parquet(path)
     back = spark.read.schema(CHANGE_SCHEMA + ", route string").parquet(path)
-    return back.select("route", "change_id", "change_type", "file_id", "change_date")
+    return back.select(F.substr("route", F.lit(2)).alias("route"), "change_id", "change_type", "file_id", "change_date")
 
 
 # ---------------------------------------------------------------------------

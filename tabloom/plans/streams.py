@@ -4,6 +4,7 @@ in file order and keeping its progress in a checkpoint folder."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabloom.core import read_table, work_dir
 from tabloom.streaming import jobs
@@ -57,4 +58,4 @@ def cdc_split(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "cdc_split")
     jobs.cdc_split_stream(table_stream(spark, data_dir, "file_changes", CHANGES), f"{base}/out", f"{base}/checkpoint")
     back = spark.read.schema(CHANGES + ", route string").parquet(f"{base}/out")
-    return back.select("route", "change_id", "change_type", "file_id", "change_date")
+    return back.select(F.substr("route", F.lit(2)).alias("route"), "change_id", "change_type", "file_id", "change_date")

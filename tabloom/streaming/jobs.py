@@ -94,9 +94,10 @@ def stream_to_files(
 
 
 def cdc_split_stream(changes: DataFrame, target: str, checkpoint: str, type_col: str = "change_type") -> StreamingQuery:
-    """Route change rows to one folder per change type as stored (``route=<type>``;
-    NULL types share one folder), appending each micro-batch exactly once."""
-    routed = changes.withColumn("route", F.col(type_col))
+    """Route change rows to one folder per change type as stored (``route=_<type>``, so
+    that an empty type isn't taken for NULL, which has its own folder), appending each
+    micro-batch exactly once."""
+    routed = changes.withColumn("route", F.concat(F.lit("_"), F.col(type_col)))
     query = (
         routed.writeStream.format("parquet")
         .partitionBy("route")

@@ -58,3 +58,42 @@ def test_rename_and_drop(spark):
     with pytest.raises(ValueError):
         columns.rename_column(df, "a", "b c")
     assert columns.drop_columns(df, ["a", "zzz"]).columns == ["b c"]
+
+
+def test_whole_number_text_keeps_its_value(spark):
+    from tabloom.operators.columns import strict_cast
+
+    # 2^53 + 1 is the first whole number that a double can't hold.
+    df = spark.createDataFrame([("9007199254740993",), (" -7 ",), ("3.9",), (None,)], "x string")
+    assert [r[0] for r in df.select(strict_cast(df, "x", "bigint")).collect()] == [9007199254740993, -7, 3, None]
+
+
+def test_constant_columns_have_no_correlation(spark):
+    from tabloom.operators.correlation import corr_pearson
+
+    df = spark.range(1000).selectExpr("0.1d as a", "cast(id as double) as b")
+    got = {(r.col_a, r.col_b): r.value for r in corr_pearson(df).collect()}
+    assert got == {("a", "a"): None, ("a", "b"): None, ("b", "a"): None, ("b", "b"): 1.0}
+
+
+def test_ages_outside_the_range_are_reported(spark, sf001, monkeypatch, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tabloom.core import read_table
+    from tabloom.plans import cleaning
+
+    monkeypatch.setattr(cleaning, "work_dir", lambda spark, label: str(tmp_path / label))
+    kept = cleaning.filter_range(spark, sf001)
+    ages = read_table(spark, sf001, "passengers").where("age is not null and not isnan(age)")
+    outside = spark.read.parquet(str(tmp_path / "filter_range/outside")).first()[0]
+    assert outside == ages.where((F.col("age") < 0) | (F.col("age") > 100)).count() > 0
+    assert kept.count() == ages.count() - outside
+
+
+def test_an_empty_change_type_has_its_own_route(spark, tmp_path):
+    from tabloom.plans import activity
+
+    # Made-up change rows with an empty and a missing type.
+    rows = spark.sql("select id as change_id, if(id = 0, '', null) as change_type, id as file_id, timestamp_ntz'2024-01-01 00:00:00' as change_date from range(2)")
+    rows.write.parquet(str(tmp_path / "file_changes.parquet"))
+    assert {(r.change_id, r.route) for r in activity.cdc_split(spark, str(tmp_path)).collect()} == {(0, ""), (1, None)}
