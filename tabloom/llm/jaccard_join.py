@@ -6,10 +6,10 @@ percentage of the union. Every link is found; none is guessed from signatures.
 1. *Order.* N-grams are ordered by how many documents hold them, rarest first, as told
    by a table of counts of fixed size (n-grams that share a counter only make the order
    less sharp, never the result wrong).
-2. *Candidates.* Two documents that link share one of the ``n - t + 1`` rarest n-grams of
-   either, where ``n`` is the size of its set and ``t`` the required overlap. Documents that hold
-   the same rare n-gram and have compatible sizes are chained, and the chains' connected
-   components hold every link.
+2. *Candidates.* Two documents that link share ``k`` of the ``n - t + k`` rarest n-grams of
+   either, where ``n`` is the size of its set and ``t`` the required overlap. Pairs are
+   counted for n-grams with few holders, and need ``k`` of them; the many holders of another
+   rare n-gram are only chained by size. The connected components hold every link.
 3. *Search.* Within a component, each document is a T-occurrence query against an
    inverted index: its short lists are merged by counting, its long ones are only probed
    for the documents still in the race, and documents reaching the required overlap link.
@@ -30,9 +30,12 @@ from tabloom.core import cut_lineage
 from tabloom.llm import textcodes as tc
 from tabloom.llm.components import connected_components
 
-#: Counters of the table that orders n-grams: 4 MB wherever it goes.
-COUNTERS = 1 << 20
+#: Counters of the table that orders n-grams: 8 MB wherever it goes.
+COUNTERS = 1 << 21
 _BLOCK = 1 << 14
+#: N-grams with so many holders at most give pairs, others a chain.
+FEW = 32
+FILTER_KEYS = 1 << 19
 
 
 def ngram_sets(texts, n: int) -> Iterator[np.ndarray]:
@@ -61,7 +64,7 @@ def ngram_sets(texts, n: int) -> Iterator[np.ndarray]:
 
 
 def _counter(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(44)).astype(np.int64)
+    return (grams >> np.uint64(43)).astype(np.int64)
 
 
 def ngram_counters(docs: DataFrame, n: int) -> np.ndarray:
@@ -75,21 +78,26 @@ def ngram_counters(docs: DataFrame, n: int) -> np.ndarray:
             for a, b in tc.slices(texts):
                 total += np.bincount(_counter(np.concatenate(list(ngram_sets(texts[a:b], n)))), minlength=COUNTERS)
         used = [i for i in range(0, COUNTERS, _BLOCK) if total[i : i + _BLOCK].any()]
-        yield pd.DataFrame({"block": used, "counts": [total[i : i + _BLOCK].tobytes() for i in used]})
+        yield pd.DataFrame({"block": used, "counts": [total[i : i + _BLOCK].astype(np.int32).tobytes() for i in used]})
 
     def add(batches):
         total: dict[int, np.ndarray] = {}
         for pdf in batches:
             for i, c in zip(pdf["block"], pdf["counts"]):
-                total[i] = total.get(i, 0) + np.frombuffer(c, np.int64)
-        yield pd.DataFrame({"block": list(total), "counts": [c.tobytes() for c in total.values()]})
+                total[i] = total.get(i, 0) + np.frombuffer(c, np.int32).astype(np.int64)
+        yield pd.DataFrame({"block": list(total), "counts": [np.minimum(c, 2**31 - 1).astype(np.int32).tobytes() for c in total.values()]})
 
     schema = "block int, counts binary"
     parts = docs.select("text").mapInPandas(count, schema).repartition(COUNTERS // _BLOCK, "block").mapInPandas(add, schema)
-    out = np.zeros(COUNTERS, np.int64)
+    out = np.zeros(COUNTERS, np.int32)
     for r in parts.collect():  # at most COUNTERS numbers, however large the table
-        out[r["block"] : r["block"] + _BLOCK] = np.frombuffer(r["counts"], np.int64)
-    return np.minimum(out, 2**31 - 1).astype(np.int32)
+        out[r["block"] : r["block"] + _BLOCK] = np.frombuffer(r["counts"], np.int32)
+    return out
+
+
+def _shared(n):
+    """How many of their rarest n-grams two sets share if they link and the smaller has ``n``."""
+    return 1 + n // 50
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -106,7 +114,7 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 m = len(grams)
                 size.append(m)
                 key.append(int(tc.mix(np.bitwise_xor.reduce(tc.mix(grams), keepdims=True) + np.uint64(m)).view(np.int64)[0]) if m else None)
-                few = m - -(-m * percent // 100) + 1 if m else 0
+                few = min(m, m - -(-m * percent // 100) + _shared(m)) if m else 0
                 by = np.argsort(order[_counter(grams)], kind="stable")[:few]
                 rare.append(grams[by].view(np.int64))
             pdf["n_shingles"], pdf["set_key"], pdf["rare"] = size, pd.array(key, "Int64"), rare
@@ -116,38 +124,56 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return rows.mapInPandas(sign, "doc_id long, text_key long, n_shingles long, set_key long, rare array<long>")
 
 
-def _chains(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) between sets that hold the same rare n-gram and follow each other in
-    size, close enough to link. Rows are dealt by range, so the holders of one n-gram may
-    span several tasks; the rows at the tasks' ends are chained afterwards."""
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) between sets whose connected components hold every link. Rows are dealt
+    by range, so the holders of one n-gram may span several tasks; then they are chained, and
+    so are the rows at the tasks' ends."""
     rows = sets.select(F.explode("rare").alias("gram"), F.col("n_shingles").alias("n"), "set_key")
     parts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
     rows = rows.repartitionByRange(int(parts), "gram", "n", "set_key").sortWithinPartitions("gram", "n", "set_key")
 
-    def link(gram, n, key):
-        ok = (gram[1:] == gram[:-1]) & (n[:-1] * 100 >= n[1:] * percent) & (key[1:] != key[:-1])
-        return np.flatnonzero(ok)
+    def edges(gram, n, key, chained):
+        """Pairs of holders of each n-gram; only of neighbours where ``chained``."""
+        for lag in range(1, min(FEW, len(gram))):
+            at = np.flatnonzero((gram[lag:] == gram[:-lag]) & (n[:-lag] * 100 >= n[lag:] * percent))
+            at = at[~chained[at]] if lag > 1 else at
+            if not len(at):
+                break
+            need = np.where(chained[at], 1, _shared(n[at]))
+            low, high = np.minimum(key[at], key[at + lag]), np.maximum(key[at], key[at + lag])
+            yield pd.DataFrame({"a": low, "b": high, "need": need, "gram": None, "n": None})
 
-    def chain(batches):
-        first = last = None
+    def pair(batches):
+        first, held, many = None, None, True  # a task's first n-gram may have holders elsewhere
         for pdf in batches:
             if not len(pdf):
                 continue
             first = pdf.iloc[:1] if first is None else first
-            pdf = pdf if last is None else pd.concat([last, pdf])
-            last = pdf.iloc[-1:]
+            pdf = pdf if held is None else pd.concat([held, pdf])
             gram, n, key = (pdf[c].to_numpy() for c in ("gram", "n", "set_key"))
-            at = link(gram, n, key)
-            yield pd.DataFrame({"a": key[at], "b": key[at + 1], "gram": None, "n": None})
+            run = np.append(0, np.flatnonzero(gram[1:] != gram[:-1]) + 1)
+            size = np.diff(np.append(run, len(gram)))
+            chained = size > FEW
+            chained[0] |= many
+            chained = np.repeat(chained, size)
+            # The last n-gram waits for more holders, but never with more than FEW of them.
+            wait = run[-1]
+            many = bool(chained[-1])
+            end = len(gram) if many else wait
+            yield from edges(gram[:end], n[:end], key[:end], chained[:end])
+            held = pdf.iloc[-1:] if many else pdf.iloc[wait:]
         if first is not None:
-            ends = pd.concat([first, last])
-            yield pd.DataFrame({"a": ends["set_key"], "b": None, "gram": ends["gram"], "n": ends["n"]})
+            gram, n, key = (held[c].to_numpy() for c in ("gram", "n", "set_key"))
+            yield from edges(gram, n, key, np.ones(len(gram), bool))
+            ends = pd.concat([first, held.iloc[-1:]])
+            yield pd.DataFrame({"a": ends["set_key"], "b": None, "need": None, "gram": ends["gram"], "n": ends["n"]})
 
-    made = cut_lineage(rows.mapInPandas(chain, "a long, b long, gram long, n long"), sets.sparkSession, "chains")
+    made = cut_lineage(rows.mapInPandas(pair, "a long, b long, need long, gram long, n long"), sets.sparkSession, "pairs")
+    near = made.where("b is not null and a <> b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.min("need").alias("need"))
     # Two rows for each task: its first and its last.
     w = Window.partitionBy("gram").orderBy("n", "a")
     ends = made.where("b is null").select("a", F.lead("a").over(w).alias("b"), "n", F.lead("n").over(w).alias("m"))
-    return made.where("b is not null").select("a", "b").union(ends.where(f"n * 100 >= m * {percent}").select("a", "b")).distinct()
+    return near.where("shared >= need").select("a", "b").union(ends.where(f"n * 100 >= m * {percent}").select("a", "b"))
 
 
 def occurrence_links(sets: list[np.ndarray], percent: int, probes: int = 0) -> Iterator[tuple[int, np.ndarray]]:
@@ -245,7 +271,7 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80, group_ngrams:
     spark = docs.sparkSession
     signed = cut_lineage(_signatures(docs, n, percent), spark, "signatures")
     sets = signed.where("set_key is not null")
-    near = connected_components(_chains(sets.select("set_key", "n_shingles", "rare").distinct(), percent))
+    near = connected_components(_candidates(sets.select("set_key", "n_shingles", "rare").distinct(), percent))
 
     # One document stands for each set; blocks cut a component by size of set.
     one = sets.groupBy("set_key", "n_shingles").agg(F.min(F.struct("text_key", "doc_id")).alias("one"), F.count(F.lit(1)).alias("copies"))
@@ -259,8 +285,13 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80, group_ngrams:
     sides = pairs.select("component", "i", "j", F.explode(F.expr("if(i = j, array(struct(i as block, 0 as side)), array(struct(i as block, 0 as side), struct(j as block, 1 as side)))")).alias("s"))
     sides = sides.select("component", "i", "j", "s.*", (F.col("i") != F.col("j")).alias("only_across"))
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
-    held = texts.join(one, (F.col("key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("doc_id")))
-    held = held.join(sides, ["component", "block"]).select("component", "i", "j", "side", "only_across", "set_key", "n_shingles", "copies", "text")
+    # Most texts have no candidate. Most of these stay behind by the last bits of their hash,
+    # of which there are FILTER_KEYS at most, before the rest is shuffled.
+    some = one.select((F.col("text_key") % FILTER_KEYS).alias("bits")).distinct()
+    texts = texts.join(F.broadcast(some), F.col("key") % FILTER_KEYS == F.col("bits"), "left_semi")
+    asked = one.join(sides, ["component", "block"])
+    held = texts.join(asked, (F.col("key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("doc_id")))
+    held = held.select("component", "i", "j", "side", "only_across", "set_key", "n_shingles", "copies", "text")
     found = held.groupBy("component", "i", "j").applyInPandas(_search(n, percent), "a long, b long, links long")
     found = cut_lineage(found, spark, "links")
 
