@@ -62,14 +62,13 @@ def conditional_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passengers aged 0 to 100. How many have an age outside the range is counted in the
-    same pass and written beside the result, as a table of one row."""
+    """Passengers aged 0 to 100. How many have an age outside the range is written to the
+    working folder, as a table of one row."""
     df = _t(spark, data_dir, "passengers").select("passenger_id", "age")
-    kept, seen = filters.filter_range(df, "age", 0, 100)
-    path = work_dir(spark, "filter_range")
-    kept.write.parquet(f"{path}/kept")
-    spark.createDataFrame([(seen.get["outside"],)], "outside long").write.parquet(f"{path}/outside")
-    return spark.read.parquet(f"{path}/kept")
+    outside = F.count_if(~F.isnan("age") & ~F.col("age").between(0, 100)).alias("outside")
+    df.agg(outside).write.parquet(f"{work_dir(spark, 'filter_range')}/outside")
+    kept, _ = filters.filter_range(df, "age", 0, 100)
+    return kept
 
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
