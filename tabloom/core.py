@@ -139,6 +139,12 @@ def remove_work_dirs() -> None:
         path.getFileSystem(conf).delete(path, True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whichever file system ``path`` names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so the Python side can open a local folder."""
     if uri.startswith("file://"):

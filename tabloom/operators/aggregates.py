@@ -63,12 +63,13 @@ def row_count(df: DataFrame) -> DataFrame:
     )
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Count and share of each non-null value. The total is a single number fitted
-    first, so the per-value table needs no second shuffle."""
+def value_counts(df: DataFrame, col: str, of_all_rows: bool = False) -> DataFrame:
+    """Count and share of each non-null value; the share is over the rows that have a value,
+    or ``of_all_rows``. The total is a single number fitted first, so the per-value table
+    needs no second shuffle."""
     require_columns(df, [col])
     v = present(df, col)
-    total = df.agg(F.count(v)).first()[0]
+    total = df.agg(F.count(F.lit(1) if of_all_rows else v)).first()[0]
     counts = df.where(v.isNotNull()).groupBy(v.alias(col)).agg(F.count(F.lit(1)).alias("count"))
     return counts.withColumn("share", F.try_divide(F.col("count").cast("double"), F.lit(total).cast("double")))
 
@@ -173,16 +174,15 @@ def approx_distinct_values(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     column keeps one sketch, merged map-side, rather than one wide buffer holding
     every column's sketch."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), qcol(c).cast("string").alias("v")) for c in df.columns])
-    rows = df.agg(F.count(F.lit(1))).first()[0]
     sketches = df.select(F.inline(pairs)).groupBy("column_name").agg(
-        F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct")
+        F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct"), F.count(F.lit(1)).alias("rows")
     )
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "column_name string, _ord int")
     return (
         names.join(sketches, "column_name", "left")
-        .select("column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"), "_ord")
+        .select("column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"), F.coalesce("rows", F.lit(0)).alias("exact_rows"), "_ord")
         .orderBy("_ord")
-        .select("column_name", "approx_distinct", F.lit(rows).cast("long").alias("exact_rows"))
+        .select("column_name", "approx_distinct", "exact_rows")
     )
 
 

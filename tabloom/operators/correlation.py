@@ -250,7 +250,8 @@ def _cross_sign_sum(grid: np.ndarray) -> int:
     below_left = prefix[:k, :k]
     rows_before = prefix[:k, k][:, None]
     below_right = rows_before - prefix[:k, 1 : k + 1]
-    return int((grid * below_left).sum() - (grid * below_right).sum())
+    # Python integers: the number of pairs may exceed 64 bits.
+    return int((grid.astype(object) * (below_left - below_right)).sum())
 
 
 def corr_kendall(
@@ -321,7 +322,7 @@ def corr_kendall(
         out = rows.select("pair", grp.alias("grp"), "x", "y").groupBy("pair", "grp").applyInPandas(
             _kendall_group, "pair string, grp string, s long"
         )
-        return {r["pair"]: r["s"] for r in out.groupBy("pair").agg(F.sum("s").alias("s")).collect()}
+        return {r["pair"]: int(r["s"]) for r in out.groupBy("pair").agg(F.sum(F.col("s").cast("decimal(38,0)")).alias("s")).collect()}
 
     # Ranges and cells where both columns vary; a single-valued one adds zero.
     sx = sums(["rx"], busy(["rx"], "x_lo", "x_hi"))
@@ -342,20 +343,18 @@ def corr_kendall(
 def _kendall_matrix(df: DataFrame, cols: Sequence[str], long_df: DataFrame, totals: dict) -> DataFrame:
     """tau-b per pair from the sums ``C - D`` and the tie counts."""
     spark = df.sparkSession
-    ties_x = long_df.groupBy("pair", "x").count().groupBy("pair").agg(
-        F.sum(F.col("count") * (F.col("count") - 1) / 2).alias("t1"), F.sum("count").alias("n")
-    )
-    ties_y = long_df.groupBy("pair", "y").count().groupBy("pair").agg(
-        F.sum(F.col("count") * (F.col("count") - 1) / 2).alias("t2")
-    )
+    rows = F.col("count").cast("decimal(19,0)")
+    twice_tied = F.sum((rows * (rows - 1)).cast("decimal(38,0)"))
+    ties_x = long_df.groupBy("pair", "x").count().groupBy("pair").agg(twice_tied.alias("t1"), F.sum("count").alias("n"))
+    ties_y = long_df.groupBy("pair", "y").count().groupBy("pair").agg(twice_tied.alias("t2"))
     out = []
     for r in ties_x.join(ties_y, "pair").collect():
         pair = r["pair"]
         s = totals.get(pair, 0)
         n = int(r["n"])
-        n0 = n * (n - 1) / 2
-        den = (n0 - r["t1"]) * (n0 - r["t2"])
-        out.append((pair, float(s) / float(np.sqrt(den)) if n >= 2 and den > 0 else None))
+        n0 = n * (n - 1) // 2
+        den = (n0 - int(r["t1"]) // 2) * (n0 - int(r["t2"]) // 2)
+        out.append((pair, s / math.sqrt(den) if n >= 2 and den > 0 else None))
     per_pair = spark.createDataFrame(out, "pair string, value double")
     vals = [present(df, c).cast("double") for c in cols]
     var_row = df.agg(*[F.var_samp(v).alias(f"v{i}") for i, v in enumerate(vals)]).first()

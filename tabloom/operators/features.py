@@ -12,17 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloom.core import field_type, is_missing, numeric_columns, present, qcol, require_columns
+from tabloom.core import field_type, is_missing, numeric_columns, present, qcol, require_columns, with_position
 from tabloom.operators.outliers import fit_moments, fit_quantiles
 from tabloom.operators.profile import modes
 
-# Dictionaries up to this size are applied as literal maps; larger ones by a join.
-LITERAL_MAP_LIMIT = 50_000
-
 
 # ---------------------------------------------------------------------------
 # Imputation
@@ -82,10 +79,8 @@ def fit_categories(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     require_columns(df, cols)
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), qcol(c).cast("string").alias("category")) for c in cols])
     distinct = df.select(F.inline(pairs)).where(F.col("category").isNotNull()).distinct()
-    return distinct.withColumn(
-        "code",
-        (F.dense_rank().over(Window.partitionBy("column_name").orderBy("category")) - 1).cast("double"),
-    )
+    placed = with_position(distinct, ["category"], "code", by=["column_name"])
+    return placed.withColumn("code", (F.col("code") - 1).cast("double"))
 
 
 def _dictionary(params: DataFrame, col: str) -> list[tuple[str, float]]:
@@ -94,14 +89,8 @@ def _dictionary(params: DataFrame, col: str) -> list[tuple[str, float]]:
 
 
 def _lookup(df: DataFrame, col: str, params: DataFrame, out_name: str) -> DataFrame:
-    """Replace ``col`` by its code; unknown values and NULL give NULL."""
-    n = params.where(F.col("column_name") == col).count()
-    if n <= LITERAL_MAP_LIMIT:
-        entries = _dictionary(params, col)
-        if not entries:
-            return df.withColumn(out_name, F.lit(None).cast("double"))
-        mapping = F.create_map(*[x for k, v in entries for x in (F.lit(k), F.lit(v))])
-        return df.withColumn(out_name, F.element_at(mapping, qcol(col).cast("string")))
+    """Replace ``col`` by its code; unknown values and NULL give NULL. Spark broadcasts the
+    dictionary if it is small."""
     table = params.where(F.col("column_name") == col).select(
         F.col("category").alias("_cat"), F.col("code").alias("_code")
     )
@@ -228,19 +217,19 @@ def any_missing(df: DataFrame, cols: Sequence[str]) -> Column:
 def fit_pca(df: DataFrame, features: Sequence[str], k: int) -> tuple[np.ndarray, np.ndarray]:
     """Means and the top ``k`` unit eigenvectors (as rows) of the features' covariance
     matrix over complete rows, each signed so its largest-magnitude entry is
-    positive. The d x d moments come from one aggregate."""
+    positive. One aggregate gives the means, a second the sums of centred products."""
     require_columns(df, features)
     d = len(features)
     complete = df.where(~any_missing(df, features))
     vals = [present(df, c).cast("double") for c in features]
-    aggs = [F.avg(v).alias(f"m{i}") for i, v in enumerate(vals)]
-    aggs += [F.covar_samp(vals[i], vals[j]).alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)]
-    row = complete.agg(*aggs).first()
-    means = np.array([row[f"m{i}"] or 0.0 for i in range(d)])
+    first = complete.agg(F.count(F.lit(1)).alias("n"), *[F.avg(v).alias(f"m{i}") for i, v in enumerate(vals)]).first()
+    means = np.array([first[f"m{i}"] or 0.0 for i in range(d)])
+    centred = complete.select(*[(v - F.lit(float(m))).alias(f"x{i}") for i, (v, m) in enumerate(zip(vals, means))])
+    row = centred.agg(*[F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)]).first()
     cov = np.zeros((d, d))
     for i in range(d):
         for j in range(i, d):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
+            cov[i, j] = cov[j, i] = (row[f"c{i}_{j}"] or 0.0) / max(1, first["n"] - 1)
     w, v = np.linalg.eigh(cov)
     order = np.argsort(w)[::-1][:k]
     comps = v[:, order].T
@@ -250,25 +239,33 @@ def fit_pca(df: DataFrame, features: Sequence[str], k: int) -> tuple[np.ndarray,
     return means, comps
 
 
-def pca(df: DataFrame, features: Sequence[str], k: int, target: str | None = None) -> tuple[DataFrame, DataFrame]:
+def pca(
+    df: DataFrame, features: Sequence[str], k: int, target: str | None = None, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Centred projections ``Col_1 .. Col_k`` of the complete rows on the top k
-    components, with ``target`` alongside; also returns the fitted parameters as a
-    table ``(component, column_name, mean, loading)``."""
+    components, with ``target`` and the columns in ``keep`` alongside; also returns the
+    fitted parameters as a table ``(component, column_name, mean, loading)``."""
     means, comps = fit_pca(df, features, k)
-    complete = df.where(~any_missing(df, features))
-    centred = [present(df, c).cast("double") - F.lit(float(means[i])) for i, c in enumerate(features)]
-    cols = []
-    for r in range(comps.shape[0]):
-        expr = F.lit(0.0)
-        for i in range(len(features)):
-            expr = expr + centred[i] * F.lit(float(comps[r, i]))
-        cols.append(expr.alias(f"Col_{r + 1}"))
-    out = complete.select(*cols, *([qcol(target)] if target else []))
-    rows = [
-        (r + 1, c, float(means[i]), float(comps[r, i])) for r in range(comps.shape[0]) for i, c in enumerate(features)
-    ]
+    rows = [(r + 1, c, float(means[i]), float(comp[i])) for r, comp in enumerate(comps) for i, c in enumerate(features)]
     params = df.sparkSession.createDataFrame(rows, "component int, column_name string, mean double, loading double")
-    return out, params
+    complete = df.where(~any_missing(df, features))
+    others = [qcol(c) for c in [*([target] if target else []), *keep]]
+    return complete.select(*_projections(df, rows), *others), params
+
+
+def _projections(df: DataFrame, rows: Sequence[tuple]) -> list[Column]:
+    """``Col_1``, ``Col_2`` ... from (component, column_name, mean, loading)."""
+    sums: dict[int, Column] = {}
+    for component, c, mean, loading in sorted(rows):
+        part = (present(df, c).cast("double") - F.lit(mean)) * F.lit(loading)
+        sums[component] = sums[component] + part if component in sums else part
+    return [total.alias(f"Col_{k}") for k, total in sums.items()]
+
+
+def apply_pca(df: DataFrame, params: DataFrame) -> DataFrame:
+    """``df`` with its projections on saved components; NULL where a feature is missing."""
+    rows = [tuple(r) for r in params.select("component", "column_name", "mean", "loading").collect()]
+    return df.select("*", *_projections(df, rows))
 
 
 # ---------------------------------------------------------------------------

@@ -103,6 +103,11 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.value_counts(passengers(spark, data_dir), "embarked")
 
 
+def value_counts_share_of_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class balance by port, as shares of all passengers, those without a port included."""
+    return aggregates.value_counts(passengers(spark, data_dir), "embarked", of_all_rows=True)
+
+
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the action log."""
     return aggregates.row_count(read_table(spark, data_dir, "project_reports"))
@@ -304,6 +309,10 @@ VALUE_COUNTS_SQL = """
 SELECT embarked, CAST(count(*) AS BIGINT) AS count, count(*) / sum(count(*)) OVER () AS share
 FROM passengers WHERE embarked IS NOT NULL GROUP BY embarked"""
 
+VALUE_COUNTS_SHARE_OF_ROWS_SQL = """
+SELECT embarked, count(*) AS count, count(*) / (SELECT count(*) FROM passengers) AS share
+FROM passengers WHERE embarked IS NOT NULL GROUP BY embarked"""
+
 ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(6 AS INTEGER) AS column_count FROM project_reports"
 
 DISTINCT_VALUES_SQL = "SELECT DISTINCT module_name FROM project_reports WHERE module_name IS NOT NULL"

@@ -11,6 +11,8 @@ from tabloom.core import read_table, work_dir
 from tabloom.operators import features, filters, neighbors, sampling
 
 FEATURES = ["pclass", "age", "sib_sp", "parch", "fare"]
+#: The project whose feature-engineering session is run and recorded.
+SESSION_PROJECT = 1000
 SCALED = ["passenger_id", "survived", "pclass", "age", "sib_sp", "parch", "fare"]
 
 
@@ -112,11 +114,35 @@ def fit_and_apply_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return applied.select("passenger_id", "age_scaled", "fare_scaled", "embarked_code")
 
 
+def apply_saved_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit an encoder, a min-max scaler and two principal components on the passengers who
+    boarded before 2024, save them, and apply the reloaded parameters to all others."""
+    df = _t(spark, data_dir, "passengers").select("passenger_id", *FEATURES, "sex", "embarked", "survived", "boarding_time")
+    old = F.coalesce(F.expr("boarding_time < timestamp_ntz'2024-01-01 00:00:00'"), F.lit(False))
+    training, new = df.where(old).drop("boarding_time"), df.where(~old).drop("boarding_time")
+    path = work_dir(spark, "preparation")
+
+    def saved(params: DataFrame, name: str) -> DataFrame:
+        features.save_params(params, f"{path}/{name}")
+        return features.load_params(spark, f"{path}/{name}")
+
+    coded = ["sex", "embarked"]
+    categories = saved(features.fit_categories(training, coded), "categories")
+    training = features.encode_one_hot(training, coded, categories)
+    training = training.where(~features.any_missing(training, FEATURES))
+    columns = [c for c in training.columns if c not in ("passenger_id", "survived")]
+    scaler = saved(features.scaler_params(spark, features.fit_scaler(training, "minmax", columns)), "scaler")
+    components = saved(features.pca(features.apply_scaler(training, scaler), columns, 2)[1], "components")
+    prepared = features.apply_scaler(features.encode_one_hot(new, coded, categories), scaler)
+    return features.apply_pca(prepared, components).select("passenger_id", "Col_1", "Col_2", "survived")
+
+
 def feature_engineering_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature-engineering session on the uploaded dataset: keep complete rows of
     the model columns, drop categorical columns with more than five values, encode
     the rest as dummies, standardise, reduce to two components, balance the classes
-    by undersampling, and record the milestones reached (encoding, scaling, PCA)."""
+    by undersampling, and add the milestones reached (encoding, scaling, PCA) to the
+    project's milestone log."""
     df = _t(spark, data_dir, "passengers").select(
         "passenger_id", "survived", "pclass", "sex", "age", "sib_sp", "parch", "fare", "embarked"
     )
@@ -126,15 +152,14 @@ def feature_engineering_session(spark: SparkSession, data_dir: str) -> DataFrame
     df = features.encode_dummies(df, cats)
     numeric = [c for c in df.columns if c not in ("passenger_id", "survived")]
     df = features.scale(df, "standard", target="survived", cols=numeric)
-    reduced, params = features.pca(df, numeric, 2, "survived")
-    reduced = reduced.withColumn("_key", F.monotonically_increasing_id())
+    reduced, params = features.pca(df, numeric, 2, "survived", keep=["passenger_id"])
     path = work_dir(spark, "feature_engineering")
     reduced.write.parquet(f"{path}/reduced")
-    balanced = sampling.undersample(spark.read.parquet(f"{path}/reduced"), "survived", "_key", 42).drop("_key")
-    milestones = spark.createDataFrame(
-        [(2, "dummies"), (3, "standard"), (4, "2")], "project_action_id int, input string"
-    ).withColumn("current_datetime", F.localtimestamp())
-    milestones.write.parquet(f"{path}/milestones")
+    balanced = sampling.undersample(spark.read.parquet(f"{path}/reduced"), "survived", "passenger_id", 42).drop("passenger_id")
+    reached = [(SESSION_PROJECT, 2, "dummies"), (SESSION_PROJECT, 3, "standard"), (SESSION_PROJECT, 4, "2")]
+    milestones = spark.createDataFrame(reached, "project_id long, project_action_id int, input string")
+    history = _t(spark, data_dir, "project_actions").where(F.col("project_id") == SESSION_PROJECT)
+    history.unionByName(milestones.withColumn("current_datetime", F.localtimestamp())).write.parquet(f"{path}/milestones")
     features.save_params(params, f"{path}/pca")
     return balanced
 

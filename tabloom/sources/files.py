@@ -55,45 +55,62 @@ def typed(df: DataFrame, schema: T.StructType, na_tokens: Sequence[str] = NA_TOK
     return df.select(*out)
 
 
+def found_schema(raw: DataFrame, na_tokens: Sequence[str] = NA_TOKENS) -> T.StructType:
+    """The types of a table of strings, from all its cells but the missing ones: bigint if
+    each is a whole number in range, else double if each is a number, else boolean if each
+    is true or false, else string. Dates and times stay text. A column without a value is
+    bigint. One aggregate reads everything once."""
+    rules = {
+        "bigint": lambda c: c.rlike(r"^[+-]?[0-9]+$") & c.try_cast("bigint").isNotNull(),
+        "double": lambda c: c.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"),
+        "boolean": lambda c: F.lower(c).isin("true", "false"),
+    }
+    cells = [F.when(~qcol(c).isin(list(na_tokens)), qcol(c)) for c in raw.columns]
+    fits = [F.coalesce(F.bool_and(F.when(c.isNotNull(), rule(c))), F.lit(True)).alias(f"{i} {t}") for i, c in enumerate(cells) for t, rule in rules.items()]
+    found = raw.agg(*fits).first()
+    kinds = [next((t for t in rules if found[f"{i} {t}"]), "string") for i in range(len(cells))]
+    return T.StructType([T.StructField(c, T._parse_datatype_string(k)) for c, k in zip(raw.columns, kinds)])
+
+
 def read_delimited(
     spark: SparkSession,
     path: str | Sequence[str],
-    schema: T.StructType | str,
+    schema: T.StructType | str | None = None,
     sep: str = ",",
     na_tokens: Sequence[str] = NA_TOKENS,
     check_header: bool = True,
     multiline: bool = False,
     keep_empty: bool = False,
 ) -> DataFrame:
-    """A delimited text file (or folder) with a header row, typed by ``schema``.
+    """A delimited text file (or folder) with a header row, typed by ``schema``, or without
+    one by what the cells hold (:func:`found_schema`).
 
     Quotes are doubled inside quoted cells; leading and trailing spaces are kept. A
     header whose names differ from the schema is rejected. ``multiline`` allows
     line breaks inside quoted cells, at the cost of reading each file in one task."""
     schema = _schema(schema)
+    reader = spark.read if schema is None else spark.read.schema(_string_schema(schema)).option("enforceSchema", not check_header)
     reader = (
-        spark.read.schema(_string_schema(schema))
-        .option("header", True)
+        reader.option("header", True)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", not check_header)
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
     )
     if keep_empty:
         reader = reader.option("nullValue", "\u0000").option("emptyValue", "")
     raw = reader.csv(path)
-    return typed(raw, schema, na_tokens)
+    return typed(raw, found_schema(raw, na_tokens) if schema is None else schema, na_tokens)
 
 
-def read_csv(spark: SparkSession, path, schema, **options) -> DataFrame:
+def read_csv(spark: SparkSession, path, schema=None, **options) -> DataFrame:
     return read_delimited(spark, path, schema, sep=",", **options)
 
 
-def read_tsv(spark: SparkSession, path, schema, **options) -> DataFrame:
+def read_tsv(spark: SparkSession, path, schema=None, **options) -> DataFrame:
     return read_delimited(spark, path, schema, sep="\t", **options)
 
 
@@ -167,7 +184,7 @@ def format_of(path: str) -> str:
     return FORMATS[ext]
 
 
-def read_by_extension(spark: SparkSession, path: str, schema, **options) -> DataFrame:
+def read_by_extension(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
     """Read a file or folder with the reader its extension names."""
     fmt = format_of(path)
     if fmt == "csv":
