@@ -128,12 +128,19 @@ def apply_saved_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     coded = ["sex", "embarked"]
     categories = saved(features.fit_categories(training, coded), "categories")
-    training = features.encode_one_hot(training, coded, categories)
+
+    def encoded(df: DataFrame) -> DataFrame:
+        """One-hot columns by number: categories may differ in case alone, names may not."""
+        out = features.encode_one_hot(df, coded, categories)
+        n = len(out.columns) - len(df.columns) + len(coded)
+        return out.toDF(*[f"category_{i}" for i in range(n)], *out.columns[n:])
+
+    training = encoded(training)
     training = training.where(~features.any_missing(training, FEATURES))
     columns = [c for c in training.columns if c not in ("passenger_id", "survived")]
     scaler = saved(features.scaler_params(spark, features.fit_scaler(training, "minmax", columns)), "scaler")
     components = saved(features.pca(features.apply_scaler(training, scaler), columns, 2)[1], "components")
-    prepared = features.apply_scaler(features.encode_one_hot(new, coded, categories), scaler)
+    prepared = features.apply_scaler(encoded(new), scaler)
     return features.apply_pca(prepared, components).select("passenger_id", "Col_1", "Col_2", "survived")
 
 
