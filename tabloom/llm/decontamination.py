@@ -8,7 +8,7 @@ question puts the same new value wherever the old one stood, a chance likeness d
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.core import cut_lineage
@@ -18,6 +18,8 @@ NUMBER, NAME, UNIT = "#0", "#name", "#unit"
 WINDOW = 8
 #: Of a document's windows every so many are looked up; of an item's, all.
 STEP = 4
+#: So many words beside a known start, parts of an item too short for a window are looked for.
+REACH = 4
 #: Up to so many windows the benchmark is broadcast (16 bytes each); beyond, Spark shuffles.
 MAX_BROADCAST = 1_000_000
 #: Stands before a word with a capital that begins no sentence. Not a letter of any text.
@@ -46,45 +48,83 @@ def _windows(df: DataFrame, keys: list[str], step: int) -> DataFrame:
     return df.select(*keys, F.explode_outer(windows).alias("w")).select(*keys, "w.place", "w.window")
 
 
+def _coded(tokens: str, name: str) -> list[Column]:
+    """Hashes of the words without case, and of their templates."""
+    return [F.transform(tokens, lambda t: F.xxhash64(F.lower(t))).alias(f"{name}_words"), F.transform(tokens, lambda t: F.xxhash64(template(t))).alias(f"{name}_forms")]
+
+
+def _with_places(found: DataFrame) -> DataFrame:
+    """Add ``places``: for each word of the item, where it stands in the passage, or NULL.
+
+    The start under which most words agree counts with all of them. Other starts, and those
+    up to ``REACH`` words beside one, add words that agree three in a row."""
+
+    def same(start: Column, i: Column) -> Column:
+        at = start + i
+        alike = (F.get("item_words", i) == F.get("doc_words", at)) | (F.get("item_forms", i) == F.get("doc_forms", at))
+        return F.coalesce(alike, F.lit(False))
+
+    def in_a_row(start: Column, i: Column) -> Column:
+        before, after = same(start, i - 1), same(start, i + 1)
+        return same(start, i) & ((before & (after | same(start, i - 2))) | (after & same(start, i + 2)))
+
+    def under(start: Column) -> Column:
+        return F.transform("item_words", lambda _, i: F.when(same(start, i), start + i))
+
+    best = F.array_max(F.transform("starts", lambda s: F.struct(F.size(F.array_compact(under(s))).alias("n"), s.alias("start"))))
+    beside = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s - REACH, s + REACH))))
+    found = found.withColumn("best", best["start"])
+    places = F.aggregate(beside, under(F.col("best")), lambda places, s: F.transform(places, lambda p, i: F.coalesce(p, F.when(in_a_row(s, i), s + i))))
+    return found.withColumn("places", places)
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Benchmark items that documents hold, word for word or with other values.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``;
     other columns are ignored. Returns a row for each document and item: doc_id, item_id,
-    n_words (words of the item that stand at their places), share (of all its words), changed
+    n_words (words of the item that stand there, also with others put between), share (of all its words), changed
     (values that differ) and kind (``copy`` or ``new values``).
 
     Words are runs of letters and digits, without case. An item counts if ``min_share`` of
-    its words are at their places, eleven of them in a row, and if its values were replaced
+    its words stand there, eleven of them in a row, and if its values were replaced
     consistently. Shorter items and NULL texts may match nothing. Of items
     with equal texts the smallest item_id is reported. Rows that repeat both doc_id and text
     are one document; a NULL doc_id is returned as such."""
     spark = docs.sparkSession
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = cut_lineage(items.withColumn("item", F.xxhash64("text")), spark, "items")
-    asked = _windows(items, ["item"], 1).where("window is not null").withColumnRenamed("place", "item_place")
+    items = items.withColumn("item", F.xxhash64("text")).withColumn("size", F.size(tokens(F.col("text"))))
+    items = cut_lineage(items, spark, "items")
+    asked = _windows(items, ["item", "size"], 1).where("window is not null").withColumnRenamed("place", "item_place")
     asked = cut_lineage(asked, spark, "item-windows")
     if asked.count() <= MAX_BROADCAST:
         asked = F.broadcast(asked)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     met = _windows(texts, ["doc_id", "text_key"], STEP).join(asked, "window")
-    # Windows that keep their distance belong to one place where the item may stand.
-    met = met.select("doc_id", "text_key", "item", (F.col("place") - F.col("item_place")).alias("start")).distinct()
+    # Windows that keep their distance agree on where the item starts. Words put in or left out
+    # move the rest of it, so starts less than an item apart are looked at as one passage.
+    met = met.select("doc_id", "text_key", "item", "size", (F.col("place") - F.col("item_place")).alias("start")).distinct()
+    by_start = Window.partitionBy("doc_id", "text_key", "item").orderBy("start")
+    met = met.withColumn("opens", (F.col("start") - F.lag("start").over(by_start) >= F.col("size")).cast("int"))
+    met = met.withColumn("passage", F.sum(F.coalesce("opens", F.lit(0))).over(by_start))
+    met = met.groupBy("doc_id", "text_key", "item", "passage").agg(F.collect_list("start").alias("starts"), F.greatest(F.min("start") - REACH, F.lit(0)).alias("low"), F.max("start").alias("high"))
     met = cut_lineage(met, spark, "meetings")
 
     near = met.join(items.select("item", "item_id", tokens(F.col("text")).alias("item_tokens")), "item").alias("n")
     found = near.join(texts.alias("t"), (F.col("n.text_key") == F.col("t.text_key")) & F.col("n.doc_id").eqNullSafe(F.col("t.doc_id")))
-    found = found.select("n.doc_id", "n.text_key", "item_id", "start", "item_tokens", tokens(F.col("t.text")).alias("tokens"))
-    # The item may begin before the document does.
+    found = found.select("n.doc_id", "n.text_key", "item_id", "starts", "low", "high", "item_tokens", tokens(F.col("t.text")).alias("tokens"))
+    # The passage alone, with places counted from its first word.
+    length = F.greatest(F.col("high") + REACH + F.size("item_tokens") - F.col("low"), F.lit(0))
     found = found.select(
-        "doc_id", "text_key", "item_id", F.size("item_tokens").alias("size"),
-        F.slice("item_tokens", F.greatest(-F.col("start"), F.lit(0)) + 1, F.size("item_tokens")).alias("a"),
-        F.slice("tokens", F.greatest("start", F.lit(0)) + 1, F.size("item_tokens") + F.least("start", F.lit(0))).alias("b"),
+        "doc_id", "text_key", "item_id", "item_tokens", F.slice("tokens", F.col("low") + 1, length).alias("tokens"),
+        F.transform("starts", lambda s: s - F.col("low")).alias("starts"),
     )
-    pairs = F.zip_with("a", "b", lambda a, b: F.when(template(a) == template(b), F.struct(F.lower(a).alias("a"), F.lower(b).alias("b"), template(a).startswith("#").alias("slot"))))
-    found = found.select("doc_id", "text_key", "item_id", "size", F.filter(pairs, lambda p: p.isNotNull()).alias("same"))
+    found = found.select("doc_id", "text_key", "item_id", "starts", *_coded("item_tokens", "item"), *_coded("tokens", "doc"))
+    found = _with_places(found)
+    pairs = F.transform("places", lambda p, i: F.when(p.isNotNull(), F.struct(F.get("item_words", i).alias("a"), F.get("doc_words", p).alias("b"), (F.get("item_forms", i) != F.get("item_words", i)).alias("slot"))))
+    found = found.select("doc_id", "text_key", "item_id", F.size("item_words").alias("size"), F.size(F.array_distinct(F.array_compact("places"))).cast("long").alias("n_words"), F.array_compact(pairs).alias("same"))
     slots = F.array_distinct(F.filter("same", lambda p: p["slot"]))
-    found = found.select("doc_id", "text_key", "item_id", F.size("same").cast("long").alias("n_words"), (F.size("same") / F.col("size")).alias("share"), slots.alias("slots"))
+    found = found.select("doc_id", "text_key", "item_id", "n_words", (F.col("n_words") / F.col("size")).alias("share"), slots.alias("slots"))
     changed = F.size(F.filter("slots", lambda p: p["a"] != p["b"])).cast("long")
     one_to_one = [F.size(F.array_distinct(F.col(f"slots.{side}"))) == F.size("slots") for side in "ab"]
     found = found.where(F.col("share") >= min_share).where(one_to_one[0] & one_to_one[1])

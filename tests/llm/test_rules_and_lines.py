@@ -78,3 +78,16 @@ def test_shards_are_even_and_gapless(corpus, nothing):
         assert len(out) == corpus.count() and size["size"].max() - (size["size"].min() if len(size) == shards else 0) <= 1
         assert (size["min"] == 0).all() and (size["max"] == size["size"] - 1).all()
     assert hilbert_shards(nothing, ["n_words"], ["doc_id"]).count() == 0
+
+
+def leaks(spark, text, item):
+    """(n_words, kind) of the item in the text, or None."""
+    docs, bench = spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")
+    return next(((r.n_words, r.kind) for r in find_benchmark_items(docs, bench).collect()), None)
+
+
+def test_benchmark_items_with_words_put_in(spark):
+    words = ["".join(p) for p in itertools.product("bdfg", "aeiou", "lmn")][:38]
+    assert leaks(spark, " ".join(["so", *words[:13], "xx", *words[13:26], "yy", *words[26:]]), " ".join(words)) == (38, "copy")
+    # The parts behind the first are shorter than a window.
+    assert leaks(spark, " ".join([*words[:11], "xx", *words[11:17], "yy", *words[17:23]]), " ".join(words[:23])) == (23, "copy")
