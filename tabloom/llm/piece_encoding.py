@@ -21,8 +21,6 @@ from tabloom.llm import textcodes as tc
 from tabloom.llm.piece_vocabulary import SPACE, PieceVocabulary
 
 _NONE = np.iinfo(np.int64).max
-#: Ways in which one segment may be cut under one seed.
-VARIANTS = 8
 
 
 class PieceEncoder:
@@ -53,9 +51,9 @@ class PieceEncoder:
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
 
-    def _offers(self, left, right, key, place, drop: int) -> np.ndarray:
+    def _offers(self, left, right, place, skipped: np.ndarray) -> np.ndarray:
         """The rank of each pair of pieces, and where its entry is; pairs that are no piece
-        or are skipped rank last."""
+        or are ``skipped`` (sorted numbers of a place and a merged piece) rank last."""
         pair = left.astype(np.int64) * len(self.words.pieces) + right
         at = self._slot(pair)
         found = self.keys[at]
@@ -65,40 +63,67 @@ class PieceEncoder:
             found[off] = self.keys[at[off]]
             off = off[(found[off] != pair[off]) & (found[off] >= 0)]
         known = found == pair
-        if drop:
-            here = np.flatnonzero(known)
-            draw = tc.mix(key[here] + place[here].astype(np.uint64) * tc._M1 + self.merged[at[here]].astype(np.uint64))
-            known[here[(draw >> np.uint64(32)) < np.uint64(drop)]] = False
+        if len(skipped):
+            merge = place * len(self.words.pieces) + self.merged[at]
+            known &= skipped[np.minimum(np.searchsorted(skipped, merge), len(skipped) - 1)] != merge
         return np.where(known, (self.rank[at] << self.bits) + at, _NONE)
 
     def encode(self, texts, ids: np.ndarray, dropout: float = 0.0, seed: int = 0) -> list[np.ndarray]:
         """The piece ids of each text; ``ids`` are 64-bit numbers that tell documents apart.
 
-        Each occurrence of a segment draws one of ``VARIANTS`` cuts by a hash of the seed,
-        the document and the place, so a batch merges each segment a few times at most."""
+        Whether a merge is skipped hangs on the seed, the document, the place in the text
+        and the merged piece. All occurrences of a segment are first merged as one, without
+        skips. Those that skip a merge made there are merged again without it, together with
+        the ones that skip the very same merges, until no merge made is one to skip."""
         codes, starts = self.words.spaced(texts)
         kind, begin = self.words.segments(codes, starts, reversible=True)
         length = np.diff(np.append(begin, len(codes)))
         of = np.searchsorted(starts, begin, side="right") - 1
-        cut = np.zeros(len(begin), np.uint64)
-        if dropout:
-            draw = tc.mix(tc.mix(ids.astype(np.uint64) + np.uint64(seed))[of] + (begin - starts[of]).astype(np.uint64) * tc._M1)
-            cut = (draw % np.uint64(VARIANTS)) + np.uint64(1)
-        _, one, each = np.unique(tc.span_hashes(codes, begin, begin + length) ^ tc.mix(cut), return_index=True, return_inverse=True)
-        length = length[one]
-        first = np.cumsum(length) - length
-        place = np.arange(int(length.sum())) - np.repeat(first, length)
-        chars = np.repeat(begin[one], length) + place
-        key = np.repeat(tc.mix(cut[one] + np.uint64(seed) * tc._M3), length)
-        tokens, offset = self._merge_all(codes[chars], kind[chars], first, length, key, place, int(dropout * 2**32))
-        size = (offset[first + length] - offset[first])[each]
+        document = tc.mix(ids.astype(np.uint64) ^ tc.mix(np.array([seed]).astype(np.uint64)))
+        spot = document[of] + (begin - starts[of]).astype(np.uint64) * tc._M1
+        alike = tc.span_hashes(codes, begin, begin + length)
+        drop = np.uint64(int(dropout * 2**32))
+        todo = np.arange(len(begin))
+        # The merges skipped so far: occurrence, place in the segment and merged piece.
+        skips = np.zeros((3, 0), np.int64)
+        made, n_made = [], 0
+        where, size = np.zeros(len(begin), np.int64), np.zeros(len(begin), np.int64)
+        while len(todo):
+            _, one, each = np.unique(alike[todo], return_index=True, return_inverse=True)
+            one = todo[one]
+            n = length[one]
+            first = np.cumsum(n) - n
+            place = np.arange(int(n.sum())) - np.repeat(first, n)
+            chars = np.repeat(begin[one], n) + place
+            row = np.full(len(begin), -1)
+            row[one] = first
+            on, at, piece = skips[:, row[skips[0]] >= 0]
+            skipped = np.sort((row[on] + at) * len(self.words.pieces) + piece)
+            tokens, offset, at, piece = self._merge_all(codes[chars], kind[chars], first, n, skipped)
+            where[todo], size[todo] = n_made + offset[first][each], (offset[first + n] - offset[first])[each]
+            made.append(tokens)
+            n_made += len(tokens)
+            if not drop:
+                break
+            # Each occurrence draws for the merges made in its segment.
+            low = np.searchsorted(at, first)
+            count = (np.searchsorted(at, first + n) - low)[each]
+            merge = np.arange(int(count.sum())) + np.repeat(low[each] - np.cumsum(count) + count, count)
+            on, at, piece = np.repeat(todo, count), place[at[merge]], piece[merge]
+            step = at.astype(np.uint64) * tc._M1 + piece.astype(np.uint64)
+            skip = np.flatnonzero((tc.mix(spot[on] + step) >> np.uint64(32)) < drop)
+            on = on[skip]
+            np.add.at(alike, on, tc.mix(step[skip]))
+            skips = np.concatenate([skips, np.array([on, at[skip], piece[skip]])], axis=1)
+            todo = np.unique(on)
         ends = np.append(0, np.cumsum(size))
-        out = tokens[np.repeat(offset[first][each] - ends[:-1], size) + np.arange(ends[-1])]
+        out = np.concatenate([*made, np.zeros(0, np.int32)])[np.repeat(where - ends[:-1], size) + np.arange(ends[-1])]
         return np.split(out, ends[np.searchsorted(begin, starts[1:-1])])
 
-    def _merge_all(self, codes, kind, first, length, key, place, drop: int) -> tuple[np.ndarray, np.ndarray]:
+    def _merge_all(self, codes, kind, first, length, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Work off the agendas of many segments side by side, one merge of each at a time.
-        Returns the tokens in a row and, for each character, the tokens before it."""
+        Returns the tokens in a row, for each character the tokens before it, and the places
+        and merged pieces of all merges made, by place."""
         piece = np.where(kind > 0, self.single[codes], -1).astype(np.int32)
         width = np.repeat(length == 1, length).astype(np.int64)  # tokens that begin at a place
         at = np.flatnonzero(width == 0)
@@ -109,9 +134,10 @@ class PieceEncoder:
 
         def offer(i: np.ndarray) -> None:
             i = i[~last[i]]
-            rank[i] = self._offers(sym[i], sym[i + 1], key[at[i]], place[at[i]], drop)
+            rank[i] = self._offers(sym[i], sym[i + 1], at[i], skipped)
 
         offer(np.arange(len(at)))
+        merges = [(at[:0], sym[:0])]
         while len(at):
             start = np.flatnonzero(np.append(True, last[:-1]))
             count = np.diff(np.append(start, len(at)))
@@ -124,6 +150,7 @@ class PieceEncoder:
             owner = np.searchsorted(start, hit, side="right")
             hit = hit[np.append(True, owner[1:] != owner[:-1])[: len(hit)]]
             sym[hit] = self.merged[rank[hit] & ((1 << self.bits) - 1)]
+            merges.append((at[hit], sym[hit]))
             last[hit] = last[hit + 1]
             keep = ~done
             keep[hit + 1] = False
@@ -138,7 +165,9 @@ class PieceEncoder:
         offset = np.append(0, np.cumsum(width))
         tokens = np.repeat(piece, width)
         tokens[tokens < 0] = self.bytes[np.frombuffer(b"".join(raw), np.uint8)]
-        return tokens, offset
+        places, pieces = map(np.concatenate, zip(*merges))
+        by = np.argsort(places, kind="stable")
+        return tokens, offset, places[by], pieces[by].astype(np.int64)
 
     def decode(self, ids) -> str:
         """The text that the ids were made from."""

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 import sentencepiece
@@ -43,5 +44,13 @@ def test_dropout_varies_by_seed_and_restores_texts(odd_texts):
     assert back == {r.doc_id: r.text for r in mark.collect()}
 
 
+def test_each_occurrence_draws_its_own_cut(spark, library):
+    # Made-up texts: a word with one possible merge, and a long one, over and over.
+    docs = spark.createDataFrame([(1, "a " * 4000), (2, "international " * 2000)], "doc_id long, text string")
+    cuts = {r.doc_id: Counter(" ".join(map(library.id_to_piece, r.ids)).split("▁")) for r in encode_pieces(docs, 0.1).collect()}
+    assert abs(cuts[1][" a "] - 400) < 80
+    assert len(cuts[2]) > 20
+
+
 def test_no_rows(nothing):
     assert count_tokens(nothing).count() == 0 and encode_pieces(nothing).count() == 0
