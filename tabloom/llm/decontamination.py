@@ -16,8 +16,6 @@ from tabloom.core import cut_lineage
 UNITS = "mm cm m km g kg mg t l ml s ms min h hours minutes seconds days weeks years meters metres miles feet inches liters litres grams pounds dollars euros cents percent degrees".split()
 NUMBER, NAME, UNIT = "#0", "#name", "#unit"
 WINDOW = 8
-#: Of a document's windows every so many are looked up; of an item's, all.
-STEP = 4
 #: So many words beside a known start, parts of an item too short for a window are looked for.
 REACH = 4
 #: Up to so many windows the benchmark is broadcast (16 bytes each); beyond, Spark shuffles.
@@ -37,15 +35,18 @@ def template(token: Column) -> Column:
     return F.when(digit, NUMBER).when(token >= _MARK, NAME).when(token.isin(UNITS), UNIT).otherwise(F.lower(token))
 
 
-def _windows(df: DataFrame, keys: list[str], step: int) -> DataFrame:
-    """keys, place and the hash of every ``step``-th template window of each text."""
+def _windows(df: DataFrame, keys: list[str], widths: list[Column]) -> DataFrame:
+    """keys, place and the hash of every template window of each text, of each width."""
     df = df.select(*keys, tokens(F.col("text")).alias("runs"))
     df = df.select(*keys, F.transform("runs", lambda t: F.xxhash64(template(t))).alias("runs"))
-    last = F.size("runs") - WINDOW
-    places = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)))
-    windows = F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice("runs", i + 1, WINDOW)).alias("window")))
+
+    def windows(width: Column) -> Column:
+        n = F.greatest(F.size("runs") - width + 1, F.lit(0))
+        places = F.slice(F.sequence(F.lit(0), n), 1, n)
+        return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice("runs", i + 1, width)).alias("window")))
+
     # The plain generator would filter empty arrays first, by computing all steps once more.
-    return df.select(*keys, F.explode_outer(windows).alias("w")).select(*keys, "w.place", "w.window")
+    return df.select(*keys, F.explode_outer(F.concat(*map(windows, widths))).alias("w")).select(*keys, "w.place", "w.window")
 
 
 def _coded(tokens: str, name: str) -> list[Column]:
@@ -87,20 +88,23 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     (values that differ) and kind (``copy`` or ``new values``).
 
     Words are runs of letters and digits, without case. An item counts if ``min_share`` of
-    its words stand there, eleven of them in a row, and if its values were replaced
-    consistently. Shorter items and NULL texts may match nothing. Of items
+    its words stand there, eight of them (or all of a shorter item) in a row, and if its values were replaced
+    consistently. Of a shorter item one word at least must be the same. NULL texts and those
+    without a word match nothing. Of items
     with equal texts the smallest item_id is reported. Rows that repeat both doc_id and text
     are one document; a NULL doc_id is returned as such."""
     spark = docs.sparkSession
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = items.withColumn("item", F.xxhash64("text")).withColumn("size", F.size(tokens(F.col("text"))))
     items = cut_lineage(items, spark, "items")
-    asked = _windows(items, ["item", "size"], 1).where("window is not null").withColumnRenamed("place", "item_place")
+    asked = _windows(items.where("size > 0"), ["item", "size"], [F.least("size", F.lit(WINDOW))]).where("window is not null").withColumnRenamed("place", "item_place")
     asked = cut_lineage(asked, spark, "item-windows")
     if asked.count() <= MAX_BROADCAST:
         asked = F.broadcast(asked)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    met = _windows(texts, ["doc_id", "text_key"], STEP).join(asked, "window")
+    # An item shorter than a window is looked up whole.
+    short = [r["size"] for r in items.where(F.col("size").between(1, WINDOW - 1)).select("size").distinct().collect()]
+    met = _windows(texts, ["doc_id", "text_key"], [F.lit(w) for w in [WINDOW, *sorted(short)]]).join(asked, "window")
     # Windows that keep their distance agree on where the item starts. Words put in or left out
     # move the rest of it, so starts less than an item apart are looked at as one passage.
     met = met.select("doc_id", "text_key", "item", "size", (F.col("place") - F.col("item_place")).alias("start")).distinct()
@@ -124,9 +128,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     pairs = F.transform("places", lambda p, i: F.when(p.isNotNull(), F.struct(F.get("item_words", i).alias("a"), F.get("doc_words", p).alias("b"), (F.get("item_forms", i) != F.get("item_words", i)).alias("slot"))))
     found = found.select("doc_id", "text_key", "item_id", F.size("item_words").alias("size"), F.size(F.array_distinct(F.array_compact("places"))).cast("long").alias("n_words"), F.array_compact(pairs).alias("same"))
     slots = F.array_distinct(F.filter("same", lambda p: p["slot"]))
-    found = found.select("doc_id", "text_key", "item_id", "n_words", (F.col("n_words") / F.col("size")).alias("share"), slots.alias("slots"))
+    equal = F.size(F.filter("same", lambda p: p["a"] == p["b"]))
+    found = found.select("doc_id", "text_key", "item_id", "size", "n_words", (F.col("n_words") / F.col("size")).alias("share"), slots.alias("slots"), equal.alias("n_equal"), "same")
     changed = F.size(F.filter("slots", lambda p: p["a"] != p["b"])).cast("long")
     one_to_one = [F.size(F.array_distinct(F.col(f"slots.{side}"))) == F.size("slots") for side in "ab"]
+    # Any number would do for an item that is but a number.
+    found = found.where((F.col("size") >= WINDOW) | (F.col("n_equal") > 0))
     found = found.where(F.col("share") >= min_share).where(one_to_one[0] & one_to_one[1])
     found = found.groupBy("doc_id", "text_key", "item_id").agg(F.max(F.struct("n_words", (-changed).alias("same_values"), "share")).alias("m"))
     changed = -F.col("m.same_values")

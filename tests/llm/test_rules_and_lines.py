@@ -80,14 +80,25 @@ def test_shards_are_even_and_gapless(corpus, nothing):
     assert hilbert_shards(nothing, ["n_words"], ["doc_id"]).count() == 0
 
 
-def leaks(spark, text, item):
-    """(n_words, kind) of the item in the text, or None."""
-    docs, bench = spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")
-    return next(((r.n_words, r.kind) for r in find_benchmark_items(docs, bench).collect()), None)
+def leaks(spark, *cases):
+    """For each text and item, how many words of the item stand there and how, or None."""
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, item) for i, (_, item) in enumerate(cases)], "item_id long, text string")
+    found = {r.doc_id: (r.n_words, r.kind) for r in find_benchmark_items(docs, bench).where("doc_id = item_id").collect()}
+    return [found.get(i) for i in range(len(cases))]
+
+
+WORDS = ["".join(p) for p in itertools.product("bdfg", "aeiou", "lmn")]
 
 
 def test_benchmark_items_with_words_put_in(spark):
-    words = ["".join(p) for p in itertools.product("bdfg", "aeiou", "lmn")][:38]
-    assert leaks(spark, " ".join(["so", *words[:13], "xx", *words[13:26], "yy", *words[26:]]), " ".join(words)) == (38, "copy")
+    long = ["so", *WORDS[:13], "xx", *WORDS[13:26], "yy", *WORDS[26:38]]
     # The parts behind the first are shorter than a window.
-    assert leaks(spark, " ".join([*words[:11], "xx", *words[11:17], "yy", *words[17:23]]), " ".join(words[:23])) == (23, "copy")
+    short = [*WORDS[:11], "xx", *WORDS[11:17], "yy", *WORDS[17:23]]
+    assert leaks(spark, (" ".join(long), " ".join(WORDS[:38])), (" ".join(short), " ".join(WORDS[:23]))) == [(38, "copy"), (23, "copy")]
+
+
+def test_short_benchmark_items_and_any_position(spark):
+    sizes = [(before, n) for n in (1, 3, 7, 8) for before in range(4)]
+    cases = [(" ".join(WORDS[20 : 20 + before] + WORDS[k : k + n]), " ".join(WORDS[k : k + n])) for k, (before, n) in enumerate(sizes)]
+    assert leaks(spark, *cases, ("There were 6 of them", "5"), ("?", "?")) == [*((n, "copy") for _, n in sizes), None, None]
