@@ -18,6 +18,8 @@ NUMBER, NAME, UNIT = "#0", "#name", "#unit"
 WINDOW = 8
 #: So many words beside a known start, parts of an item too short for a window are looked for.
 REACH = 4
+#: If so large a share of the words found are the same, the values may differ in any way.
+ENOUGH = 0.75
 #: Up to so many windows the benchmark is broadcast (16 bytes each); beyond, Spark shuffles.
 MAX_BROADCAST = 1_000_000
 #: Stands before a word with a capital that begins no sentence. Not a letter of any text.
@@ -79,6 +81,22 @@ def _with_places(found: DataFrame) -> DataFrame:
     return found.withColumn("places", places)
 
 
+def _replaced_alike(slots: Column) -> Column:
+    """Whether most occurrences of each old value ``a`` have the same new value ``b``."""
+    none = F.lit(None).cast("long")
+    start = F.struct(none.alias("a"), none.alias("b"), F.lit(1).alias("n"), F.lit(0).alias("run"), F.lit(1).alias("most"), F.lit(True).alias("alike"))
+
+    def add(s: Column, p: Column) -> Column:
+        again = s["a"].eqNullSafe(p["a"])
+        run = F.when(again & s["b"].eqNullSafe(p["b"]), s["run"] + 1).otherwise(1)
+        return F.struct(
+            p["a"].alias("a"), p["b"].alias("b"), F.when(again, s["n"] + 1).otherwise(1).alias("n"), run.alias("run"),
+            F.when(again, F.greatest(s["most"], run)).otherwise(1).alias("most"), (s["alike"] & (again | (s["most"] * 2 > s["n"]))).alias("alike"),
+        )
+
+    return F.aggregate(F.sort_array(slots), start, add, lambda s: s["alike"] & (s["most"] * 2 > s["n"]))
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Benchmark items that documents hold, word for word or with other values.
 
@@ -88,8 +106,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     (values that differ) and kind (``copy`` or ``new values``).
 
     Words are runs of letters and digits, without case. An item counts if ``min_share`` of
-    its words stand there, eight of them (or all of a shorter item) in a row, and if its values were replaced
-    consistently. Of a shorter item one word at least must be the same. NULL texts and those
+    its words stand there, eight of them (or all of a shorter item) in a row, and if three quarters of
+    the words found are the same or most occurrences of each value were replaced alike. Of a shorter item one word at least must be the same. NULL texts and those
     without a word match nothing. Of items
     with equal texts the smallest item_id is reported. Rows that repeat both doc_id and text
     are one document; a NULL doc_id is returned as such."""
@@ -131,10 +149,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     equal = F.size(F.filter("same", lambda p: p["a"] == p["b"]))
     found = found.select("doc_id", "text_key", "item_id", "size", "n_words", (F.col("n_words") / F.col("size")).alias("share"), slots.alias("slots"), equal.alias("n_equal"), "same")
     changed = F.size(F.filter("slots", lambda p: p["a"] != p["b"])).cast("long")
-    one_to_one = [F.size(F.array_distinct(F.col(f"slots.{side}"))) == F.size("slots") for side in "ab"]
     # Any number would do for an item that is but a number.
     found = found.where((F.col("size") >= WINDOW) | (F.col("n_equal") > 0))
-    found = found.where(F.col("share") >= min_share).where(one_to_one[0] & one_to_one[1])
+    found = found.where(F.col("share") >= min_share).where((F.col("n_equal") >= ENOUGH * F.size("same")) | _replaced_alike(F.filter("same", lambda p: p["slot"])))
     found = found.groupBy("doc_id", "text_key", "item_id").agg(F.max(F.struct("n_words", (-changed).alias("same_values"), "share")).alias("m"))
     changed = -F.col("m.same_values")
     return found.select("doc_id", "item_id", "m.n_words", "m.share", changed.alias("changed"), F.when(changed == 0, "copy").otherwise("new values").alias("kind"))

@@ -102,3 +102,10 @@ def test_short_benchmark_items_and_any_position(spark):
     sizes = [(before, n) for n in (1, 3, 7, 8) for before in range(4)]
     cases = [(" ".join(WORDS[20 : 20 + before] + WORDS[k : k + n]), " ".join(WORDS[k : k + n])) for k, (before, n) in enumerate(sizes)]
     assert leaks(spark, *cases, ("There were 6 of them", "5"), ("?", "?")) == [*((n, "copy") for _, n in sizes), None, None]
+
+
+def test_benchmark_items_with_values_replaced_unevenly(spark):
+    once = "The farmer said that Anna has 3 apples and 5 pears to sell before Anna goes home to eat and sleep."
+    few = "so Anna has 3 m and Bob has 5 m and Carl has 7 m"
+    cases = (once.replace("before Anna", "before Emma"), once), ("so Dora has 4 km and Emil has 4 km and Fred has 9 km", few)
+    assert leaks(spark, *cases) == [(21, "new values"), (15, "new values")]
