@@ -25,22 +25,32 @@ MAX_BROADCAST = 1_000_000
 #: Stands before a word with a capital that begins no sentence. Not a letter of any text.
 _MARK = ""
 
+#: Stands before any other word with a capital; sorts behind the first mark.
+_OPENER = "\ue001"
+
 
 def tokens(text: Column) -> Column:
-    """Letters and digits in runs; capitalised words inside a sentence carry a mark."""
+    """Letters and digits in runs; capitalised words carry a mark, another one
+    inside a sentence than at the start of one."""
     marked = F.regexp_replace(text, r"([\p{L}\p{N},;]\s)(?=\p{Lu}\p{Ll})", f"$1{_MARK}")
-    return F.array_remove(F.split(marked, rf"[^\p{{L}}\p{{N}}{_MARK}]+"), "")
+    marked = F.regexp_replace(marked, rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}{_MARK}])", _OPENER)
+    return F.array_remove(F.split(marked, rf"[^\p{{L}}\p{{N}}{_MARK}{_OPENER}]+"), "")
 
 
 def template(token: Column) -> Column:
+    """The placeholder or the word in small letters; a word that opens a sentence is no name."""
     digit = (token >= "0") & (token < ":")
-    return F.when(digit, NUMBER).when(token >= _MARK, NAME).when(token.isin(UNITS), UNIT).otherwise(F.lower(token))
+    return F.when(digit, NUMBER).when(token >= _OPENER, F.lower(F.substring(token, 2, 2**31 - 1))).when(token >= _MARK, NAME).when(token.isin(UNITS), UNIT).otherwise(F.lower(token))
 
 
 def _windows(df: DataFrame, keys: list[str], widths: list[Column]) -> DataFrame:
-    """keys, place and the hash of every template window of each text, of each width."""
-    df = df.select(*keys, tokens(F.col("text")).alias("runs"))
-    df = df.select(*keys, F.transform("runs", lambda t: F.xxhash64(template(t))).alias("runs"))
+    """keys, place and the hash of every template window of each text, of each width. A word
+    that opens a sentence may be a name or not, so each text has a template for either."""
+    df = df.select(*keys, tokens(F.col("text")).alias("tokens"))
+    df = df.select(*keys, "tokens", F.transform("tokens", lambda t: F.xxhash64(template(t))).alias("runs"))
+    named = F.zip_with("tokens", "runs", lambda t, h: F.when(t >= _OPENER, F.xxhash64(F.lit(NAME))).otherwise(h))
+    df = df.select(*keys, "runs", named.alias("named"))
+    df = df.select(*keys, F.explode_outer(F.array_distinct(F.array("runs", "named"))).alias("runs"))
 
     def windows(width: Column) -> Column:
         n = F.greatest(F.size("runs") - width + 1, F.lit(0))
@@ -52,8 +62,11 @@ def _windows(df: DataFrame, keys: list[str], widths: list[Column]) -> DataFrame:
 
 
 def _coded(tokens: str, name: str) -> list[Column]:
-    """Hashes of the words without case, and of their templates."""
-    return [F.transform(tokens, lambda t: F.xxhash64(F.lower(t))).alias(f"{name}_words"), F.transform(tokens, lambda t: F.xxhash64(template(t))).alias(f"{name}_forms")]
+    """Hashes of the words without case, and of their templates, in which every capitalised
+    word is a name."""
+    words = F.transform(tokens, lambda t: F.xxhash64(F.lower(F.translate(t, _MARK + _OPENER, ""))))
+    forms = F.transform(tokens, lambda t: F.xxhash64(F.when(t >= _OPENER, NAME).otherwise(template(t))))
+    return [words.alias(f"{name}_words"), forms.alias(f"{name}_forms")]
 
 
 def _with_places(found: DataFrame) -> DataFrame:
@@ -115,7 +128,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = items.withColumn("item", F.xxhash64("text")).withColumn("size", F.size(tokens(F.col("text"))))
     items = cut_lineage(items, spark, "items")
-    asked = _windows(items.where("size > 0"), ["item", "size"], [F.least("size", F.lit(WINDOW))]).where("window is not null").withColumnRenamed("place", "item_place")
+    asked = _windows(items.where("size > 0"), ["item", "size"], [F.least("size", F.lit(WINDOW))]).where("window is not null").distinct().withColumnRenamed("place", "item_place")
     asked = cut_lineage(asked, spark, "item-windows")
     if asked.count() <= MAX_BROADCAST:
         asked = F.broadcast(asked)

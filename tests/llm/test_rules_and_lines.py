@@ -109,3 +109,9 @@ def test_benchmark_items_with_values_replaced_unevenly(spark):
     few = "so Anna has 3 m and Bob has 5 m and Carl has 7 m"
     cases = (once.replace("before Anna", "before Emma"), once), ("so Dora has 4 km and Emil has 4 km and Fred has 9 km", few)
     assert leaks(spark, *cases) == [(21, "new values"), (15, "new values")]
+
+
+def test_benchmark_items_with_names_that_open_sentences(spark):
+    item = "Tom has 3 apples. Mary has 5 pears. Sam eats 2 plums."
+    other = "Anna has 4 apples. Ben has 6 pears. Carl eats 9 plums."
+    assert leaks(spark, (other, item), (item.upper(), item + " Why?")) == [(12, "new values"), (12, "copy")]
