@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.core import cut_lineage
+from tabloom.llm.words import window_hashes
 
 UNITS = "mm cm m km g kg mg t l ml s ms min h hours minutes seconds days weeks years meters metres miles feet inches liters litres grams pounds dollars euros cents percent degrees".split()
 NUMBER, NAME, UNIT = "#0", "#name", "#unit"
+#: Words in a window; their hashes are made by joining two, four and then eight words.
 WINDOW = 8
 #: So many words beside a known start, parts of an item too short for a window are looked for.
 REACH = 4
@@ -43,14 +45,19 @@ def template(token: Column) -> Column:
     return F.when(digit, NUMBER).when(token >= _OPENER, F.lower(F.substring(token, 2, 2**31 - 1))).when(token >= _MARK, NAME).when(token.isin(UNITS), UNIT).otherwise(F.lower(token))
 
 
-def _windows(df: DataFrame, keys: list[str], widths: list[Column]) -> DataFrame:
-    """keys, place and the hash of every template window of each text, of each width. A word
-    that opens a sentence may be a name or not, so each text has a template for either."""
+def _windows(df: DataFrame, keys: list[str], short: list[Column]) -> DataFrame:
+    """keys, place and the hash of every template window of each text: those of ``WINDOW``
+    words, and those of each ``short`` width. A word that opens a sentence may be a name or
+    not, so each text has a template for either."""
     df = df.select(*keys, tokens(F.col("text")).alias("tokens"))
     df = df.select(*keys, "tokens", F.transform("tokens", lambda t: F.xxhash64(template(t))).alias("runs"))
     named = F.zip_with("tokens", "runs", lambda t, h: F.when(t >= _OPENER, F.xxhash64(F.lit(NAME))).otherwise(h))
     df = df.select(*keys, "runs", named.alias("named"))
     df = df.select(*keys, F.explode_outer(F.array_distinct(F.array("runs", "named"))).alias("runs"))
+    df = df.select(*keys, "runs", window_hashes("runs", 1).alias("twos"))
+    df = df.select(*keys, "runs", window_hashes("twos", 2).alias("fours"))
+    df = df.select(*keys, "runs", window_hashes("fours", 4).alias("eights"))
+    full = F.transform("eights", lambda h, i: F.struct(i.alias("place"), h.alias("window")))
 
     def windows(width: Column) -> Column:
         n = F.greatest(F.size("runs") - width + 1, F.lit(0))
@@ -58,7 +65,7 @@ def _windows(df: DataFrame, keys: list[str], widths: list[Column]) -> DataFrame:
         return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice("runs", i + 1, width)).alias("window")))
 
     # The plain generator would filter empty arrays first, by computing all steps once more.
-    return df.select(*keys, F.explode_outer(F.concat(*map(windows, widths))).alias("w")).select(*keys, "w.place", "w.window")
+    return df.select(*keys, F.explode_outer(F.concat(full, *map(windows, short))).alias("w")).select(*keys, "w.place", "w.window")
 
 
 def _coded(tokens: str, name: str) -> list[Column]:
@@ -128,14 +135,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = items.withColumn("item", F.xxhash64("text")).withColumn("size", F.size(tokens(F.col("text"))))
     items = cut_lineage(items, spark, "items")
-    asked = _windows(items.where("size > 0"), ["item", "size"], [F.least("size", F.lit(WINDOW))]).where("window is not null").distinct().withColumnRenamed("place", "item_place")
-    asked = cut_lineage(asked, spark, "item-windows")
+    # An item shorter than a window is looked up whole.
+    whole = _windows(items.where(F.col("size").between(1, WINDOW - 1)), ["item", "size"], [F.col("size")])
+    asked = _windows(items.where(F.col("size") >= WINDOW), ["item", "size"], []).union(whole).where("window is not null").distinct()
+    asked = cut_lineage(asked.withColumnRenamed("place", "item_place"), spark, "item-windows")
     if asked.count() <= MAX_BROADCAST:
         asked = F.broadcast(asked)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    # An item shorter than a window is looked up whole.
     short = [r["size"] for r in items.where(F.col("size").between(1, WINDOW - 1)).select("size").distinct().collect()]
-    met = _windows(texts, ["doc_id", "text_key"], [F.lit(w) for w in [WINDOW, *sorted(short)]]).join(asked, "window")
+    met = _windows(texts, ["doc_id", "text_key"], [F.lit(w) for w in sorted(short)]).join(asked, "window")
     # Windows that keep their distance agree on where the item starts. Words put in or left out
     # move the rest of it, so starts less than an item apart are looked at as one passage.
     met = met.select("doc_id", "text_key", "item", "size", (F.col("place") - F.col("item_place")).alias("start")).distinct()
@@ -162,6 +170,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     equal = F.size(F.filter("same", lambda p: p["a"] == p["b"]))
     found = found.select("doc_id", "text_key", "item_id", "size", "n_words", (F.col("n_words") / F.col("size")).alias("share"), slots.alias("slots"), equal.alias("n_equal"), "same")
     changed = F.size(F.filter("slots", lambda p: p["a"] != p["b"])).cast("long")
+    # Spark would move the filters below into the join, and copy all steps since into each.
+    found = cut_lineage(found, spark, "passages")
     # Any number would do for an item that is but a number.
     found = found.where((F.col("size") >= WINDOW) | (F.col("n_equal") > 0))
     found = found.where(F.col("share") >= min_share).where((F.col("n_equal") >= ENOUGH * F.size("same")) | _replaced_alike(F.filter("same", lambda p: p["slot"])))
