@@ -1,13 +1,13 @@
-"""Ready-made corpus jobs over a folder of Parquet tables (``documents``, ``labels`` and
-``benchmark``); each takes (spark, data_dir) and returns one row for each document unless
-it says otherwise."""
+"""Ready-made corpus jobs over a folder of Parquet tables (``documents``, ``labels``,
+``benchmark`` and ``embeddings``); each takes (spark, data_dir) and
+returns one row for each document unless it says otherwise."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.core import read_table
+from tabloom.core import cut_lineage, read_table
 from tabloom.llm.decontamination import find_benchmark_items
 from tabloom.llm.jaccard_join import jaccard_groups
 from tabloom.llm.language_id import identify_language
@@ -17,7 +17,10 @@ from tabloom.llm.quality_classifier import score_quality
 from tabloom.llm.quality_rules import quality_rules
 from tabloom.llm.sharding import hilbert_shards
 from tabloom.llm.token_counts import count_tokens
+from tabloom.llm.top_k_search import top_k
 from tabloom.llm.toxicity import score_toxicity
+from tabloom.llm.vector_codes import digest, encode_vectors, learn_codebooks
+from tabloom.llm.vectors import whole_vectors
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -86,3 +89,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     out = identify_language(docs, docs.where(~held_out(5, 0)))
     return out.select("doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others."""
+    vectors = cut_lineage(whole_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", 64), spark, "vectors")
+    return top_k(vectors, vectors.where("key % 20 = 0"), 20)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in codes of 16 parts, with the error of each and of its label."""
+    rows = read_table(spark, data_dir, "embeddings")
+    vectors = cut_lineage(whole_vectors(rows, "vec_id", "embedding", 256, keep=["label"]), spark, "vectors")
+    books = learn_codebooks(vectors, parts=16, entries=64, rounds=2)
+    coded = cut_lineage(encode_vectors(vectors, books), spark, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("key").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(digest(books)).alias("codebooks_sha256")
+    )
