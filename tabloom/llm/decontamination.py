@@ -123,7 +123,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``;
     other columns are ignored. Returns a row for each document and item: doc_id, item_id,
     n_words (words of the item that stand there, also with others put between), share (of all its words), changed
-    (values that differ) and kind (``copy`` or ``new values``).
+    (values that differ), kind (``copy`` or ``new values``) and text_key (a hash of the text).
 
     Words are runs of letters and digits, without case. An item counts if ``min_share`` of
     its words stand there, eight of them (or all of a shorter item) in a row, and if three quarters of
@@ -177,4 +177,4 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     found = found.where(F.col("share") >= min_share).where((F.col("n_equal") >= ENOUGH * F.size("same")) | _replaced_alike(F.filter("same", lambda p: p["slot"])))
     found = found.groupBy("doc_id", "text_key", "item_id").agg(F.max(F.struct("n_words", (-changed).alias("same_values"), "share")).alias("m"))
     changed = -F.col("m.same_values")
-    return found.select("doc_id", "item_id", "m.n_words", "m.share", changed.alias("changed"), F.when(changed == 0, "copy").otherwise("new values").alias("kind"))
+    return found.select("doc_id", "item_id", "m.n_words", "m.share", changed.alias("changed"), F.when(changed == 0, "copy").otherwise("new values").alias("kind"), "text_key")

@@ -260,7 +260,7 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80, group_ngrams:
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored. Returns one
     row for each row of ``docs``: doc_id, n_shingles (distinct n-grams), component_id (the
     smallest doc_id reachable by links, itself included), n_links (documents it links
-    with) and set_key (equal for equal sets, NULL for none).
+    with), set_key (equal for equal sets, NULL for none) and text_key (a hash of the text).
 
     Words are lower-cased in A-Z and end at white space. A text of fewer than ``n`` words
     has its whole word sequence as one n-gram. NULL, empty and blank texts have no n-gram
@@ -301,5 +301,5 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80, group_ngrams:
     each = each.join(joined, "set_key", "left").join(links, "set_key", "left")
     whole = Window.partitionBy(F.coalesce("component", "set_key"))
     each = each.select("set_key", F.min("lowest").over(whole).alias("low"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    rows = signed.select("doc_id", "n_shingles", "set_key").join(each, "set_key", "left")
-    return rows.select("doc_id", "n_shingles", F.coalesce("low", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "set_key")
+    rows = signed.select("doc_id", "n_shingles", "set_key", "text_key").join(each, "set_key", "left")
+    return rows.select("doc_id", "n_shingles", F.coalesce("low", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "set_key", "text_key")

@@ -30,7 +30,7 @@ def held_out(folds: int, fold: int) -> Column:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles overlap by 90 %."""
-    return jaccard_groups(read_table(spark, data_dir, "documents"), n=3, percent=90).drop("set_key")
+    return jaccard_groups(read_table(spark, data_dir, "documents"), n=3, percent=90).drop("set_key", "text_key")
 
 
 def hilbert_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def hilbert_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items: one row for each pair."""
-    return find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).drop("text_key")
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

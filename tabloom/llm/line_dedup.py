@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.core import cut_lineage
+from tabloom.core import cut_lineage, qcol
 from tabloom.llm.words import WHITE, ascii_lower
 
 _FIRST = -(2**63)
@@ -78,16 +78,16 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     for i in range(batches):
         runs.add(held.where(F.col("batch") == i).select("doc_id", "line"))
     repeated = cut_lineage(runs.lines().where(F.col("docs") >= min_docs), spark, "repeated-lines")
-    gone = held.join(repeated, "line").where("doc_id < last").groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
+    gone = held.join(repeated, "line").where("doc_id < last").groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
 
     others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    df = docs.select(*[F.col(f"`{c}`") for c in others], number.alias("_doc")).join(gone.withColumnRenamed("doc_id", "_doc"), "_doc", "left")
-    df = df.withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
-    hashed = F.transform("_lines", lambda line: F.struct(line.alias("line"), _line_hash(line, min_chars).alias("hash")))
-    stays = F.filter(hashed, lambda x: ~F.coalesce(F.array_contains("_gone", x["hash"]), F.lit(False)))
-    kept = F.when(F.col("_gone").isNull(), F.col("_lines")).otherwise(F.transform(stays, lambda x: x["line"]))
-    df = df.withColumn("_kept", kept)
+    df = docs.select(F.struct(*[qcol(c) for c in others]).alias("row"), number.alias("doc_id"), F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
+    df = df.join(gone, "doc_id", "left")
+    hashed = F.transform("lines", lambda line: F.struct(line.alias("line"), _line_hash(line, min_chars).alias("hash")))
+    stays = F.filter(hashed, lambda x: ~F.coalesce(F.array_contains("gone", x["hash"]), F.lit(False)))
+    kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.transform(stays, lambda x: x["line"]))
+    df = df.withColumn("kept", kept)
     return df.select(
-        *[F.array_join("_kept", "\n").alias(c) if c == "text" else F.col(f"`{c}`") for c in others],
-        F.size("_lines").cast("long").alias("n_lines"), (F.size("_lines") - F.size("_kept")).cast("long").alias("n_dropped"),
+        *[(F.array_join("kept", "\n") if c == "text" else F.col("row")[c]).alias(c) for c in others],
+        F.size("lines").cast("long").alias("n_lines"), (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
     )
