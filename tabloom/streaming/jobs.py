@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabloom.core import wall_micros
+from tabloom.core import ntz_from_micros, wall_micros
 from tabloom.operators.activity import normal_change_type
 from tabloom.sources.files import TIMESTAMP_TEXT, TIMESTAMP_JSON
 
@@ -127,68 +127,58 @@ def dedupe_stream(
     return run_until_caught_up(query)
 
 
-def _versioned_upsert(target: str):
-    """A ``foreachBatch`` function that stores each batch's updated rows under
-    ``target/batch=<id>``; the current table is the latest row per key."""
+ACTIVITY_SCHEMA = "window_start timestamp_ntz, module_id int, actions long"
+#: After so many batches their counts are added up in one folder.
+COMPACT_EVERY = 20
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    return write
+def _counts(spark: SparkSession, target: str, last: float = float("inf")) -> DataFrame:
+    """The counts of all batches up to ``last``: an earlier sum, and each batch since."""
+    sums = [i for i in _stored(spark, target, "upto=") if i < last][-1:]
+    since = [i for i in _stored(spark, target, "batch=") if i <= last and i > max(sums, default=-1)]
+    paths = [f"{target}/upto={i}" for i in sums] + [f"{target}/batch={i}" for i in since]
+    rows = spark.read.schema(ACTIVITY_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], ACTIVITY_SCHEMA)
+    return _summed(rows)
 
 
-def latest_per_key(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The current rows of a table written by :func:`_versioned_upsert`."""
-    log = spark.read.schema(schema + ", batch long").parquet(target)
-    values = [c.split()[0] for c in schema.split(",") if c.split()[0] not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "module_id").agg(F.sum("actions").alias("actions"))
 
 
-ACTIVITY_SCHEMA = "window_start timestamp_ntz, module_id int, actions long"
+def module_activity_stream(stream: DataFrame, target: str, checkpoint: str, event_time: str = "current_datetime") -> StreamingQuery:
+    """Logged actions per module in one-hour event-time windows.
 
+    Every micro-batch stores the counts of its own rows under its batch id, so a batch that
+    is run again replaces them. :func:`module_activity_table` adds them up: a row counts
+    however late it arrives, open windows show their count so far, and no window has to be
+    kept in memory. Rows without a time or module have a NULL there."""
+    spark, hour = stream.sparkSession, 3_600_000_000
+    micros = F.unix_micros(_event_of(stream, event_time))
+    timed = stream.select(ntz_from_micros(micros - F.pmod(micros, F.lit(hour))).alias("window_start"), "module_id", F.lit(1).cast("long").alias("actions"))
 
-def module_activity_stream(
-    stream: DataFrame, target: str, checkpoint: str, lateness: str = "73 hours", event_time: str = "current_datetime"
-) -> StreamingQuery:
-    """Logged actions per module in one-hour event-time windows. Rows up to
-    ``lateness`` late still count. Each micro-batch stores the windows it changed;
-    a window's row is final once the watermark passes its end, after which its state
-    is dropped."""
-    timed = stream.withColumn(EVENT, _event_of(stream, event_time)).withColumn(
-        "window_start", F.date_trunc("hour", F.col(event_time))
-    )
-    # The wall-clock hour is fixed by the event-time window, so it adds no groups.
-    counts = (
-        timed.withWatermark(EVENT, lateness)
-        .groupBy(F.window(EVENT, "1 hour"), "window_start", "module_id")
-        .agg(F.count(F.lit(1)).alias("actions"))
-        .select(F.col("window_start").cast("timestamp_ntz").alias("window_start"), "module_id", "actions")
-    )
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_versioned_upsert(target))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    def store(batch: DataFrame, batch_id: int) -> None:
+        _summed(batch).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            _counts(spark, target, batch_id).write.mode("overwrite").parquet(f"{target}/upto={batch_id}")
+
+    query = timed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return run_until_caught_up(query)
 
 
 def module_activity_table(spark: SparkSession, target: str) -> DataFrame:
-    return latest_per_key(spark, target, ["window_start", "module_id"], ACTIVITY_SCHEMA)
+    """The counts per window and module that a stream has stored under ``target``."""
+    return _counts(spark, target)
 
 
 SUMMARY_SCHEMA = "file_id long, last_change_type string, last_change_date timestamp_ntz, last_change_id long, change_count long"
 
 
-def file_registry_stream(
-    files: DataFrame, changes: DataFrame, target: str, checkpoint: str, lateness: str = "3 days"
-) -> StreamingQuery:
+def file_registry_stream(files: DataFrame, changes: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Keep a per-file change summary current while the change log streams in.
 
-    Copies of a change (same id) are dropped by a watermarked de-duplication; NULL
-    types and unknown files are ignored; each micro-batch is merged into the stored
+    NULL types and unknown files are ignored. The ids of counted changes are kept under
+    ``target/ids=<batch id>``, so that a copy is known as one however late it comes; of
+    these, a batch reads those between its own smallest and largest id. Each micro-batch is merged into the stored
     summary, whose versions live under ``target/v=<batch id>``. A late change never
     overrides a newer one, because the merge keeps the greatest (date, id)."""
     known = files.select("file_id")
@@ -196,15 +186,19 @@ def file_registry_stream(
         changes.where(F.col("change_type").isNotNull())
         .withColumn("change_type", normal_change_type(F.col("change_type")))
         .join(known, "file_id", "left_semi")
-        .withColumn(EVENT, _event_of(changes, "change_date"))
-        .withWatermark(EVENT, lateness)
-        .dropDuplicates(["change_id", "change_date", EVENT])
-        .drop(EVENT)
     )
     spark = files.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         order = F.struct("change_date", "change_id")
+        batch = batch.dropDuplicates(["change_id"])
+        earlier = [f"{target}/ids={i}" for i in _stored(spark, target, "ids=") if i < batch_id]
+        low, high = batch.agg(F.min("change_id"), F.max("change_id")).first()
+        if earlier and low is not None:
+            counted = spark.read.schema("change_id long").parquet(*earlier).where(F.col("change_id").between(low, high))
+            batch = batch.join(counted, "change_id", "left_anti")
+        batch.write.mode("overwrite").parquet(f"{target}/ids={batch_id}")
+        batch = spark.read.schema(batch.schema).parquet(f"{target}/ids={batch_id}")
         fresh = batch.groupBy("file_id").agg(
             F.max_by("change_type", order).alias("last_change_type"),
             F.max("change_date").alias("last_change_date"),
@@ -232,7 +226,8 @@ def file_registry_stream(
     return run_until_caught_up(query)
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
+def _stored(spark: SparkSession, target: str, prefix: str) -> list[int]:
+    """The batch ids of the complete folders ``target/<prefix><id>``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(target)
@@ -242,13 +237,13 @@ def _versions(spark: SparkSession, target: str) -> list[int]:
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[len(prefix):]))
     return sorted(out)
 
 
 def _latest_version(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    versions = [v for v in _versions(spark, target) if before is None or v < before]
+    versions = [v for v in _stored(spark, target, "v=") if before is None or v < before]
     if not versions:
         return None
     return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{target}/v={versions[-1]}")
