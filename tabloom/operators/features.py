@@ -83,7 +83,7 @@ def fit_categories(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return placed.withColumn("code", (F.col("code") - 1).cast("double"))
 
 
-def _dictionary(params: DataFrame, col: str) -> list[tuple[str, float]]:
+def category_codes(params: DataFrame, col: str) -> list[tuple[str, float]]:
     rows = params.where(F.col("column_name") == col).select("category", "code").orderBy("code").collect()
     return [(r["category"], r["code"]) for r in rows]
 
@@ -117,7 +117,7 @@ def encode_dummies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     params = fit_categories(df, todo) if todo else None
     dummies = []
     for c in todo:
-        for cat, _ in _dictionary(params, c):
+        for cat, _ in category_codes(params, c):
             dummies.append(F.coalesce(qcol(c).cast("string") == F.lit(cat), F.lit(False)).cast("int").alias(f"{c}_{cat}"))
     rest = [qcol(c) for c in df.columns if c not in todo]
     return df.select(*dummies, *rest)
@@ -130,7 +130,7 @@ def encode_one_hot(df: DataFrame, cols: Sequence[str], params: DataFrame) -> Dat
     require_columns(df, cols)
     encoded = []
     for c in cols:
-        for cat, _ in _dictionary(params, c):
+        for cat, _ in category_codes(params, c):
             encoded.append(
                 F.coalesce(qcol(c).cast("string") == F.lit(cat), F.lit(False)).cast("double").alias(f"{c}_{cat}")
             )

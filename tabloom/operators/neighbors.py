@@ -1,149 +1,173 @@
-"""Exact k-nearest-neighbour search for imputation and SMOTE, without comparing all
-pairs of rows.
-
-1. Candidates are reduced per distinct feature vector: rows sharing a vector sit
-   at the same distance from any query, so only the ``k`` (or ``k + 1``) smallest
-   keys of each vector can ever be chosen. A hot vector is first cut by a salt so
-   no single task ranks all of its rows.
-2. Queries are the distinct feature vectors that need neighbours.
-3. Space is cut into a grid of cubic cells. Each query vector is joined, by cell
-   coordinates, with the candidates of its own and the adjacent cells (3^d cells).
-   A candidate outside that block is farther than one cell width plus the query's
-   distance to the nearest face of its own cell, so a query whose k-th distance
-   found is within that reach has its exact answer. The others go to
-   the next round with cells four times as wide; once a cell spans the whole data, every
-   query is answered.
+"""Exact k-nearest-neighbour search for imputation and SMOTE, over any number of features.
+
+1. Candidates are reduced per distinct feature vector: rows sharing a vector sit at the
+   same distance from any query, so only the few with the smallest keys can be chosen.
+2. A bounded sample decides where space is halved, again and again, until a leaf holds about
+   ``LEAF_ROWS`` candidates. Each leaf has the box that its candidates span.
+3. A query first searches the leaf it falls into. The k-th distance found there is a bound:
+   only leaves whose box lies nearer can hold anything better, and these are searched next.
 
 Ties in distance are broken by the smaller key, then by the remaining values."""
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.core import cut_lineage, present, qcol, require_columns, seeded_hash, with_position
 
 SALTS = 64
-# Cell widths grow by this factor between search rounds.
-GROWTH = 4.0
-# First cell width, as a multiple of the width that holds about 2k candidates.
-FIRST_CELL = 2.5
-# Most feature dimensions for the grid search (3^d neighbouring cells per query).
-MAX_GRID_DIMS = 6
-
-
-def _vec(i: int) -> str:
-    return f"_f{i}"
-
-
-def _qvec(i: int) -> str:
-    return f"_q{i}"
-
-
-def reduce_candidates(cands: DataFrame, d: int, key: str, keep: int, by: Sequence[str] = (), tie: Sequence[str] = ()) -> DataFrame:
-    """At most ``keep`` rows per (group, feature vector): those with the smallest key."""
-    vec = [F.col(_vec(i)) for i in range(d)]
-    part = [qcol(b) for b in by] + vec
+#: Candidates in a leaf, about, and the most levels of halving (the tree is sent to all tasks).
+LEAF_ROWS, MAX_LEVELS = 2_000, 14
+#: Sampled vectors for each leaf.
+SAMPLE_PER_LEAF = 16
+#: Queries that one task holds against a leaf; more are dealt to several tasks.
+LEAF_QUERIES = 20_000
+
+
+class LeafTree:
+    """A complete binary tree over feature vectors; node i has the children 2i + 1 and 2i + 2."""
+
+    def __init__(self, sample: np.ndarray, levels: int):
+        self.levels = levels
+        self.inner = 2**levels - 1
+        self.axis, self.cut = np.zeros(self.inner, np.int64), np.zeros(self.inner)
+        todo = [(0, sample)] if self.inner else []
+        while todo:
+            node, rows = todo.pop()
+            if len(rows):
+                self.axis[node] = axis = int(np.argmax(np.ptp(rows, axis=0)))
+                self.cut[node] = np.median(rows[:, axis])
+            below = rows[:, self.axis[node]] < self.cut[node]
+            if 2 * node + 1 < self.inner:
+                todo += [(2 * node + 1, rows[below]), (2 * node + 2, rows[~below])]
+
+    def leaf(self, rows: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(rows), np.int64)
+        for _ in range(self.levels):
+            node = 2 * node + 1 + (rows[np.arange(len(rows)), self.axis[node]] >= self.cut[node])
+        return node - self.inner
+
+    def set_boxes(self, leaves: Sequence[int], low: np.ndarray, high: np.ndarray) -> None:
+        """Tell the tree what its leaves span; the others are empty."""
+        self.low = np.full((2 * self.inner + 1, low.shape[1]), np.inf)
+        self.high = -self.low
+        at = np.array(leaves, np.int64) + self.inner
+        self.low[at], self.high[at] = low, high
+        for node in range(self.inner - 1, -1, -1):
+            self.low[node] = np.minimum(self.low[2 * node + 1], self.low[2 * node + 2])
+            self.high[node] = np.maximum(self.high[2 * node + 1], self.high[2 * node + 2])
+
+    def within(self, rows: np.ndarray, bound: np.ndarray) -> list[np.ndarray]:
+        """For each row the leaves that may hold a point at a squared distance of ``bound`` or less."""
+        row, node = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+        for level in range(self.levels + 1):
+            gap = np.maximum(np.maximum(self.low[node] - rows[row], rows[row] - self.high[node]), 0)
+            # Rounding must not hide a point on the edge of a box.
+            near = np.isfinite(gap).all(axis=1) & ((gap**2).sum(axis=1) * (1 - 1e-9) <= bound[row])
+            row, node = row[near], node[near]
+            if level < self.levels:
+                row, node = np.repeat(row, 2), np.repeat(2 * node + 1, 2) + np.tile([0, 1], len(node))
+        by = np.argsort(row, kind="stable")
+        return np.split(node[by] - self.inner, np.searchsorted(row[by], np.arange(1, len(rows))))
+
+
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_numpy()) if len(vectors) else np.zeros((0, 1))
+
+
+def reduce_candidates(cands: DataFrame, key: str, keep: int, by: Sequence[str] = (), tie: Sequence[str] = ()) -> DataFrame:
+    """At most ``keep`` rows per (group, feature vector ``_f``): those with the smallest key.
+    A hot vector is first cut by a salt, so that no task ranks all of its rows."""
+    part = [*[qcol(b) for b in by], F.col("_f")]
     order = [qcol(key)] + [qcol(t) for t in tie]
-    salted = cands.withColumn("_salt", F.pmod(F.xxhash64(qcol(key)), F.lit(SALTS)))
-    first = salted.withColumn("_rn", F.row_number().over(Window.partitionBy(*part, "_salt").orderBy(*order))).where(
-        F.col("_rn") <= keep
-    )
-    return (
-        first.withColumn("_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
-        .where(F.col("_rn") <= keep)
-        .drop("_rn", "_salt")
-    )
-
-
-def nearest(
-    queries: DataFrame,
-    cands: DataFrame,
-    d: int,
-    k: int,
-    key: str,
-    by: Sequence[str] = (),
-    tie: Sequence[str] = (),
-) -> DataFrame:
-    """For each distinct query vector (columns ``_q0..``, plus ``by``), its ``k``
-    nearest candidates (columns ``_f0..``, ``key``, payload; same ``by`` group) with
-    ``_rank`` 1..k and squared distance ``_d2``."""
-    if d > MAX_GRID_DIMS:
-        raise ValueError(f"grid search supports at most {MAX_GRID_DIMS} features")
+    salt = F.pmod(F.xxhash64(qcol(key)), F.lit(SALTS))
+    for keys in ([*part, salt], part):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        cands = cands.withColumn("_rn", place).where(F.col("_rn") <= keep).drop("_rn")
+    return cands
+
+
+def _search_leaf(k: int, order: Sequence[str], schema: list[str]):
+    def search(queries: pa.Table, cands: pa.Table) -> pa.Table:
+        cands = cands.sort_by([(c, "ascending") for c in order])
+        q, f = _matrix(queries["_q"].to_pandas()), _matrix(cands["_f"].to_pandas())
+        who, which, far = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        step = max(1, 2_000_000 // max(1, len(f)))
+        for a in range(0, len(q) if len(f) else 0, step):
+            d2 = np.zeros((len(q[a : a + step]), len(f)))
+            for x, y in zip(q[a : a + step].T, f.T):
+                d2 += (x[:, None] - y) ** 2
+            last = np.partition(d2, min(k, len(f)) - 1, axis=1)[:, min(k, len(f)) - 1]
+            row, col = np.nonzero(d2 <= last[:, None])
+            by = np.lexsort([col, d2[row, col], row])
+            row, col = row[by], col[by]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < k
+            who.append(row[first] + a)
+            which.append(col[first])
+            far.append(d2[row[first], col[first]])
+        who, which = np.concatenate(who), np.concatenate(which)
+        found = {"_q": queries["_q"].take(who), "_d2": pa.array(np.concatenate(far))}
+        return pa.table({c: found[c] if c in found else cands[c].take(which) for c in schema})
+
+    return search
+
+
+def _search(visits: DataFrame, cands: DataFrame, k: int, by: list[str], order: list[str]) -> DataFrame:
+    """The ``k`` nearest candidates in each leaf that a query visits (``_leaf``)."""
+    group = [*by, "_leaf"]
+    parts = visits.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / LEAF_QUERIES).alias("_parts"))
+    dealt = visits.join(parts, group).withColumn("_part", F.pmod(F.xxhash64("_q"), "_parts"))
+    held = cands.join(parts, group).withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
+    schema = cands.drop("_leaf").withColumns({"_q": F.col("_f"), "_d2": F.lit(0.0)}).schema
+    group.append("_part")
+    pairs = dealt.select(*group, "_q").groupBy(*group).cogroup(held.groupBy(*group))
+    return pairs.applyInArrow(_search_leaf(k, order, schema.names), schema)
+
+
+def nearest(queries: DataFrame, cands: DataFrame, k: int, key: str, by: Sequence[str] = (), tie: Sequence[str] = ()) -> DataFrame:
+    """For each distinct query vector (``_q``, an array of doubles, plus ``by``), its ``k``
+    nearest candidates (``_f``, ``key``, ``tie`` and others; same ``by`` group) with
+    ``_rank`` 1..k and squared distance ``_d2``. All vectors have the same length; ``by``
+    and ``key`` are never NULL."""
     spark = cands.sparkSession
-    by = list(by)
-    # The reduced candidates feed every round: computed once, read back as a scan.
-    cands = cut_lineage(cands, spark, "knn_candidates")
-    qv = [_qvec(i) for i in range(d)]
-    fv = [_vec(i) for i in range(d)]
-    # Spans bound the search; interquartile ranges give the density of the bulk, so the
-    # first cells hold about 2k candidates even when a long tail stretches the span.
-    probes = [F.min(c) for c in fv] + [F.max(c) for c in fv] + [F.percentile_approx(c, [0.25, 0.75], 1000) for c in fv]
-    ext = cands.agg(*probes, F.count(F.lit(1))).first()
-    qext = queries.agg(*[F.min(c) for c in qv], *[F.max(c) for c in qv]).first()
-    n = ext[3 * d]
-    span = 0.0
-    volume = 1.0
-    for i in range(d):
-        lo = min(x for x in (ext[i], qext[i], 0.0 if ext[i] is None else ext[i]) if x is not None)
-        hi = max(x for x in (ext[d + i], qext[d + i], 0.0 if ext[d + i] is None else ext[d + i]) if x is not None)
-        span = max(span, hi - lo)
-        q = ext[2 * d + i] or [0.0, 0.0]
-        spread = (q[1] - q[0]) if q[1] is not None and q[0] is not None else 0.0
-        volume *= spread if spread > 0 else max((hi - lo) / 100.0, 1e-9)
-    span = span or 1.0
-    cell = min(span, FIRST_CELL * (2.0 * k * volume / max(n, 1)) ** (1.0 / max(d, 1))) if n else span
-    offsets = list(itertools.product((-1, 0, 1), repeat=d))
-    off_arr = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
-    remaining = queries.select(*by, *qv).distinct()
-    answers = []
-    for _ in range(64):
-        final = cell >= span
-        cc = cands.select("*", *[F.floor(F.col(f) / cell).cast("long").alias(f"_c{i}") for i, f in enumerate(fv)])
-        qx = remaining.select(*by, *qv, F.explode(off_arr).alias("_off")).select(
-            *by, *qv, *[(F.floor(F.col(q) / cell).cast("long") + F.col("_off")[i]).alias(f"_c{i}") for i, q in enumerate(qv)]
-        )
-        joined = qx.join(cc, by + [f"_c{i}" for i in range(d)])
-        d2 = sum((F.col(q) - F.col(f)) * (F.col(q) - F.col(f)) for q, f in zip(qv, fv)) if d else F.lit(0.0)
-        w = Window.partitionBy(*by, *qv).orderBy("_d2", qcol(key), *[qcol(t) for t in tie])
-        top = (
-            joined.withColumn("_d2", d2)
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= k)
-            .drop(*[f"_c{i}" for i in range(d)])
-        )
-        top = cut_lineage(top, spark, "knn_round")
-        if final:
-            answers.append(top)
-            break
-        # Anything outside the query's block of cells is farther than one cell width
-        # plus the query's distance to the nearest face of its own cell.
-        margin = F.least(
-            *[
-                F.least(F.col(q) - F.floor(F.col(q) / cell) * cell, (F.floor(F.col(q) / cell) + 1) * cell - F.col(q))
-                for q in qv
-            ],
-            F.lit(cell),
-        ) if d else F.lit(0.0)
-        reach = F.lit(cell) + margin
-        stats = top.groupBy(*by, *qv).agg(F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_kd2"))
-        done = stats.where((F.col("_n") >= k) & (F.col("_kd2") <= reach * reach)).select(*by, *qv)
-        answers.append(top.join(done, by + qv, "left_semi"))
-        remaining = cut_lineage(remaining.join(done, by + qv, "left_anti"), spark, "knn_left")
-        if remaining.isEmpty():
-            break
-        cell *= GROWTH
-    out = answers[0]
-    for a in answers[1:]:
-        out = out.unionByName(a)
-    return out
-
-
-def _features(df: DataFrame, features: Sequence[str]):
-    return [present(df, c).cast("double").alias(_vec(i)) for i, c in enumerate(features)]
+    by, order = list(by), [key, *tie]
+    # The reduced candidates feed both searches: computed once, read back as a scan.
+    cands = cut_lineage(cands, spark, "neighbour-candidates")
+    n, size = cands.agg(F.count(F.lit(1)), F.max(F.size("_f"))).first()
+    if not n:
+        return cands.withColumns({"_q": F.col("_f"), "_d2": F.lit(0.0), "_rank": F.lit(0)})
+    levels = min(MAX_LEVELS, int(np.ceil(np.log2(max(1.0, n / LEAF_ROWS)))))
+    share = min(1.0, SAMPLE_PER_LEAF * 2**levels / n)
+    drawn = cands.where(F.pmod(F.xxhash64("_f", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)) if levels else cands.limit(0)
+    tree = LeafTree(np.array(sorted(r["_f"] for r in drawn.select("_f").collect()), float).reshape(-1, size), levels)
+
+    leaf_of = F.pandas_udf(lambda v: pd.Series(tree.leaf(_matrix(v))), "long")
+    cands = cut_lineage(cands.withColumn("_leaf", leaf_of("_f")), spark, "neighbour-leaves")
+    spans = cands.groupBy("_leaf").agg(*[f(F.col("_f")[i]) for f in (F.min, F.max) for i in range(size)]).collect()
+    boxes = np.array([r[1:] for r in spans], float)
+    tree.set_boxes([r["_leaf"] for r in spans], boxes[:, :size], boxes[:, size:])
+
+    asked = queries.select(*by, "_q").distinct()
+    own = cut_lineage(_search(asked.withColumn("_leaf", leaf_of("_q")), cands, k, by, order), spark, "own-leaf")
+    reached = own.groupBy(*by, "_q").agg(F.when(F.count(F.lit(1)) >= k, F.max("_d2")).alias("_reach"))
+    within = F.pandas_udf(lambda v, reach: pd.Series(tree.within(_matrix(v), reach.fillna(np.inf).to_numpy())), "array<long>")
+    more = asked.join(reached, [*by, "_q"], "left").withColumn("_home", leaf_of("_q")).withColumn("_leaf", F.explode(within("_q", "_reach")))
+    found = own.unionByName(_search(more.where("_leaf <> _home").select(*by, "_q", "_leaf"), cands, k, by, order))
+    rank = F.row_number().over(Window.partitionBy(*by, "_q").orderBy("_d2", *[qcol(c) for c in order]))
+    return found.withColumn("_rank", rank).where(F.col("_rank") <= k)
+
+
+def _vector(df: DataFrame, features: Sequence[str]) -> Column:
+    """The features as one array of doubles; NULL if one is missing. Adding 0.0 makes
+    a negative zero a plain one."""
+    values = F.array(*[present(df, c).cast("double") + F.lit(0.0) for c in features])
+    return F.when(F.forall(values, lambda x: x.isNotNull()), values)
 
 
 def impute_knn(df: DataFrame, col: str, key: str, features: Sequence[str] = (), k: int = 3) -> DataFrame:
@@ -153,108 +177,62 @@ def impute_knn(df: DataFrame, col: str, key: str, features: Sequence[str] = (),
     Without features, or for a row missing a feature, the gap gets the rounded
     column mean."""
     require_columns(df, [col, key, *features])
-    features = list(features)
-    d = len(features)
     v = present(df, col).cast("double")
     mean = df.agg(F.avg(v)).first()[0]
     fallback = F.lit(None).cast("double") if mean is None else F.lit(float(round(mean)))
-    if d == 0:
+    if not features:
         return df.withColumn(col, F.coalesce(v, fallback))
-    complete = F.lit(True)
-    for c in features:
-        complete = complete & present(df, c).isNotNull()
-    cands = df.where(v.isNotNull() & complete).select(*_features(df, features), qcol(key), v.alias("_value"))
-    cands = reduce_candidates(cands, d, key, k, tie=["_value"])
-    queries = df.where(v.isNull() & complete).select(*[present(df, c).cast("double").alias(_qvec(i)) for i, c in enumerate(features)])
-    nn = nearest(queries, cands, d, k, key, tie=["_value"])
-    fills = nn.groupBy(*[_qvec(i) for i in range(d)]).agg(F.bround(F.avg("_value"), 0).alias("_fill"))
-    keyed = df.select("*", *[present(df, c).cast("double").alias(_qvec(i)) for i, c in enumerate(features)])
-    joined = keyed.join(fills, [_qvec(i) for i in range(d)], "left")
-    return joined.select(
-        *[F.coalesce(v, F.col("_fill"), fallback).alias(c) if c == col else qcol(c) for c in df.columns]
-    )
-
-
-def _u(seed: int, *cols) -> F.Column:
-    """A repeatable uniform number in [0, 1) from a seeded hash."""
-    return seeded_hash(seed, *cols).cast("double") / float(2**52)
-
-
-def smote(
-    df: DataFrame, features: Sequence[str], target: str, key: str, k: int = 5, seed: int = 42
-) -> DataFrame:
-    """Every complete row (features as doubles, target) plus synthetic rows that grow
-    each class to the size of the largest: ``x + u (n - x)`` for a base row x drawn
-    from the class, n one of x's ``k`` nearest other rows of the class, and ``u`` in
-    [0, 1), all drawn from seeded hashes."""
-    features = list(features)
-    require_columns(df, [target, key, *features])
-    d = len(features)
-    complete = qcol(target).isNotNull()
-    for c in features:
-        complete = complete & present(df, c).isNotNull()
-    rows = df.where(complete).select(qcol(target).alias(target), qcol(key).alias("_key"), *_features(df, features))
-    real = rows.select(*[F.col(_vec(i)).alias(c) for i, c in enumerate(features)], qcol(target))
-    sizes = {r[0]: r[1] for r in rows.groupBy(target).count().collect()}
-    if not sizes:
-        return real
-    big = max(sizes.values())
-    grow = sorted((c, big - s) for c, s in sizes.items() if s < big)
+    rows = df.withColumn("_q", _vector(df, features))
+    cands = rows.where(v.isNotNull() & F.col("_q").isNotNull()).select(F.col("_q").alias("_f"), qcol(key).alias("_key"), v.alias("_value"))
+    cands = reduce_candidates(cands.where("_key is not null"), "_key", k, tie=["_value"])
+    found = nearest(rows.where(v.isNull() & F.col("_q").isNotNull()), cands, k, "_key", tie=["_value"])
+    fills = found.groupBy("_q").agg(F.bround(F.avg("_value"), 0).alias("_fill"))
+    # Rows that have a value need no partner.
+    joined = rows.withColumn("_q", F.when(v.isNull(), F.col("_q"))).join(fills, "_q", "left")
+    return joined.select(*[F.coalesce(v, F.col("_fill"), fallback).alias(c) if c == col else qcol(c) for c in df.columns])
+
+
+def synthetic_rows(rows: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+    """New rows that grow each class of ``rows`` (``_class``, ``_key``, ``_f``: an array of doubles; none of
+    them missing) to the size of the largest: (_class, _f) with ``x + u (n - x)`` for a row x drawn from the class, n one of x's
+    ``k`` nearest other rows of the class, and ``u`` in [0, 1), all drawn from seeded hashes.
+    A class of one row has no other row to move towards: its draws repeat that row."""
+    spark = rows.sparkSession
+    sizes = {r[0]: r[1] for r in rows.groupBy("_class").count().collect()}
+    grow = sorted((c, max(sizes.values()) - s) for c, s in sizes.items() if s < max(sizes.values()))
     if not grow:
-        return real
-    spark = df.sparkSession
-    tdt = df.schema[target].dataType
+        return rows.select("_class", "_f").limit(0)
     # Draw ids 0 .. total - 1; class i owns ids [start_i, start_i + g_i).
-    starts, total = [], 0
-    for _, g in grow:
-        starts.append(total)
-        total += g
-    labels = F.array(*[F.lit(c).cast(tdt) for c, _ in grow])
-    bounds = F.array(*[F.lit(s).cast("long") for s in starts])
+    starts = np.cumsum([0] + [g for _, g in grow]).tolist()
+    labels = F.array(*[F.lit(c).cast(rows.schema["_class"].dataType) for c, _ in grow])
     counts = F.array(*[F.lit(sizes[c]).cast("long") for c, _ in grow])
-    idx = F.size(F.filter(bounds, lambda b: b <= F.col("id")))
-    draws = spark.range(total).select(
-        F.col("id").alias("_draw"),
-        F.element_at(labels, idx).alias(target),
-        F.element_at(counts, idx).alias("_size"),
-    ).withColumn("_pos", F.pmod(seeded_hash(seed, F.col(target), F.col("_draw"), F.lit("x")), F.col("_size")) + 1)
-    positioned = with_position(rows, ["_key"] + [_vec(i) for i in range(d)], name="_pos", by=[target])
-    base = draws.join(positioned, [target, "_pos"]).select(target, "_draw", "_key", *[_vec(i) for i in range(d)])
-    base = cut_lineage(base, spark, "smote_base")
-    cands = reduce_candidates(rows, d, "_key", k + 1, by=[target])
-    queries = base.select(target, *[F.col(_vec(i)).alias(_qvec(i)) for i in range(d)])
-    nn = nearest(queries, cands, d, k + 1, "_key", by=[target])
-    nn = nn.select(
-        target,
-        *[F.col(_qvec(i)) for i in range(d)],
-        F.col("_key").alias("_nkey"),
-        "_d2",
-        "_rank",
-        *[F.col(_vec(i)).alias(f"_n{i}") for i in range(d)],
-    )
-    per_draw = base.select(target, "_draw", "_key", *[F.col(_vec(i)).alias(_qvec(i)) for i in range(d)]).join(
-        nn, [target] + [_qvec(i) for i in range(d)]
-    )
-    # Drop the base row itself once (a copy of it with the same key may remain).
-    is_self = (F.col("_nkey") == F.col("_key")) & (F.col("_d2") == 0)
-    w_self = Window.partitionBy("_draw").orderBy(F.when(is_self, 0).otherwise(1), "_rank")
-    marked = per_draw.withColumn("_selfrank", F.when(is_self, F.row_number().over(w_self)))
-    others = marked.where(F.col("_selfrank").isNull() | (F.col("_selfrank") > 1))
-    w = Window.partitionBy("_draw").orderBy("_rank")
-    others = others.withColumn("_nrank", F.row_number().over(w)).where(F.col("_nrank") <= k)
-    avail = others.groupBy("_draw").agg(F.count(F.lit(1)).alias("_avail"))
-    chosen_rank = F.pmod(seeded_hash(seed, F.col(target), F.col("_draw"), F.lit("n")), F.col("_avail")) + 1
-    picked = others.join(avail, "_draw").where(F.col("_nrank") == chosen_rank)
-    u = _u(seed, F.col(target), F.col("_draw"), F.lit("u"))
-    synthetic = picked.select(
-        *[(F.col(_qvec(i)) + u * (F.col(f"_n{i}") - F.col(_qvec(i)))).alias(c) for i, c in enumerate(features)],
-        qcol(target),
-    )
-    # A class of one row has no other row to move towards: its draws repeat that row.
-    lonely = base.join(avail, "_draw", "left_anti").select(
-        *[F.col(_vec(i)).alias(c) for i, c in enumerate(features)], qcol(target)
-    )
-    return real.unionByName(synthetic).unionByName(lonely)
-
-
-__all__ = ["impute_knn", "smote", "nearest", "reduce_candidates"]
+    idx = F.size(F.filter(F.lit(starts[:-1]).cast("array<long>"), lambda b: b <= F.col("id")))
+    draws = spark.range(starts[-1]).select(F.col("id").alias("_draw"), F.element_at(labels, idx).alias("_class"), F.element_at(counts, idx).alias("_size"))
+
+    def chance(what: str) -> Column:
+        return seeded_hash(seed, F.col("_class"), F.col("_draw"), F.lit(what))
+
+    draws = draws.withColumn("_pos", F.pmod(chance("x"), F.col("_size")) + 1)
+    small = rows.where(F.col("_class").isin([c for c, _ in grow]))
+    positioned = with_position(small, ["_key", "_f"], name="_pos", by=["_class"])
+    base = cut_lineage(draws.join(positioned, ["_class", "_pos"]).select("_class", "_draw", "_key", F.col("_f").alias("_q")), spark, "drawn-rows")
+    cands = reduce_candidates(small.select("_class", "_key", "_f"), "_key", k + 1, by=["_class"])
+    near = nearest(base, cands, k + 1, "_key", by=["_class"]).groupBy("_class", "_q").agg(F.sort_array(F.collect_list(F.struct("_rank", "_key", "_d2", "_f"))).alias("_near"))
+    # The drawn row itself goes once; a copy of it may remain.
+    itself = F.transform("_near", lambda n: (n["_key"] == F.col("_key")) & (n["_d2"] == 0))
+    at = F.array_position(itself, True).cast("int")
+    picked = base.join(near, ["_class", "_q"]).withColumn("_at", F.when(at > 0, at).otherwise(k + 1))
+    picked = picked.withColumn("_near", F.filter("_near", lambda n, i: i + 1 != F.col("_at")))
+    other = F.get("_near", F.pmod(chance("n"), F.greatest(F.size("_near"), F.lit(1))).cast("int"))["_f"]
+    moved = F.zip_with("_q", F.coalesce(other, "_q"), lambda x, n: x + F.col("_u") * (n - x))
+    return picked.withColumn("_u", chance("u").cast("double") / float(2**52)).select("_class", moved.alias("_f"))
+
+
+def smote(df: DataFrame, features: Sequence[str], target: str, key: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Every complete row (features as doubles, target) plus synthetic rows that grow
+    each class to the size of the largest, as :func:`synthetic_rows` makes them."""
+    require_columns(df, [target, key, *features])
+    rows = df.select(qcol(target).alias("_class"), qcol(key).alias("_key"), _vector(df, features).alias("_f"))
+    rows = rows.where("_class is not null and _key is not null and _f is not null")
+    both = rows.select("_class", "_f").unionByName(synthetic_rows(rows, k, seed))
+    return both.select(*[F.col("_f")[i].alias(c) for i, c in enumerate(features)], F.col("_class").alias(target))

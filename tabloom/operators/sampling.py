@@ -2,8 +2,8 @@
 
 Spark's ``sample`` and ``randomSplit`` give sizes that vary and rows that depend on
 the partitioning. Here every row gets a seeded hash of its key
-(:func:`tabloom.core.seeded_hash`); rows are ranked in hash order, ties broken by the
-row's own values, and a size is an exact cut on that rank. The same seed and data
+(:func:`tabloom.core.seeded_hash`); rows are taken in hash order, ties broken by the
+row's own values, and a size is an exact cut in that order. The same seed and data
 give the same rows on any cluster."""
 
 from __future__ import annotations
@@ -11,21 +11,38 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.core import qcol, require_columns, seeded_hash, with_position
 
 HASH = "_draw"
 TOP_K_LIMIT = 100_000
+#: Rows are counted in two to the power of this many buckets, by the first bits of their hash.
+BUCKET_BITS = 12
 
 
-def _hash_ranked(df: DataFrame, key: str | Sequence[str], seed: int, by: Sequence[str] = ()) -> DataFrame:
+def _drawn(df: DataFrame, n: int, key: str | Sequence[str], seed: int, by: str | None = None) -> DataFrame:
+    """``df`` with ``_in``: whether a row is among the ``n`` lowest in hash order, of all or
+    of its ``by`` group (rows without a group go).
+
+    Rows are counted by the first bits of their hash. That tells in which bucket the n-th row
+    is, so only that bucket is sorted; no other row moves."""
     keys = [key] if isinstance(key, str) else list(key)
     require_columns(df, keys)
-    hashed = df.withColumn(HASH, seeded_hash(seed, *keys))
-    tie_break = [c for c in df.columns]
-    return with_position(hashed, [HASH] + tie_break, name="_rank", by=by)
+    hashed = df.withColumns({HASH: seeded_hash(seed, *keys), "_of": qcol(by) if by else F.lit(0)})
+    hashed = hashed.withColumn("_bucket", F.shiftright(HASH, 52 - BUCKET_BITS)).where("_of is not null")
+    counts = hashed.groupBy("_of", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.partitionBy("_of").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    nth = max(n, 1)
+    cuts = counts.withColumn("_before", before).where((F.col("_before") < nth) & (F.col("_before") + F.col("_n") >= nth))
+    cuts = cuts.select("_of", F.col("_bucket").alias("_cut"), (F.lit(n) - F.col("_before")).alias("_left"))
+    # One row for each group at most; a group of fewer rows has none and is taken whole.
+    placed = hashed.join(F.broadcast(cuts), "_of", "left")
+    sure = placed.where("_cut is null or _bucket <> _cut").withColumn("_in", F.coalesce(F.col("_bucket") < F.col("_cut"), F.lit(True)))
+    edge = with_position(placed.where("_bucket = _cut"), [HASH, *df.columns], name="_rank", by=["_of"])
+    edge = edge.withColumn("_in", F.col("_rank") <= F.col("_left"))
+    return sure.select(*[qcol(c) for c in df.columns], "_in").unionByName(edge.select(*[qcol(c) for c in df.columns], "_in"))
 
 
 def sample_rows(df: DataFrame, n: int, key: str | Sequence[str], seed: int = 42) -> DataFrame:
@@ -35,7 +52,7 @@ def sample_rows(df: DataFrame, n: int, key: str | Sequence[str], seed: int = 42)
         hashed = df.withColumn(HASH, seeded_hash(seed, *keys))
         order = [F.col(HASH)] + [qcol(c).asc_nulls_last() for c in df.columns]
         return hashed.orderBy(*order).limit(n).drop(HASH)
-    return _hash_ranked(df, keys, seed).where(F.col("_rank") <= n).drop(HASH, "_rank")
+    return _drawn(df, n, keys, seed).where("_in").drop("_in")
 
 
 def half_even(x: float) -> int:
@@ -46,7 +63,7 @@ def sample_fraction(df: DataFrame, fraction: float, key: str | Sequence[str], se
     """Exactly ``round(fraction * N)`` rows (half to even) without replacement."""
     n = df.count()
     k = half_even(fraction * n)
-    return _hash_ranked(df, key, seed).where(F.col("_rank") <= k).drop(HASH, "_rank")
+    return _drawn(df, k, key, seed).where("_in").drop("_in")
 
 
 def train_test_split(
@@ -56,10 +73,7 @@ def train_test_split(
     unstratified, fixed by the seed."""
     n = df.count()
     t = math.ceil(test_size * n) if test_size < 1 else int(test_size)
-    ranked = _hash_ranked(df, key, seed)
-    return ranked.withColumn(name, F.when(F.col("_rank") <= t, F.lit("test")).otherwise(F.lit("train"))).drop(
-        HASH, "_rank"
-    )
+    return _drawn(df, t, key, seed).withColumn(name, F.when(F.col("_in"), F.lit("test")).otherwise(F.lit("train"))).drop("_in")
 
 
 def class_sizes(df: DataFrame, target: str) -> dict:
@@ -75,8 +89,7 @@ def undersample(df: DataFrame, target: str, key: str | Sequence[str], seed: int
     if not sizes:
         return df.limit(0)
     m = min(sizes.values())
-    labelled = df.where(qcol(target).isNotNull())
-    return _hash_ranked(labelled, key, seed, by=[target]).where(F.col("_rank") <= m).drop(HASH, "_rank")
+    return _drawn(df, m, key, seed, by=target).where("_in").drop("_in")
 
 
 def oversample(df: DataFrame, target: str, key: str | Sequence[str], seed: int = 42) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.core import read_table, work_dir
+from tabloom.core import cut_lineage, qcol, read_table, work_dir
 from tabloom.operators import features, filters, neighbors, sampling
 
 FEATURES = ["pclass", "age", "sib_sp", "parch", "fare"]
@@ -79,6 +79,28 @@ def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.smote(_t(spark, data_dir, "passengers"), FEATURES, "survived", "passenger_id", k=5, seed=42)
 
 
+def balanced_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded dataset ready for training: missing ages filled from the three nearest
+    rows, sex and port of embarkation as 0/1 features, and the smaller class grown.
+
+    Rows without a fare or port are left out. ``features`` holds class, siblings, parents, fare,
+    one value for each sex and port as stored, in sorted order, and age. Synthetic rows have no id."""
+    df = _t(spark, data_dir, "passengers").select("passenger_id", "survived", "pclass", "sib_sp", "parch", "fare", "age", "sex", "embarked")
+    df = df.where("fare is not null and not isnan(fare) and embarked is not null")
+    params = features.fit_categories(df, ["sex", "embarked"])
+    # Numbered names: categories that differ only in case would clash as column names.
+    coded = [(F.col(c) == category).cast("int") for c in ("sex", "embarked") for category, _ in features.category_codes(params, c)]
+    base = ["pclass", "sib_sp", "parch", "fare", *[f"is_{i}" for i in range(len(coded))]]
+    df = df.select("passenger_id", "survived", "age", *base[:4], *[c.alias(f"is_{i}") for i, c in enumerate(coded)])
+    # Written first: Spark's planner is slow with an array over many computed columns.
+    full = neighbors.impute_knn(cut_lineage(df, spark, "coded-rows"), "age", "passenger_id", base, k=3)
+    real = full.select("passenger_id", F.array(*[qcol(c).cast("double") for c in [*base, "age"]]).alias("features"), "survived")
+    real = cut_lineage(real, spark, "training-rows")
+    new = neighbors.synthetic_rows(real.select(F.col("survived").alias("_class"), F.col("passenger_id").alias("_key"), F.col("features").alias("_f")))
+    new = new.select(F.lit(None).cast("long").alias("passenger_id"), F.col("_f").alias("features"), F.col("_class").alias("survived"), F.lit(True).alias("synthetic"))
+    return real.withColumn("synthetic", F.lit(False)).unionByName(new)
+
+
 def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ages filled from the three nearest passengers by class and family size."""
     df = _t(spark, data_dir, "passengers")

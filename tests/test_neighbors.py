@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabloom.core import read_table
+from tabloom.operators import neighbors
 from tabloom.operators.neighbors import impute_knn, smote
+from tabloom.plans import features
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +73,40 @@ def test_smote_promises(spark):
             if ok:
                 break
         assert ok
+
+
+@pytest.mark.parametrize("leaf, queries", [(2_000, 20_000), (20, 7)])
+def test_ten_features_equal_a_full_search(spark, monkeypatch, leaf, queries):
+    monkeypatch.setattr(neighbors, "LEAF_ROWS", leaf)
+    monkeypatch.setattr(neighbors, "LEAF_QUERIES", queries)
+    rng = np.random.default_rng(11)
+    points = np.round(rng.normal(size=(900, 10)) * [1, 1, 5, 1, 1, 1, 0, 1, 30, 1])
+    points[:100] = points[0]  # one vector that many rows share
+    rows = [(i % 870, p.tolist(), i % 3 if i < 890 else 9) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, "id long, _f array<double>, c int")
+    asked = df.where("id % 7 = 0").selectExpr("c", "_f as _q")
+    cands = neighbors.reduce_candidates(df, "id", 4, by=["c"])
+    got = {}
+    for r in neighbors.nearest(asked, cands, 4, "id", by=["c"]).collect():
+        got.setdefault((r.c, tuple(r["_q"])), []).append((r["_rank"], r["_d2"], r.id))
+    want = {}
+    for i, q, c in rows:
+        if i % 7 == 0:
+            near = sorted((sum((a - b) ** 2 for a, b in zip(q, f)), j) for j, f, d in rows if d == c)[:4]
+            want[c, tuple(q)] = [(n, *x) for n, x in enumerate(near, 1)]
+    assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def test_balanced_training_table(spark, sf0001):
+    out = features.balanced_training_table(spark, sf0001).toPandas()
+    rows = read_table(spark, sf0001, "passengers").where("fare is not null and not isnan(fare) and embarked is not null").toPandas()
+    x = np.column_stack([rows[["pclass", "sib_sp", "parch", "fare"]], *[rows[c] == v for c in ("sex", "embarked") for v in sorted(rows[c].unique())]]).astype(float)
+    known = rows[rows.age.notna()].sort_values(["passenger_id", "age"])
+    age = rows.age.copy()
+    for i in np.flatnonzero(rows.age.isna()):
+        far = ((x[known.index] - x[i]) ** 2).sum(axis=1)
+        age[i] = round(known.age.to_numpy()[np.argsort(far, kind="stable")[:3]].mean())
+    real = out[~out.synthetic]
+    want = sorted(zip(rows.passenger_id, map(tuple, np.column_stack([x, age])), rows.survived))
+    assert sorted(zip(real.passenger_id, map(tuple, real.features), real.survived)) == want
+    assert out.groupby("survived").size().nunique() == 1 and out[out.synthetic].passenger_id.isna().all()

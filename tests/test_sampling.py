@@ -2,7 +2,9 @@
 draw is without replacement, the same rows for the same seed whatever the
 partitioning."""
 
+import hashlib
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +62,26 @@ def test_oversample_sizes(passengers):
     assert set(sizes.values()) == {biggest}
     # Every drawn row is a row of its class.
     assert out.select(*passengers.columns).subtract(passengers).count() == 0
+
+
+def test_rows_are_the_lowest_in_hash_order(spark):
+    # A key that a third of all rows share, repeated rows, and rows without a class or value.
+    rows = [(7 if i % 3 == 0 else i, i % 5 or None, "ab"[i % 2] if i % 11 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, v int, c string")
+
+    def lowest(rows, n):
+        def order(r):
+            digest = hashlib.md5(f"42:{r[0]}".encode()).hexdigest()
+            return int(digest[:13], 16), *((x is None, x or 0) for x in (r[0], r[1])), r[2] is None, r[2] or ""
+
+        return Counter(sorted(rows, key=order)[:n])
+
+    for share in (0, 0.001, 0.4, 1):
+        got = Counter(map(tuple, sampling.sample_fraction(df, share, "id").collect()))
+        assert got == lowest(rows, round(share * 3000))
+    tagged = sampling.train_test_split(df, 0.25, "id")
+    assert Counter(tuple(r)[:3] for r in tagged.where("split = 'test'").collect()) == lowest(rows, 750) and tagged.count() == 3000
+    classes = [[r for r in rows if r[2] == c] for c in "ab"]
+    smallest = min(map(len, classes))
+    assert Counter(map(tuple, sampling.undersample(df, "c", "id").collect())) == sum((lowest(c, smallest) for c in classes), Counter())
+    assert sampling.sample_fraction(df.limit(0), 0.5, "id").count() == 0
