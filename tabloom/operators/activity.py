@@ -8,9 +8,11 @@ log rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabloom.operators.running import with_next
+
 
 def action_history(reports: DataFrame, actions: DataFrame, project_id: int) -> DataFrame:
     """Every pair of a logged module action and a milestone of one project:
@@ -140,3 +142,20 @@ def merge_changes(files: DataFrame, state: DataFrame | None, changes: DataFrame)
 def file_registry_upsert(files: DataFrame, changes: DataFrame) -> DataFrame:
     """The registry after applying a whole change log to the uploaded files."""
     return merge_changes(files, None, changes)[1]
+
+
+def next_steps(reports: DataFrame) -> DataFrame:
+    """How often one step follows another, over all projects.
+
+    A step is a module with an action name. Repeated log rows are one action. A project's
+    actions follow each other by time, then module, then action name. Returns both steps,
+    ``transitions``, the number of ``projects`` they come from, and their ``share`` of all
+    transitions from the first step. A busy project is followed in many tasks."""
+    entries = reports.distinct().select("project_id", "current_datetime", "module_id", "action_name")
+    moves = with_next(entries, ["project_id"], ["current_datetime", "module_id", "action_name"]).where("next is not null")
+    steps = ["module_id", "action_name", "next_module_id", "next_action_name"]
+    moves = moves.select("project_id", "module_id", "action_name", F.col("next.module_id").alias(steps[2]), F.col("next.action_name").alias(steps[3]))
+    counts = moves.groupBy("project_id", *steps).agg(F.count(F.lit(1)).alias("n")).groupBy(*steps).agg(
+        F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("projects")
+    )
+    return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("module_id", "action_name")))

@@ -31,6 +31,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0):
+        return tuple(v.tolist())
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):

@@ -7,9 +7,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from tabloom.plans import activity, checks, cleaning, eda, exports, features, relational, streams
+from tabloom.plans import activity, checks, cleaning, eda, exports, features, relational, streams, upkeep
 
-MODULES = [eda, cleaning, relational, features, activity, exports, checks]
+MODULES = [eda, cleaning, relational, features, activity, exports, checks, upkeep]
 # Jobs run by a module other than the one holding their SQL.
 ELSEWHERE = {
     "cdc_split": (streams.cdc_split, activity.CDC_SPLIT_SQL),
