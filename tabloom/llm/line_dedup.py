@@ -1,18 +1,23 @@
 """Removing lines that many documents repeat.
 
-What is known about lines lives in *runs*: tables of line hashes, each sorted, with how
-many documents hold a line and the last of them. A batch of documents adds a run to the
-first level. Once a level has a few runs, they are merged into one run of the next level,
-so any number of batches leaves only a few runs to look into. A document's lines are then
-held against the runs: those that enough documents repeat go, except in the last document.
+What is known about lines lives in *runs*: tables of line hashes, bucketed and sorted by
+line, with how many documents hold a line and the last of them. Each batch of documents is
+anti-joined with the runs, bucket by bucket and without a shuffle of the runs. The lines that
+none of them holds become a run of the first level, so a line stands in one run only; for the
+others the batch keeps what to add to their counts. Once a level has a few runs, they are
+merged into one run of the next level, so any number of batches leaves only a few runs to
+look into. Lines that enough documents repeat then go, except in the last document.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.core import cut_lineage, qcol
+from tabloom.core import cut_lineage, qcol, work_dir
 from tabloom.llm.words import WHITE, ascii_lower
 
 _FIRST = -(2**63)
@@ -20,36 +25,53 @@ _FIRST = -(2**63)
 
 class LineRuns:
     """Runs of (line, docs, last): a line's hash, the documents that hold it, the largest
-    doc_id among them. At most ``fanout`` runs stay on a level."""
+    doc_id among them. Fewer than ``fanout`` runs stay on a level."""
 
     def __init__(self, spark: SparkSession, fanout: int = 4):
         self.spark, self.fanout = spark, fanout
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = []
+        self.known: list[DataFrame] = []
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """The rows written in buckets. Only a table in the catalog can have them; its entry
+        is taken out again, and the files stay in the working folder."""
+        name = f"lines_{uuid.uuid4().hex}"
+        writer = rows.write.format("parquet").bucketBy(self.buckets, "line").sortBy("line")
+        writer.option("path", work_dir(self.spark, "lines")).saveAsTable(name)
+        table = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return table
 
-    def _merged(self, runs: list[DataFrame]) -> DataFrame:
-        rows = runs[0]
-        for r in runs[1:]:
-            rows = rows.union(r)
-        return rows.groupBy("line").agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
+    def runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch of (doc_id, line), one row for each line of each document."""
-        run = lines.groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("last"))
+        batch = self._stored(lines.groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("last")))
+        run = batch
+        if self.runs():
+            for held in self.runs():
+                run = run.join(held, "line", "left_anti")
+            run = self._stored(run)
+            self.known.append(batch.join(run, "line", "left_anti"))
         level = 0
         while True:
-            run = cut_lineage(run.sortWithinPartitions("line"), self.spark, f"lines-{level}")
             if level == len(self.levels):
                 self.levels.append([])
             self.levels[level].append(run)
             if len(self.levels[level]) < self.fanout:
                 return
-            run, self.levels[level] = self._merged(self.levels[level]), []
+            run = self._stored(reduce(DataFrame.union, self.levels[level]).repartition(self.buckets, "line"))
+            self.levels[level] = []
             level += 1
 
     def lines(self) -> DataFrame:
-        """All runs as one."""
-        held = [r for level in self.levels for r in level]
-        return self._merged(held) if held else self.spark.createDataFrame([], "line long, docs long, last long")
+        """Every line once, with its documents in all batches."""
+        rows = [*self.runs(), *self.known]
+        if not rows:
+            return self.spark.createDataFrame([], "line long, docs long, last long")
+        return reduce(DataFrame.union, rows).groupBy("line").agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
 
 
 def _line_hash(line: Column, min_chars: int) -> Column:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from tabloom.llm.decontamination import find_benchmark_items
-from tabloom.llm.line_dedup import drop_repeated_lines
+from tabloom.llm.line_dedup import LineRuns, drop_repeated_lines
 from tabloom.llm.quality_rules import quality_rules
 from tabloom.llm.sharding import hilbert_index, hilbert_shards
 
@@ -52,6 +52,26 @@ def test_lines(spark):
     assert set(map(tuple, drop_repeated_lines(rows, batches=5, fanout=2).collect())) == want
 
 
+def test_each_line_stands_in_one_run(spark):
+    pick = random.Random(2)
+    batches = [{(pick.randint(0, 99), pick.randint(0, 60)) for _ in range(40)} for _ in range(7)]
+    runs = LineRuns(spark, fanout=3)
+    for i, batch in enumerate(batches):
+        runs.add(spark.createDataFrame([(1000 * i + d, line) for d, line in batch], "doc_id long, line long"))
+    assert [len(level) for level in runs.levels] == [1, 2]
+    held = [r.line for run in runs.runs() for r in run.collect()]
+    assert len(held) == len(set(held))
+    want = defaultdict(list)
+    for i, batch in enumerate(batches):
+        for d, line in batch:
+            want[line].append(1000 * i + d)
+    assert {r.line: (r.docs, r.last) for r in runs.lines().collect()} == {k: (len(v), max(v)) for k, v in want.items()}
+
+
+def test_no_documents_no_lines(nothing):
+    assert drop_repeated_lines(nothing).count() == 0
+
+
 def test_benchmark_items(spark):
     item = "The farmer said that Anna has 12 apples and Bob has 30 km to go before Anna eats 12 pies."
     other = item.replace("Anna", "Carl").replace("12", "7").replace("30 km", "9 miles")
