@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.core import path_exists, qcol
+from tabloom.core import cut_lineage, path_exists, qcol
 
 WHITE = " \t\n\x0b\x0c\r"
 
@@ -103,3 +103,35 @@ def append_new(df: DataFrame, path: str) -> None:
         same = reduce(Column.__and__, [F.col(f"new.`{c}`").eqNullSafe(F.col(f"held.`{c}`")) for c in df.columns])
         df = df.alias("new").join(held, same, "left_anti")
     df.write.mode("append").parquet(path)
+
+
+def _loads(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The numbers of the loads under ``path``, and whether each was finished."""
+    if not path_exists(spark, path):
+        return {}
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in found]
+    return {int(n[5:]): path_exists(spark, f"{path}/{n}/_SUCCESS") for n in names if n.startswith("load=")}
+
+
+def load_log(reports: DataFrame, projects: DataFrame, modules: DataFrame, path: str) -> DataFrame:
+    """Load log rows into ``<path>/trusted``, and set aside those that :func:`checked_log`
+    refuses. Returns all entries of both tables with their status.
+
+    What earlier loads set aside is checked again with the new rows, so an entry moves to the
+    trusted table once its project and module are known, and stands in one of the two only.
+    Each load writes the whole quarantine anew to ``<path>/quarantine/load=<number>``; the
+    last finished one counts. Loading the same rows again changes nothing, and a load that was
+    cut off is made good by the next one."""
+    spark, aside = reports.sparkSession, f"{path}/quarantine"
+    loads = _loads(spark, aside)
+    finished = [n for n, done in loads.items() if done]
+    if finished:
+        reports = reports.union(spark.read.parquet(f"{aside}/load={max(finished)}").select(*[qcol(c) for c in reports.columns]))
+    entries = cut_lineage(checked_log(reports, projects, modules), spark, "checked-log")
+    loaded = F.col("status") == "loaded"
+    append_new(entries.where(loaded), f"{path}/trusted")
+    now = f"{aside}/load={max(loads, default=0) + 1}"
+    entries.where(~loaded).write.parquet(now)
+    return spark.read.schema(entries.schema).parquet(f"{path}/trusted").union(spark.read.schema(entries.schema).parquet(now))

@@ -39,12 +39,7 @@ def load_trusted_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action log loaded into a trusted table; entries of unknown projects or modules
     go to a quarantine table with their status. Returns both."""
     tables = [read_table(spark, data_dir, t) for t in ("project_reports", "projects", "modules")]
-    entries = cut_lineage(checks.checked_log(*tables), spark, "checked-log")
-    path = work_dir(spark, "action-log")
-    loaded = F.col("status") == "loaded"
-    checks.append_new(entries.where(loaded), f"{path}/trusted")
-    checks.append_new(entries.where(~loaded), f"{path}/quarantine")
-    return spark.read.schema(entries.schema).parquet(f"{path}/trusted", f"{path}/quarantine")
+    return checks.load_log(*tables, work_dir(spark, "action-log"))
 
 
 # ---------------------------------------------------------------------------

@@ -29,6 +29,25 @@ def test_appending_the_same_rows_changes_nothing(spark):
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3]
 
 
+def test_entries_leave_the_quarantine_once_known(spark):
+    log = spark.createDataFrame(
+        [(1, 1, "init", "a"), (2, 1, "init", "b"), (1, 9, "odd", "c"), (1, 9, "odd", "c"), (3, 1, "INIT", None)],
+        "project_id long, module_id int, module_name string, action_name string",
+    )
+    projects = spark.createDataFrame([(1,)], "project_id long")
+    modules = spark.createDataFrame([(1, "INIT")], "module_id int, module_name string")
+    path = work_dir(spark, "log")
+    first = {(1, 1, "INIT", "a", "loaded"), (2, 1, "INIT", "b", "unknown project"), (1, 9, "odd", "c", "unknown module"), (3, 1, "INIT", None, "unknown project")}
+    for _ in range(2):
+        assert sorted(map(tuple, checks.load_log(log, projects, modules, path).collect()), key=str) == sorted(first, key=str)
+    # Later both a project and a module are known, and the log brings one new row.
+    projects, modules = projects.union(spark.range(2, 3)), modules.union(spark.createDataFrame([(9, "NEW")], modules.schema))
+    more = spark.createDataFrame([(1, 1, "init", "d")], log.schema)
+    want = {(1, 1, "INIT", "a", "loaded"), (2, 1, "INIT", "b", "loaded"), (1, 9, "NEW", "c", "loaded"), (3, 1, "INIT", None, "unknown project"), (1, 1, "INIT", "d", "loaded")}
+    assert sorted(map(tuple, checks.load_log(more, projects, modules, path).collect()), key=str) == sorted(want, key=str)
+    assert spark.read.parquet(f"{path}/trusted").count() == 4
+
+
 def test_one_cell_decides_the_type(spark):
     rows = [("1", "1", "TRUE", "x", "9223372036854775808", None), ("-2", "2.5e1", "false", "1", "3", "NA"), ("NaN", None, None, None, None, None)]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string")
