@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 from tabloom.core import cut_lineage, present, qcol, require_columns, seeded_hash, with_position
 
 SALTS = 64
-#: Candidates in a leaf, about, and the most levels of halving (the tree is sent to all tasks).
+#: Most candidates in a leaf, about, and the most levels of halving (the tree is sent to all tasks).
 LEAF_ROWS, MAX_LEVELS = 2_000, 14
+#: Levels beyond those that even halves would need: a value that many rows share makes uneven ones.
+SPARE_LEVELS = 2
 #: Sampled vectors for each leaf.
 SAMPLE_PER_LEAF = 16
 #: Queries that one task holds against a leaf; more are dealt to several tasks.
 LEAF_QUERIES = 20_000
+#: Distances computed at a time: few enough to stay in a processor's cache.
+BLOCK = 100_000
 
 
 class LeafTree:
@@ -36,14 +40,23 @@ class LeafTree:
     def __init__(self, sample: np.ndarray, levels: int):
         self.levels = levels
         self.inner = 2**levels - 1
-        self.axis, self.cut = np.zeros(self.inner, np.int64), np.zeros(self.inner)
+        # A node that isn't halved passes everything on to its second child.
+        self.axis, self.cut = np.zeros(self.inner, np.int64), np.full(self.inner, -np.inf)
         todo = [(0, sample)] if self.inner else []
         while todo:
             node, rows = todo.pop()
-            if len(rows):
-                self.axis[node] = axis = int(np.argmax(np.ptp(rows, axis=0)))
-                self.cut[node] = np.median(rows[:, axis])
-            below = rows[:, self.axis[node]] < self.cut[node]
+            if len(rows) <= SAMPLE_PER_LEAF:
+                continue
+            # If half of the rows share the smallest value, they part from the others.
+            above = np.where(rows > rows.min(axis=0), rows, np.inf).min(axis=0)
+            cuts = np.maximum(np.median(rows, axis=0), above)
+            below = np.mean(rows < cuts, axis=0)
+            worth = np.ptp(rows, axis=0) * np.minimum(below, 1 - below)
+            axis = int(np.argmax(worth))
+            if not worth[axis]:
+                continue
+            self.axis[node], self.cut[node] = axis, cuts[axis]
+            below = rows[:, axis] < cuts[axis]
             if 2 * node + 1 < self.inner:
                 todo += [(2 * node + 1, rows[below]), (2 * node + 2, rows[~below])]
 
@@ -84,7 +97,8 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
 def reduce_candidates(cands: DataFrame, key: str, keep: int, by: Sequence[str] = (), tie: Sequence[str] = ()) -> DataFrame:
     """At most ``keep`` rows per (group, feature vector ``_f``): those with the smallest key.
     A hot vector is first cut by a salt, so that no task ranks all of its rows."""
-    part = [*[qcol(b) for b in by], F.col("_f")]
+    # The hash comes first because numbers sort much faster than arrays.
+    part = [F.xxhash64("_f"), *[qcol(b) for b in by], F.col("_f")]
     order = [qcol(key)] + [qcol(t) for t in tie]
     salt = F.pmod(F.xxhash64(qcol(key)), F.lit(SALTS))
     for keys in ([*part, salt], part):
@@ -98,11 +112,17 @@ def _search_leaf(k: int, order: Sequence[str], schema: list[str]):
         cands = cands.sort_by([(c, "ascending") for c in order])
         q, f = _matrix(queries["_q"].to_pandas()), _matrix(cands["_f"].to_pandas())
         who, which, far = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-        step = max(1, 2_000_000 // max(1, len(f)))
+        if len(f):
+            # A feature with one value in the whole leaf adds nothing to any distance.
+            varied = (q != f[0]).any(axis=0) | (f != f[0]).any(axis=0)
+            q, f = q[:, varied], f[:, varied]
+        step = max(1, BLOCK // max(1, len(f)))
         for a in range(0, len(q) if len(f) else 0, step):
             d2 = np.zeros((len(q[a : a + step]), len(f)))
             for x, y in zip(q[a : a + step].T, f.T):
-                d2 += (x[:, None] - y) ** 2
+                gap = x[:, None] - y
+                gap *= gap
+                d2 += gap
             last = np.partition(d2, min(k, len(f)) - 1, axis=1)[:, min(k, len(f)) - 1]
             row, col = np.nonzero(d2 <= last[:, None])
             by = np.lexsort([col, d2[row, col], row])
@@ -126,7 +146,10 @@ def _search(visits: DataFrame, cands: DataFrame, k: int, by: list[str], order: l
     held = cands.join(parts, group).withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
     schema = cands.drop("_leaf").withColumns({"_q": F.col("_f"), "_d2": F.lit(0.0)}).schema
     group.append("_part")
-    pairs = dealt.select(*group, "_q").groupBy(*group).cogroup(held.groupBy(*group))
+    # Small in bytes but long to search: a fixed number keeps Spark from merging partitions.
+    parts = int(cands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt, held = (side.repartition(parts, *group) for side in (dealt.select(*group, "_q"), held))
+    pairs = dealt.groupBy(*group).cogroup(held.groupBy(*group))
     return pairs.applyInArrow(_search_leaf(k, order, schema.names), schema)
 
 
@@ -142,8 +165,8 @@ def nearest(queries: DataFrame, cands: DataFrame, k: int, key: str, by: Sequence
     n, size = cands.agg(F.count(F.lit(1)), F.max(F.size("_f"))).first()
     if not n:
         return cands.withColumns({"_q": F.col("_f"), "_d2": F.lit(0.0), "_rank": F.lit(0)})
-    levels = min(MAX_LEVELS, int(np.ceil(np.log2(max(1.0, n / LEAF_ROWS)))))
-    share = min(1.0, SAMPLE_PER_LEAF * 2**levels / n)
+    levels = min(MAX_LEVELS, int(np.ceil(np.log2(n / LEAF_ROWS))) + SPARE_LEVELS) if n > LEAF_ROWS else 0
+    share = min(1.0, SAMPLE_PER_LEAF * min(1 / LEAF_ROWS, 2**MAX_LEVELS / n))
     drawn = cands.where(F.pmod(F.xxhash64("_f", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)) if levels else cands.limit(0)
     tree = LeafTree(np.array(sorted(r["_f"] for r in drawn.select("_f").collect()), float).reshape(-1, size), levels)
 
@@ -159,7 +182,7 @@ def nearest(queries: DataFrame, cands: DataFrame, k: int, key: str, by: Sequence
     within = F.pandas_udf(lambda v, reach: pd.Series(tree.within(_matrix(v), reach.fillna(np.inf).to_numpy())), "array<long>")
     more = asked.join(reached, [*by, "_q"], "left").withColumn("_home", leaf_of("_q")).withColumn("_leaf", F.explode(within("_q", "_reach")))
     found = own.unionByName(_search(more.where("_leaf <> _home").select(*by, "_q", "_leaf"), cands, k, by, order))
-    rank = F.row_number().over(Window.partitionBy(*by, "_q").orderBy("_d2", *[qcol(c) for c in order]))
+    rank = F.row_number().over(Window.partitionBy(F.xxhash64("_q"), *by, "_q").orderBy("_d2", *[qcol(c) for c in order]))
     return found.withColumn("_rank", rank).where(F.col("_rank") <= k)
 
 
@@ -187,9 +210,10 @@ def impute_knn(df: DataFrame, col: str, key: str, features: Sequence[str] = (),
     cands = reduce_candidates(cands.where("_key is not null"), "_key", k, tie=["_value"])
     found = nearest(rows.where(v.isNull() & F.col("_q").isNotNull()), cands, k, "_key", tie=["_value"])
     fills = found.groupBy("_q").agg(F.bround(F.avg("_value"), 0).alias("_fill"))
-    # Rows that have a value need no partner.
-    joined = rows.withColumn("_q", F.when(v.isNull(), F.col("_q"))).join(fills, "_q", "left")
-    return joined.select(*[F.coalesce(v, F.col("_fill"), fallback).alias(c) if c == col else qcol(c) for c in df.columns])
+    # Rows that have a value need no partner and stay where they are.
+    filled = rows.where(v.isNull()).join(fills, "_q", "left")
+    filled = filled.select(*[F.coalesce("_fill", fallback).alias(c) if c == col else qcol(c) for c in df.columns])
+    return df.where(v.isNotNull()).withColumn(col, v).unionByName(filled)
 
 
 def synthetic_rows(rows: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:

@@ -110,3 +110,11 @@ def test_balanced_training_table(spark, sf0001):
     want = sorted(zip(rows.passenger_id, map(tuple, np.column_stack([x, age])), rows.survived))
     assert sorted(zip(real.passenger_id, map(tuple, real.features), real.survived)) == want
     assert out.groupby("survived").size().nunique() == 1 and out[out.synthetic].passenger_id.isna().all()
+
+
+def test_leaves_stay_small_when_rows_share_values():
+    # Most rows have the smallest value of every feature, as counts and 0/1 features do.
+    rng = np.random.default_rng(2)
+    rows = np.column_stack([rng.exponential(1, 40_000), rng.poisson(0.3, (40_000, 3)) * 8, rng.random((40_000, 6)) < 0.1]).astype(float)
+    tree = neighbors.LeafTree(rows[::20], 9)
+    assert np.bincount(tree.leaf(rows)).max() < 2_000
