@@ -2,13 +2,16 @@
 a whole column in one task.
 
 Spark's ``percentile`` keeps a map of every distinct value of a group in one
-aggregation buffer. Here a column becomes a value-frequency table (a map-side
-combined ``groupBy``, so a value held by a third of the rows is one row), the
-values are cut into ranges by approximate quantiles, and a running count is kept
-per range. Only the ranges that contain the wanted ranks are sorted, each on its own
-task. The result equals NumPy's default ``linear`` method: position ``p * (n - 1)``
+aggregation buffer. Here approximate quantiles cut the values into ranges, with a
+narrow one around each wanted quantile, and the rows of each range are counted. That
+tells which ranges hold the wanted ranks; only their values are gathered and sorted.
+The result equals NumPy's default ``linear`` method: position ``p * (n - 1)``
 between the two neighbouring order statistics.
 
+Average ranks need every value: each column becomes a value-frequency table (a
+map-side combined ``groupBy``, so a value held by a third of the rows is one row), with
+a running count per range.
+
 Inputs are *long* tables: group columns (for example ``column_name`` and a class
 label) and one double ``value`` with missing values already removed.
 """
@@ -17,10 +20,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloom.core import present, qcol
+from tabloom.core import cut_lineage, present, qcol
 
 RANGES = 64
 MAX_RANGES = 4096
@@ -45,28 +48,42 @@ def _frequencies(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return long_df.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_cnt"))
 
 
-def _ranged(freq: DataFrame, long_df: DataFrame, keys: Sequence[str], ranges: int) -> tuple[DataFrame, DataFrame]:
-    """Tag each distinct value with a value range and compute, per range, how many
-    rows lie in earlier ranges."""
-    probs = [i / ranges for i in range(1, ranges)]
+def _match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys``, NULL being a group like any other."""
+    right = right.withColumnsRenamed({k: f"{k}_of" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same &= left[k].eqNullSafe(right[f"{k}_of"])
+    return left.join(right, same).drop(*[f"{k}_of" for k in keys])
+
+
+def _bounds(long_df: DataFrame, keys: Sequence[str], probs: Sequence[float], accuracy: int) -> DataFrame:
+    """One row per group: its size ``_n`` and approximate quantiles. Written first, so that Spark knows
+    how small it is and sends it to the values instead of moving all values of a group to one task."""
     bounds = long_df.groupBy(*keys).agg(
-        F.percentile_approx("value", probs, 20 * ranges + 1000).alias("_bounds"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    tagged = freq.join(bounds, list(keys), "inner").withColumn(
-        "_range", F.size(F.filter("_bounds", lambda b: b < F.col("value")))
+        F.percentile_approx("value", list(probs), accuracy).alias("_bounds"), F.count(F.lit(1)).alias("_n")
     )
-    per_range = tagged.groupBy(*keys, "_range").agg(F.sum("_cnt").alias("_rcnt"), F.first("_n").alias("_n"))
+    return cut_lineage(bounds, long_df.sparkSession, "value-bounds")
+
+
+def _tagged(values: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``values`` with the number of their value range."""
+    in_range = F.size(F.filter("_bounds", lambda b: b < F.col("value")))
+    return _match(values, bounds, keys).withColumn("_range", in_range).drop("_bounds", "_n")
+
+
+def _rows_before(tagged: DataFrame, keys: Sequence[str], rows: Column) -> DataFrame:
+    """Per value range its rows (``_rcnt``) and those of earlier ranges (``_before``)."""
+    per_range = tagged.groupBy(*keys, "_range").agg(rows.alias("_rcnt"))
     w = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = per_range.withColumn("_before", F.coalesce(F.sum("_rcnt").over(w), F.lit(0)))
-    return tagged.drop("_bounds", "_n"), per_range
+    return per_range.withColumn("_before", F.coalesce(F.sum("_rcnt").over(w), F.lit(0)))
 
 
 def _cumulate(tagged: DataFrame, per_range: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per distinct value: rows strictly before it (``_start``) and up to it (``_end``)."""
     w = Window.partitionBy(*keys, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        tagged.join(per_range.select(*keys, "_range", "_before"), list(keys) + ["_range"], "inner")
+        _match(tagged, per_range.select(*keys, "_range", "_before"), [*keys, "_range"])
         .withColumn("_end", F.col("_before") + F.sum("_cnt").over(w))
         .withColumn("_start", F.col("_end") - F.col("_cnt"))
     )
@@ -112,41 +129,24 @@ def _range_count(ranges: int, distinct: int | None) -> int:
 
 
 def _ranged_quantiles(long_df: DataFrame, keys: list[str], probs: Sequence[float], ranges: int) -> DataFrame:
-    freq = _frequencies(long_df, keys)
-    tagged, per_range = _ranged(freq, long_df, keys, ranges)
-    totals = per_range.groupBy(*keys).agg(F.first("_n").alias("n"))
-    wanted = (
-        totals.select(*keys, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-        .withColumn("_pos", F.col("p") * (F.col("n") - 1))
-        .withColumn("_lo", F.floor("_pos").cast("long"))
-        .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("n") - 1))
-        .withColumn("_frac", F.col("_pos") - F.col("_lo"))
-    )
-    ranks = wanted.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    # Ranges holding a wanted rank: a handful per group.
-    hit = ranks.join(per_range, keys, "inner").where(
-        (F.col("_before") <= F.col("_rank")) & (F.col("_rank") < F.col("_before") + F.col("_rcnt"))
-    )
-    needed = hit.select(*keys, "_range").distinct()
-    cum = _cumulate(tagged.join(needed, keys + ["_range"], "left_semi"), per_range, keys)
-    at_rank = (
-        ranks.join(cum, keys, "inner")
-        .where((F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_end")))
-        .select(*keys, "_rank", F.col("value").alias("_v"))
-    )
-    lo = at_rank.select(*keys, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = at_rank.select(*keys, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    out = (
-        wanted.join(lo, keys + ["_lo"], "left")
-        .join(hi, keys + ["_hi"], "left")
-        .withColumn(
-            "q",
-            F.when(F.col("_frac") == 0, F.col("_vlo")).otherwise(
-                F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
-            ),
-        )
-    )
-    return out.select(*keys, "p", "q", "n")
+    # However far off the approximate quantiles are, counting the ranges keeps the result exact.
+    accuracy = 100 * ranges + 1000
+    around = sorted({min(1.0, max(0.0, p + side / accuracy)) for p in probs for side in (-2, 2)})
+    bounds = _bounds(long_df, keys, around, accuracy)
+    tagged = _tagged(long_df, bounds, keys)
+    at = F.col("p") * (F.col("_n") - 1)
+    wanted = bounds.select(*keys, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+    wanted = wanted.withColumn("_lo", F.floor(at)).withColumn("_hi", F.ceil(at)).withColumn("_frac", at - F.col("_lo"))
+    hit = _match(_rows_before(tagged, keys, F.count(F.lit(1))), wanted, keys)
+    hit = hit.where((F.col("_before") <= F.col("_hi")) & (F.col("_lo") < F.col("_before") + F.col("_rcnt")))
+    # A few ranges per group; written for the same reason as the bounds.
+    needed = cut_lineage(hit.select(*keys, "_range", "_before").distinct(), long_df.sparkSession, "value-ranges")
+    freq = _frequencies(_match(tagged, needed.drop("_before"), [*keys, "_range"]), [*keys, "_range"])
+    found = _match(_cumulate(freq, needed, keys), wanted, keys)
+    found = found.where((F.col("_start") <= F.col("_hi")) & (F.col("_lo") < F.col("_end")))
+    # One value, or the two neighbours between which the quantile lies.
+    low, high = F.min("value"), F.max("value")
+    return found.groupBy(*keys, "p", F.col("_n").alias("n"), "_frac").agg((low + (high - low) * F.col("_frac")).alias("q")).select(*keys, "p", "q", "n")
 
 
 def quantile_table(
@@ -181,6 +181,8 @@ def average_ranks(
         w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
         cum = freq.withColumn("_end", F.sum("_cnt").over(w)).withColumn("_start", F.col("_end") - F.col("_cnt"))
         return cum.select(*keys, "value", ((F.col("_start") + 1 + F.col("_end")) / 2.0).alias("rank"))
-    tagged, per_range = _ranged(freq, long_df, keys, _range_count(ranges, widest))
-    cum = _cumulate(tagged, per_range, keys)
+    ranges = _range_count(ranges, widest)
+    bounds = _bounds(long_df, keys, [i / ranges for i in range(1, ranges)], 20 * ranges + 1000)
+    tagged = _tagged(freq, bounds, keys)
+    cum = _cumulate(tagged, _rows_before(tagged, keys, F.sum("_cnt")), keys)
     return cum.select(*keys, "value", ((F.col("_start") + 1 + F.col("_end")) / 2.0).alias("rank"))
