@@ -2,9 +2,10 @@
 ``(col_a, col_b, value)``.
 
 Pearson and covariance are one aggregate over the table, whatever the number of
-pairs. Spearman ranks each pair's complete rows with the distributed average rank
-of :mod:`tabloom.operators.quantiles`. Kendall's tau-b counts concordant and
-discordant pairs exactly without visiting all pairs: see :func:`corr_kendall`."""
+pairs. Spearman and Kendall work on one table of counted values per column, which also
+counts the rows where the other columns are present, so no column is sorted once for
+each of its pairs. Kendall's tau-b counts concordant and discordant pairs exactly
+without visiting all pairs: see :func:`corr_kendall`."""
 
 from __future__ import annotations
 
@@ -13,11 +14,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloom.core import cut_lineage, numeric_columns, present, require_columns
-from tabloom.operators.quantiles import average_ranks
+from tabloom.core import cut_lineage, numeric_columns, path_exists, present, require_columns, work_dir
+
+#: Most value ranges per column.
+MAX_RANGES = 256
 
 
 def _pairs(cols: Sequence[str]) -> list[tuple[int, int]]:
@@ -130,14 +133,40 @@ def high_correlation(df: DataFrame, threshold: float, cols: Sequence[str] | None
     return lower.select(F.col("col_b").alias("column_name")).distinct()
 
 
-def _pair_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(pair, x, y)`` for every unordered column pair and every row where both
+def _ranged_columns(df: DataFrame, cols: Sequence[str], ranges: int) -> DataFrame:
+    """The columns as doubles ``v0``, ``v1``, ... (NULL where missing), each with the number of the value
+    range that it lies in: ``r0``, ``r1``, ... Equal values share a range. Written once, then scanned."""
+    rows = df.select(*[present(df, c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    if ranges > 1:
+        probs = [k / ranges for k in range(1, ranges)]
+        found = rows.agg(*[F.percentile_approx(v, probs, 20 * ranges + 1000) for v in rows.columns]).first()
+        bounds = [F.lit(b or []).cast("array<double>") for b in found]
+    else:
+        bounds = [F.lit([]).cast("array<double>") for _ in cols]
+
+    def number(i: int) -> Column:
+        return F.size(F.filter(bounds[i], lambda b: b < F.col(f"v{i}"))).alias(f"r{i}")
+
+    return cut_lineage(rows.select("*", *[number(i) for i in range(len(cols))]), df.sparkSession, "ranged-columns")
+
+
+def _pair_long(rows: DataFrame, n: int) -> DataFrame:
+    """``(pair, x, y, rx, ry)`` for every unordered column pair and every row where both
     values are present."""
-    vals = [present(df, c).cast("double") for c in cols]
-    structs = [
-        F.struct(F.lit(f"{i}:{j}").alias("pair"), vals[i].alias("x"), vals[j].alias("y")) for i, j in _pairs(cols)
-    ]
-    return df.select(F.inline(F.array(*structs))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    parts = {"x": "v{0}", "y": "v{1}", "rx": "r{0}", "ry": "r{1}"}
+    structs = [F.struct(F.lit(f"{i}:{j}").alias("pair"), *[F.col(c.format(i, j)).alias(k) for k, c in parts.items()]) for i, j in _pairs(range(n))]
+    return rows.select(F.inline(F.array(*structs))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+
+
+def _counted(rows: DataFrame, n: int) -> tuple[DataFrame, list[str]]:
+    """``(col, rng, value, ...)``: for each value of each column its rows, and for each column that has
+    gaps the rows where it is present too. Also the name of the count that each partner needs."""
+    full = rows.agg(F.count(F.lit(1)), *[F.count(f"v{j}") for j in range(n)]).first()
+    beside = [f"n{j}" if full[j + 1] < full[0] else "n" for j in range(n)]
+    flags = [F.col(f"v{b[1:]}").isNotNull().alias(b) if b != "n" else F.lit(True).alias(b) for b in sorted({"n", *beside})]
+    structs = [F.struct(F.lit(i).alias("col"), F.col(f"r{i}").alias("rng"), F.col(f"v{i}").alias("value"), *flags) for i in range(n)]
+    stacked = rows.select(F.inline(F.array(*structs))).where("value is not null")
+    return stacked.groupBy("col", "rng", "value").agg(*[F.count_if(b).alias(b) for b in sorted({"n", *beside})]), beside
 
 
 def _long_to_matrix(spark, cols: Sequence[str], per_pair: DataFrame, diag: DataFrame) -> DataFrame:
@@ -154,22 +183,44 @@ def _long_to_matrix(spark, cols: Sequence[str], per_pair: DataFrame, diag: DataF
     return grid.join(both, ["i", "j"], "left").select("col_a", "col_b", F.col("value").cast("double").alias("value"))
 
 
-def corr_spearman(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def corr_spearman(df: DataFrame, cols: Sequence[str] | None = None, rows_per_range: int = 1_000_000) -> DataFrame:
     """Spearman correlation: for each pair, the rows where both are present are
-    ranked separately per column (ties averaged) and correlated with Pearson."""
+    ranked separately per column (ties averaged) and correlated with Pearson.
+
+    A running count over a column's values gives its ranks beside every partner at once."""
     cols = list(cols) if cols is not None else numeric_columns(df)
     require_columns(df, cols)
     spark = df.sparkSession
-    # The stacked pairs feed the ranking and both joins: written once, then scanned.
-    long_df = cut_lineage(_pair_long(df, cols), spark, "spearman_pairs")
-    sides = long_df.select("pair", F.lit("x").alias("side"), F.col("x").alias("value")).unionByName(
-        long_df.select("pair", F.lit("y").alias("side"), F.col("y").alias("value"))
+    rows = _ranged_columns(df, cols, min(MAX_RANGES, -(-df.count() // rows_per_range)))
+    counted, beside = _counted(rows, len(cols))
+    counted = cut_lineage(counted, spark, "counted-values")
+    counts = sorted({"n", *beside})
+    earlier = Window.partitionBy("col").orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
+    before = counted.groupBy("col", "rng").agg(*[F.sum(c).alias(c) for c in counts])
+    before = before.select("col", "rng", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in counts])
+    up_to = Window.partitionBy("col", "rng").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranks = counted.join(F.broadcast(before), ["col", "rng"]).select(
+        "col", "value", *[(F.col(f"{c}_before") + F.sum(c).over(up_to) - (F.col(c) - 1) / 2.0).alias(c) for c in counts]
     )
-    ranks = average_ranks(sides, ["pair", "side"])
-    rx = ranks.where(F.col("side") == "x").select("pair", F.col("value").alias("x"), F.col("rank").alias("rx"))
-    ry = ranks.where(F.col("side") == "y").select("pair", F.col("value").alias("y"), F.col("rank").alias("ry"))
-    ranked = long_df.join(rx, ["pair", "x"]).join(ry, ["pair", "y"])
-    per_pair = ranked.groupBy("pair").agg(_pearson_expr(F.col("rx"), F.col("ry")).alias("value"))
+    path = work_dir(spark, "value-ranks")
+    ranks.write.partitionBy("col").parquet(path)
+    ranked = rows.select(*[f"v{i}" for i in range(len(cols))])
+    for i in range(len(cols)):
+        # Read by itself, so that Spark sees its size: the ranks of few values are sent to all rows.
+        if path_exists(spark, f"{path}/col={i}"):
+            own = spark.read.parquet(f"{path}/col={i}").select(F.col("value").alias("_value"), *[F.col(c).alias(f"{c}_{i}") for c in counts])
+            ranked = ranked.join(own, F.col(f"v{i}") == F.col("_value"), "left").drop("_value")
+        else:
+            ranked = ranked.withColumns({f"{c}_{i}": F.lit(None).cast("double") for c in counts})
+    pairs = [
+        F.struct(F.lit(f"{i}:{j}").alias("pair"), F.col(f"{beside[j]}_{i}").alias("rx"), F.col(f"{beside[i]}_{j}").alias("ry"))
+        for i, j in _pairs(cols)
+    ]
+    long_df = ranked.select(F.inline(F.array(*pairs)))
+    long_df = long_df.where("rx is not null and ry is not null")
+    # Rounding can give constant ranks a variance above 0.
+    varied = (F.min("rx") < F.max("rx")) & (F.min("ry") < F.max("ry"))
+    per_pair = long_df.groupBy("pair").agg(F.when(varied, _pearson_expr(F.col("rx"), F.col("ry"))).alias("value"))
     vals = [present(df, c).cast("double") for c in cols]
     var_row = df.agg(*[F.var_samp(v).alias(f"v{i}") for i, v in enumerate(vals)]).first()
     diag = spark.createDataFrame(
@@ -271,29 +322,17 @@ def corr_kendall(
     cols = list(cols) if cols is not None else numeric_columns(df)
     require_columns(df, cols)
     spark = df.sparkSession
-    long_df = _pair_long(df, cols)
     if ranges is None:
-        ranges = min(256, -(-df.count() // rows_per_range))
+        ranges = min(MAX_RANGES, -(-df.count() // rows_per_range))
+    rows = _ranged_columns(df, cols, ranges)
+    tagged = _pair_long(rows, len(cols))
     if ranges <= 1:
         # Small input: one exact merge-sort count per column pair.
-        whole = long_df.withColumn("grp", F.lit("all")).groupBy("pair", "grp").applyInPandas(
+        whole = tagged.select("pair", F.lit("all").alias("grp"), "x", "y").groupBy("pair", "grp").applyInPandas(
             _kendall_group, "pair string, grp string, s long"
         )
         totals = {r["pair"]: r["s"] for r in whole.collect()}
-        return _kendall_matrix(df, cols, long_df, totals)
-    probs = [k / ranges for k in range(1, ranges)]
-    bounds = long_df.groupBy("pair").agg(
-        F.percentile_approx("x", probs, 20 * ranges + 1000).alias("bx"),
-        F.percentile_approx("y", probs, 20 * ranges + 1000).alias("by"),
-    )
-    # One row per column pair: a bounded table.
-    tagged = long_df.join(F.broadcast(bounds), "pair").select(
-        "pair",
-        "x",
-        "y",
-        F.size(F.filter("bx", lambda b: b < F.col("x"))).alias("rx"),
-        F.size(F.filter("by", lambda b: b < F.col("y"))).alias("ry"),
-    )
+        return _kendall_matrix(df, cols, rows, totals)
     # Cell counts and spreads: at most (ranges + 1)^2 rows per column pair.
     cells = tagged.groupBy("pair", "rx", "ry").agg(
         F.count(F.lit(1)).alias("n"),
@@ -317,9 +356,9 @@ def corr_kendall(
         if not wanted:
             return {}
         groups = spark.createDataFrame(wanted, ", ".join(["pair string"] + [f"{k} int" for k in key]))
-        rows = tagged.join(F.broadcast(groups), ["pair"] + key, "left_semi")
+        within = tagged.join(F.broadcast(groups), ["pair"] + key, "left_semi")
         grp = F.concat_ws(",", *[F.col(k).cast("string") for k in key])
-        out = rows.select("pair", grp.alias("grp"), "x", "y").groupBy("pair", "grp").applyInPandas(
+        out = within.select("pair", grp.alias("grp"), "x", "y").groupBy("pair", "grp").applyInPandas(
             _kendall_group, "pair string, grp string, s long"
         )
         return {r["pair"]: int(r["s"]) for r in out.groupBy("pair").agg(F.sum(F.col("s").cast("decimal(38,0)")).alias("s")).collect()}
@@ -337,24 +376,28 @@ def corr_kendall(
         pair: cross.get(pair, 0) + sx.get(pair, 0) + sy.get(pair, 0) - sc.get(pair, 0)
         for pair in set(cross) | set(sx) | set(sy)
     }
-    return _kendall_matrix(df, cols, long_df, totals)
+    return _kendall_matrix(df, cols, rows, totals)
 
 
-def _kendall_matrix(df: DataFrame, cols: Sequence[str], long_df: DataFrame, totals: dict) -> DataFrame:
+def _kendall_matrix(df: DataFrame, cols: Sequence[str], rows: DataFrame, totals: dict) -> DataFrame:
     """tau-b per pair from the sums ``C - D`` and the tie counts."""
     spark = df.sparkSession
-    rows = F.col("count").cast("decimal(19,0)")
-    twice_tied = F.sum((rows * (rows - 1)).cast("decimal(38,0)"))
-    ties_x = long_df.groupBy("pair", "x").count().groupBy("pair").agg(twice_tied.alias("t1"), F.sum("count").alias("n"))
-    ties_y = long_df.groupBy("pair", "y").count().groupBy("pair").agg(twice_tied.alias("t2"))
+    counted, beside = _counted(rows, len(cols))
+    counts = sorted({"n", *beside})
+
+    def tied(c: str) -> Column:
+        many = F.col(c).cast("decimal(19,0)")
+        return F.sum((many * (many - 1)).cast("decimal(38,0)")).alias(f"{c}_tied")
+
+    sums = {r["col"]: r for r in counted.groupBy("col").agg(*[F.sum(c).alias(c) for c in counts], *[tied(c) for c in counts]).collect()}
     out = []
-    for r in ties_x.join(ties_y, "pair").collect():
-        pair = r["pair"]
-        s = totals.get(pair, 0)
-        n = int(r["n"])
+    for i, j in _pairs(cols):
+        if i not in sums or j not in sums:
+            continue
+        n = int(sums[i][beside[j]])
         n0 = n * (n - 1) // 2
-        den = (n0 - int(r["t1"]) // 2) * (n0 - int(r["t2"]) // 2)
-        out.append((pair, s / math.sqrt(den) if n >= 2 and den > 0 else None))
+        den = (n0 - int(sums[i][f"{beside[j]}_tied"]) // 2) * (n0 - int(sums[j][f"{beside[i]}_tied"]) // 2)
+        out.append((f"{i}:{j}", totals.get(f"{i}:{j}", 0) / math.sqrt(den) if n >= 2 and den > 0 else None))
     per_pair = spark.createDataFrame(out, "pair string, value double")
     vals = [present(df, c).cast("double") for c in cols]
     var_row = df.agg(*[F.var_samp(v).alias(f"v{i}") for i, v in enumerate(vals)]).first()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.core import with_position
-from tabloom.operators.correlation import _count_inversions, corr_kendall
+from tabloom.operators.correlation import _count_inversions, _counted, _ranged_columns, corr_kendall, corr_spearman
 from tabloom.operators.quantiles import average_ranks, exact_quantiles, melt_numeric
 
 
@@ -123,3 +123,18 @@ def test_kendall_brute_force(spark, ranges):
             assert pd.isna(r.value)
         else:
             assert math.isclose(r.value, want, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("rows_per_range", [1_000_000, 40])
+def test_spearman_equals_pandas(data, rows_per_range):
+    df = data.select("id", "x", "y", F.lit(1.0).alias("same"), F.lit(None).cast("double").alias("none"))
+    got = corr_spearman(df, rows_per_range=rows_per_range).toPandas().pivot(index="col_a", columns="col_b", values="value")
+    want = df.toPandas().astype(float).corr("spearman")
+    np.testing.assert_allclose(got.loc[want.index, want.columns].astype(float), want, rtol=1e-9)
+
+
+def test_each_column_is_counted_once_for_all_its_pairs(data):
+    rows = _ranged_columns(data, ["id", "x", "y"], 4)
+    counted, beside = _counted(rows, 3)
+    assert beside == ["n", "n1", "n2"]
+    assert counted.count() == sum(data.toPandas()[c].nunique() for c in ["id", "x", "y"])
