@@ -201,7 +201,7 @@ def encode_pieces(docs: DataFrame, dropout: float = 0.1, seed: int = 0, model_pa
             texts = pdf.pop("text").tolist()
             keys = pdf["doc_id"].fillna(-1).to_numpy().astype(np.int64)
             # A slice is handed on before the next one is encoded, so no task holds more than one.
-            for a, b in tc.slices(texts, 500_000):
+            for a, b in tc.slices(texts, 100_000):
                 ids = encoder.encode(texts[a:b], keys[a:b], dropout, seed)
                 restored = [encoder.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts[a:b])]
                 yield pdf.iloc[a:b].assign(ids=ids, restored=restored)
