@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloom.core import cut_lineage, numeric_columns, path_exists, present, require_columns, work_dir
+from tabloom.core import cut_lineage, numeric_columns, present, require_columns, work_dir
 
 #: Most value ranges per column.
 MAX_RANGES = 256
@@ -27,12 +27,6 @@ def _pairs(cols: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
 
 
-def _pearson_expr(x, y):
-    both = x.isNotNull() & y.isNotNull()
-    xs, ys = F.when(both, x), F.when(both, y)
-    return F.try_divide(F.regr_sxy(ys, xs), F.sqrt(F.regr_sxx(ys, xs) * F.regr_syy(ys, xs)))
-
-
 def pair_moments(df: DataFrame, cols: Sequence[str]) -> dict[tuple[int, int], tuple[int, float, float, float]]:
     """``{(i, j): (n, sxx, syy, sxy)}`` for every pair ``i <= j`` of ``cols`` over the
     rows where both values are present: the count and the centred sums of squares
@@ -183,17 +177,10 @@ def _long_to_matrix(spark, cols: Sequence[str], per_pair: DataFrame, diag: DataF
     return grid.join(both, ["i", "j"], "left").select("col_a", "col_b", F.col("value").cast("double").alias("value"))
 
 
-def corr_spearman(df: DataFrame, cols: Sequence[str] | None = None, rows_per_range: int = 1_000_000) -> DataFrame:
-    """Spearman correlation: for each pair, the rows where both are present are
-    ranked separately per column (ties averaged) and correlated with Pearson.
-
-    A running count over a column's values gives its ranks beside every partner at once."""
-    cols = list(cols) if cols is not None else numeric_columns(df)
-    require_columns(df, cols)
-    spark = df.sparkSession
-    rows = _ranged_columns(df, cols, min(MAX_RANGES, -(-df.count() // rows_per_range)))
-    counted, beside = _counted(rows, len(cols))
-    counted = cut_lineage(counted, spark, "counted-values")
+def _ranked(rows: DataFrame, counted: DataFrame, beside: list[str], order: Sequence[int]) -> DataFrame:
+    """``rows`` with the ranks of the columns ``order``: ``n_3`` is column 3's rank among all its values,
+    ``n1_3`` its rank among the rows where column 1 is present too. Ties share their mean rank."""
+    spark = rows.sparkSession
     counts = sorted({"n", *beside})
     earlier = Window.partitionBy("col").orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
     before = counted.groupBy("col", "rng").agg(*[F.sum(c).alias(c) for c in counts])
@@ -204,29 +191,58 @@ def corr_spearman(df: DataFrame, cols: Sequence[str] | None = None, rows_per_ran
     )
     path = work_dir(spark, "value-ranks")
     ranks.write.partitionBy("col").parquet(path)
-    ranked = rows.select(*[f"v{i}" for i in range(len(cols))])
-    for i in range(len(cols)):
+    ranked = rows.select(*[f"v{i}" for i in order])
+    for i in order:
         # Read by itself, so that Spark sees its size: the ranks of few values are sent to all rows.
-        if path_exists(spark, f"{path}/col={i}"):
-            own = spark.read.parquet(f"{path}/col={i}").select(F.col("value").alias("_value"), *[F.col(c).alias(f"{c}_{i}") for c in counts])
-            ranked = ranked.join(own, F.col(f"v{i}") == F.col("_value"), "left").drop("_value")
-        else:
-            ranked = ranked.withColumns({f"{c}_{i}": F.lit(None).cast("double") for c in counts})
-    pairs = [
-        F.struct(F.lit(f"{i}:{j}").alias("pair"), F.col(f"{beside[j]}_{i}").alias("rx"), F.col(f"{beside[i]}_{j}").alias("ry"))
-        for i, j in _pairs(cols)
-    ]
-    long_df = ranked.select(F.inline(F.array(*pairs)))
-    long_df = long_df.where("rx is not null and ry is not null")
-    # Rounding can give constant ranks a variance above 0.
-    varied = (F.min("rx") < F.max("rx")) & (F.min("ry") < F.max("ry"))
-    per_pair = long_df.groupBy("pair").agg(F.when(varied, _pearson_expr(F.col("rx"), F.col("ry"))).alias("value"))
-    vals = [present(df, c).cast("double") for c in cols]
-    var_row = df.agg(*[F.var_samp(v).alias(f"v{i}") for i, v in enumerate(vals)]).first()
-    diag = spark.createDataFrame(
-        [(i, 1.0 if (var_row[f"v{i}"] or 0) > 0 else None) for i in range(len(cols))], "idx int, value double"
-    )
-    return _long_to_matrix(spark, cols, per_pair, diag)
+        own = spark.read.parquet(f"{path}/col={i}").select(F.col("value").alias("_value"), *[F.col(c).alias(f"{c}_{i}") for c in counts])
+        ranked = ranked.join(own, F.col(f"v{i}") == F.col("_value"), "left").drop("_value", f"v{i}")
+    return ranked
+
+
+def corr_spearman(df: DataFrame, cols: Sequence[str] | None = None, rows_per_range: int = 1_000_000) -> DataFrame:
+    """Spearman correlation: for each pair, the rows where both are present are
+    ranked separately per column (ties averaged) and correlated with Pearson.
+
+    A running count over a column's values gives its ranks beside every partner at once. The mean of
+    ``n`` ranks is ``(n + 1) / 2`` and their squares follow from the sizes of the ties, so the rows only
+    give one sum of products for each pair."""
+    cols = list(cols) if cols is not None else numeric_columns(df)
+    require_columns(df, cols)
+    rows = _ranged_columns(df, cols, min(MAX_RANGES, -(-df.count() // rows_per_range)))
+    counted, beside = _counted(rows, len(cols))
+    counted = cut_lineage(counted, df.sparkSession, "counted-values")
+
+    def cubes(c: str) -> Column:
+        many = F.col(c).cast("decimal(12,0)")
+        return F.sum((many * many * many - many).cast("decimal(38,0)")).alias(f"{c}_tied")
+
+    counts = sorted({"n", *beside})
+    per_col = counted.groupBy("col").agg(F.count(F.lit(1)).alias("values"), *[F.sum(c).alias(c) for c in counts], *[cubes(c) for c in counts])
+    sums = {r["col"]: r for r in per_col.collect()}
+
+    def squares(i: int, c: str) -> int:
+        """12 times the centred sum of squares of the ranks; exactly 0 if they are all equal."""
+        n = int(sums[i][c])
+        return n**3 - n - int(sums[i][f"{c}_tied"])
+
+    # Columns of many values first, while the rows that the joins move are narrow.
+    order = sorted(sums, key=lambda i: -sums[i]["values"])
+    products = {}
+    for i, j in _pairs(cols):
+        if i in sums and j in sums:
+            mean = F.lit((int(sums[i][beside[j]]) + 1) / 2.0)
+            products[i, j] = F.sum((F.col(f"{beside[j]}_{i}") - mean) * (F.col(f"{beside[i]}_{j}") - mean)).alias(f"{i}:{j}")
+    found = _ranked(rows, counted, beside, order).agg(*products.values()).first() if products else None
+
+    def value(i, j):
+        if i == j:
+            return 1.0 if i in sums and squares(i, "n") > 0 else None
+        if (i, j) not in products:
+            return None
+        sxx, syy = squares(i, beside[j]), squares(j, beside[i])
+        return 12 * found[f"{i}:{j}"] / math.sqrt(sxx * syy) if sxx > 0 and syy > 0 else None
+
+    return _matrix(df, cols, value)
 
 
 # ---------------------------------------------------------------------------

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.core import with_position
-from tabloom.operators.correlation import _count_inversions, _counted, _ranged_columns, corr_kendall, corr_spearman
+from tabloom.operators.correlation import _count_inversions, _counted, _ranged_columns, _ranked, corr_kendall, corr_spearman
 from tabloom.operators.quantiles import average_ranks, exact_quantiles, melt_numeric
 
 
@@ -138,3 +138,13 @@ def test_each_column_is_counted_once_for_all_its_pairs(data):
     counted, beside = _counted(rows, 3)
     assert beside == ["n", "n1", "n2"]
     assert counted.count() == sum(data.toPandas()[c].nunique() for c in ["id", "x", "y"])
+
+
+def test_ranks_of_all_pairs_stand_in_one_row_per_input_row(data):
+    rows = _ranged_columns(data, ["id", "x", "y"], 4)
+    counted, beside = _counted(rows, 3)
+    ranked = _ranked(rows, counted, beside, [0, 1, 2]).toPandas()
+    assert len(ranked) == data.count()
+    pdf = data.toPandas()
+    both = pdf[pdf.x.notna() & pdf.y.notna()]
+    assert sorted(ranked["n2_1"][ranked["n_2"].notna()].dropna()) == sorted(both.x.rank())
